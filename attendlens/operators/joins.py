@@ -1,0 +1,33 @@
+"""Join helpers that keep broadcast decisions behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a dimension may hold to be copied to every task.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def is_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when the frame holds at most ``max_rows`` rows.
+
+    Reads at most ``max_rows + 1`` rows, so the check stays cheap on large input.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def left_join_dimension(
+    fact: DataFrame,
+    dimension: DataFrame,
+    on: str | list[str],
+    max_rows: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Left-join a dimension, broadcasting it only when its size is proven small.
+
+    Larger dimensions fall back to a shuffle join, where adaptive execution
+    splits partitions skewed by a hot key.
+    """
+    if is_bounded(dimension, max_rows):
+        dimension = F.broadcast(dimension)
+    return fact.join(dimension, on, "left")
