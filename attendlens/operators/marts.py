@@ -8,8 +8,6 @@ combined inside each task before the shuffle.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,16 +76,22 @@ def risk_tier(
     high: float = P.HIGH_RISK_RATIO,
     medium: float = P.MEDIUM_RISK_RATIO,
 ) -> Column:
-    """Tier on the unrounded ratio, compared exactly in decimal arithmetic."""
-    t = true_no_shows.cast(T.DecimalType(38, 0))
-    i = intended.cast(T.DecimalType(38, 0))
-    hi = F.lit(Decimal(str(high)))
-    med = F.lit(Decimal(str(medium)))
+    """Tier on the unrounded ratio true / intended, compared exactly.
+
+    Thresholds are scaled to millionths and compared by cross-multiplying
+    integers, so 3 of 10 is exactly 0.30 and 0 intended visits never divide.
+    """
+    scale = 1_000_000
+    dec = T.DecimalType(38, 0)
+    t = true_no_shows.cast(dec) * F.lit(scale).cast(dec)
+    i = intended.cast(dec)
+    hi = F.lit(int(round(high * scale))).cast(dec)
+    med = F.lit(int(round(medium * scale))).cast(dec)
     return (
         F.when(i <= 0, "no_history")
         .when(t >= hi * i, "high_risk")
         .when(t >= med * i, "medium_risk")
-        .when(t > 0, "low_risk")
+        .when(true_no_shows > 0, "low_risk")
         .otherwise("no_history")
     )
 
