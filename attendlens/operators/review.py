@@ -304,3 +304,15 @@ def review_audit_sample(queue: DataFrame, k: int = 20, seed: int = 7) -> DataFra
         queue.select("appointment_id", "location", "dq_reason"), ["location", "dq_reason"], order, k
     )
     return sample.select("appointment_id", "location", "dq_reason")
+
+
+def reviewed_rows(queue: DataFrame) -> DataFrame:
+    """Queue rows already marked reviewed, in the confirmed-reviews layout.
+
+    The published queue is built with empty reviewer fields, so on a fresh
+    queue this is empty; ``confirmed_reviews`` fills the fields first.
+    """
+    return queue.filter(F.col("is_reviewed")).withColumn(
+        "billing_signal_used",
+        (F.col("billing_hint") != "no_billing_signal") & F.col("confirmed_status").isNotNull(),
+    ).select(*CONFIRMED_COLUMNS)

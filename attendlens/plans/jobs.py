@@ -325,3 +325,59 @@ def late_arrival_restatement(
     before = marts.no_show_by_month(StagedFeeds(spark, root, loaded_before=cutoff).fact, ordered=False)
     after = marts.no_show_by_month(StagedFeeds(spark, root).fact, ordered=False)
     return restated_months(before, after)
+
+
+# ------------------------------------------------------------------ graphs
+
+
+def chain_components(spark: SparkSession, root: str) -> DataFrame:
+    """Slots connected by any reschedule link, grouped into components."""
+    from attendlens.operators import graph
+
+    return graph.chain_components(StagedFeeds(spark, root).raw("appointments"))
+
+
+def logical_visits(spark: SparkSession, root: str, max_hops: int = 20) -> DataFrame:
+    """Validated reschedule chains collapsed into logical visits."""
+    from attendlens.operators import graph
+
+    feeds = StagedFeeds(spark, root)
+    return graph.logical_visits(links.reschedule_chains(feeds.appointments), feeds.fact, max_hops)
+
+
+def chain_length_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Logical visits per chain length and outcome."""
+    from attendlens.operators import graph
+
+    return graph.chain_length_profile(logical_visits(spark, root))
+
+
+def logical_visit_rates(spark: SparkSession, root: str) -> DataFrame:
+    """No-show rate at logical-visit grain."""
+    from attendlens.operators import graph
+
+    return graph.logical_visit_rates(logical_visits(spark, root))
+
+
+# -------------------------------------------------------------- publishing
+
+
+def build_marts(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Build and publish the six marts; rows per published mart."""
+    from attendlens.plans import publish
+
+    return publish.build_marts(spark, root, as_of)
+
+
+def data_tests(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The sixteen data assertions, one report row each."""
+    from attendlens.plans import publish
+
+    return publish.data_tests(spark, root, as_of)
+
+
+def run_checks_publish_guard(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """A guarded publish attempt and what readers see before and after it."""
+    from attendlens.plans import publish
+
+    return publish.run_checks_publish_guard(spark, root, as_of)

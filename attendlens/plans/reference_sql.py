@@ -52,6 +52,9 @@ def statement(name: str) -> str:
     if not deps:
         return body
     ctes = ",\n".join(f"{d} AS (\n{_body(d)[0]}\n)" for d in deps)
-    return f"WITH {ctes}\n{body}" if not body.lstrip().upper().startswith("WITH") else (
-        f"WITH {ctes},\n{body.lstrip()[4:].lstrip()}"
-    )
+    head = body.lstrip()
+    if head.upper().startswith("WITH RECURSIVE"):
+        return f"WITH RECURSIVE {ctes},\n{head[len('WITH RECURSIVE'):].lstrip()}"
+    if head.upper().startswith("WITH"):
+        return f"WITH {ctes},\n{head[4:].lstrip()}"
+    return f"WITH {ctes}\n{body}"
