@@ -381,3 +381,27 @@ def run_checks_publish_guard(spark: SparkSession, root: str, as_of: dt.datetime
     from attendlens.plans import publish
 
     return publish.run_checks_publish_guard(spark, root, as_of)
+
+
+# ------------------------------------------------------------- approximate
+
+
+def approx_distinct_patients_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct patients per location and month."""
+    from attendlens.operators import approx
+
+    return approx.approx_distinct_patients_by_month(StagedFeeds(spark, root).raw("appointments"))
+
+
+def approx_lead_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate lead-time median and 90th percentile per location and type."""
+    from attendlens.operators import approx
+
+    return approx.approx_lead_time_quantiles(StagedFeeds(spark, root).raw("appointments"))
+
+
+def approx_top_no_show_patients(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    """Patients with the most true no-shows, for outreach."""
+    from attendlens.operators import approx
+
+    return approx.top_no_show_patients(StagedFeeds(spark, root).fact, k)
