@@ -182,10 +182,15 @@ def build_facts(
     billing: DataFrame,
     patients: DataFrame,
     doctors: DataFrame,
+    targets_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Compose staged feeds into the wide fact (chains, billing, dimensions)."""
+    """Compose staged feeds into the wide fact (chains, billing, dimensions).
+
+    ``targets_from`` supplies reschedule targets when ``appts`` holds only
+    the slots being refreshed.
+    """
     from attendlens.operators.links import reschedule_chains
 
-    chains = reschedule_chains(appts)
+    chains = reschedule_chains(appts, targets_from)
     status = appointment_status(appts, billing_signals(billing), chains)
     return appointment_facts(status, patients, doctors)

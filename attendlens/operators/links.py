@@ -27,13 +27,15 @@ CHAIN_COLUMNS = [
 ]
 
 
-def reschedule_chains(appts: DataFrame) -> DataFrame:
+def reschedule_chains(appts: DataFrame, targets_from: DataFrame | None = None) -> DataFrame:
     """One row per slot keyed as rescheduled, saying whether its forward link holds.
 
     Confirmed origins (status rescheduled with a forward link) are matched to
     every target row with that id and the same patient; the link validates when
     the target points back at the origin. Slots keyed rescheduled without a
     forward link get a ``status_only_mismatch`` row, broken by definition.
+    Targets come from ``targets_from`` when given (all slots seen so far,
+    while ``appts`` holds only the slots being refreshed).
     """
     origins = appts.filter("is_confirmed_reschedule_origin").select(
         "appointment_id",
@@ -41,7 +43,7 @@ def reschedule_chains(appts: DataFrame) -> DataFrame:
         F.col("scheduled_for").alias("original_scheduled_for"),
         F.col("rescheduled_to_id").alias("target_appointment_id"),
     )
-    targets = appts.filter("is_reschedule_target").select(
+    targets = (targets_from if targets_from is not None else appts).filter("is_reschedule_target").select(
         F.col("appointment_id").alias("_t_id"),
         F.col("patient_id").alias("_t_patient"),
         F.col("scheduled_for").alias("target_scheduled_for"),
