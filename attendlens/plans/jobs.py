@@ -405,3 +405,35 @@ def approx_top_no_show_patients(spark: SparkSession, root: str, k: int = 100) ->
     from attendlens.operators import approx
 
     return approx.top_no_show_patients(StagedFeeds(spark, root).fact, k)
+
+
+# ------------------------------------------------------------------ models
+
+
+def no_show_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """Learned no-show probability of December 2024's intended slots."""
+    from attendlens.operators import models
+
+    return models.no_show_risk(StagedFeeds(spark, root).fact)
+
+
+def review_outcome_model(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Suggested statuses for queued slots, learned from earlier decisions."""
+    from attendlens.operators import models
+
+    feeds = StagedFeeds(spark, root)
+    queue = review.review_queue(feeds.facts, as_of)
+    reviews = review.confirmed_reviews(queue, review.choose_decisions(feeds.decisions, queue, as_of))
+    return models.review_outcome_suggestions(reviews, queue)
+
+
+def engagement_risk_scoring(
+    spark: SparkSession,
+    root: str,
+    train_quarter: dt.datetime = dt.datetime(2024, 7, 1),
+    score_quarter: dt.datetime = dt.datetime(2024, 10, 1),
+) -> DataFrame:
+    """Learned forecast of each patient's no-shows in the next quarter."""
+    from attendlens.operators import models
+
+    return models.engagement_forecast(StagedFeeds(spark, root).fact, train_quarter, score_quarter)
