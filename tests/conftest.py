@@ -58,3 +58,10 @@ def odd() -> str:
 @pytest.fixture
 def scratch_dir() -> str:
     return tempfile.mkdtemp(prefix="attendlens-run-")
+
+
+@pytest.fixture(scope="session")
+def golden(spark):
+    from tests.golden_data import build_golden
+
+    return build_golden(spark)
