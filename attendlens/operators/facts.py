@@ -11,16 +11,10 @@ the population checks can see fan-out.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from attendlens.functions.expressions import (
-    day_of_week_sunday0,
-    month_start,
-    null_safe_flag,
-    surrogate_key,
-)
+from attendlens.functions.sql import month_start
 from attendlens.operators.joins import left_join_dimension
 
 SIGNAL_COLUMNS = [
@@ -86,32 +80,28 @@ def billing_signals(billing: DataFrame) -> DataFrame:
     shuffle carries one partial row per appointment per task.
     """
     return billing.groupBy("appointment_id").agg(
-        F.bool_or("is_office_visit").alias("has_office_visit_charge"),
-        F.bool_or("is_no_show_fee").alias("has_no_show_fee"),
-        F.bool_or("is_late_cancel_fee").alias("has_late_cancel_fee"),
-        F.sum("billed_amount").alias("total_billed"),
-        F.sum("insurance_covered").alias("total_insurance_covered"),
-        F.sum("patient_responsibility").alias("total_patient_responsibility"),
-        F.bool_or("is_cross_month_posting").alias("has_cross_month_posting"),
-        F.count(F.lit(1)).alias("billing_line_count"),
-    ).select(*SIGNAL_COLUMNS)
-
-
-def final_status(canonical: Column, validated: Column) -> Column:
-    """Canonical status, except an unvalidated rescheduled slot becomes flagged_dq."""
-    return F.when(
-        (canonical == F.lit("rescheduled")) & ~validated.eqNullSafe(F.lit(True)), "flagged_dq"
-    ).otherwise(canonical)
-
-
-def true_no_show(canonical: Column, forward_link: Column) -> Column:
-    """A canonical no-show with no forward link."""
-    return null_safe_flag((canonical == F.lit("no_show")) & forward_link.isNull())
+        F.expr("bool_or(is_office_visit) AS has_office_visit_charge"),
+        F.expr("bool_or(is_no_show_fee) AS has_no_show_fee"),
+        F.expr("bool_or(is_late_cancel_fee) AS has_late_cancel_fee"),
+        F.expr("sum(billed_amount) AS total_billed"),
+        F.expr("sum(insurance_covered) AS total_insurance_covered"),
+        F.expr("sum(patient_responsibility) AS total_patient_responsibility"),
+        F.expr("bool_or(is_cross_month_posting) AS has_cross_month_posting"),
+        F.expr("count(1) AS billing_line_count"),
+    )
 
 
-def intended_visit(canonical: Column, confirmed_origin: Column) -> Column:
-    """False for any cancellation or a confirmed reschedule origin, otherwise true."""
-    return ~(null_safe_flag(canonical.startswith("cancelled")) | null_safe_flag(confirmed_origin))
+# Canonical rescheduled slots whose link did not validate become flagged_dq.
+FINAL_STATUS_SQL = (
+    "CASE WHEN canonical_status = 'rescheduled' AND NOT (is_chain_validated <=> true) "
+    "THEN 'flagged_dq' ELSE canonical_status END"
+)
+# A canonical no-show with no forward link.
+TRUE_NO_SHOW_SQL = "coalesce(canonical_status = 'no_show' AND rescheduled_to_id IS NULL, false)"
+# Any cancellation or a confirmed reschedule origin is not an intended visit.
+INTENDED_VISIT_SQL = (
+    "NOT (coalesce(canonical_status LIKE 'cancelled%', false) OR coalesce(is_confirmed_reschedule_origin, false))"
+)
 
 
 def appointment_status(appts: DataFrame, signals: DataFrame, chains: DataFrame) -> DataFrame:
@@ -126,24 +116,23 @@ def appointment_status(appts: DataFrame, signals: DataFrame, chains: DataFrame)
         "chain_role",
     )
     joined = appts.join(chain_part, "appointment_id", "left").join(signals, "appointment_id", "left")
-    canonical = F.col("canonical_status")
-    return joined.select(
-        *appts.columns,
+    return joined.selectExpr(
+        *[f"`{c}`" for c in appts.columns],
         "target_appointment_id",
         "target_scheduled_for",
         "target_status",
         "is_chain_validated",
         "is_broken_chain",
         "chain_role",
-        F.coalesce("has_office_visit_charge", F.lit(False)).alias("has_office_visit_charge"),
-        F.coalesce("has_no_show_fee", F.lit(False)).alias("has_no_show_fee"),
-        F.coalesce("has_late_cancel_fee", F.lit(False)).alias("has_late_cancel_fee"),
-        F.coalesce("has_cross_month_posting", F.lit(False)).alias("has_cross_month_posting"),
-        F.coalesce("total_billed", F.lit(0).cast(T.DecimalType(28, 2))).alias("total_billed"),
-        F.coalesce("billing_line_count", F.lit(0).cast(T.LongType())).alias("billing_line_count"),
-        final_status(canonical, F.col("is_chain_validated")).alias("final_status"),
-        true_no_show(canonical, F.col("rescheduled_to_id")).alias("is_true_no_show"),
-        intended_visit(canonical, F.col("is_confirmed_reschedule_origin")).alias("is_intended_visit"),
+        "coalesce(has_office_visit_charge, false) AS has_office_visit_charge",
+        "coalesce(has_no_show_fee, false) AS has_no_show_fee",
+        "coalesce(has_late_cancel_fee, false) AS has_late_cancel_fee",
+        "coalesce(has_cross_month_posting, false) AS has_cross_month_posting",
+        "coalesce(total_billed, CAST(0 AS DECIMAL(28,2))) AS total_billed",
+        "coalesce(billing_line_count, CAST(0 AS BIGINT)) AS billing_line_count",
+        f"{FINAL_STATUS_SQL} AS final_status",
+        f"{TRUE_NO_SHOW_SQL} AS is_true_no_show",
+        f"{INTENDED_VISIT_SQL} AS is_intended_visit",
     )
 
 
@@ -152,23 +141,22 @@ def appointment_facts(status: DataFrame, patients: DataFrame, doctors: DataFrame
     patient_part = patients.select(
         "patient_id", "birth_year", "sex", "insurance_plan", "home_location", "age_band"
     )
-    doctor_part = doctors.select(
+    doctor_part = doctors.selectExpr(
         "doctor_id",
         "provider_name",
         "specialty",
         "primary_location",
-        F.col("is_active").alias("is_active_provider"),
+        "is_active AS is_active_provider",
         "is_inactive_with_history",
     )
     with_patients = status.join(patient_part, "patient_id", "left")
     with_doctors = left_join_dimension(with_patients, doctor_part, "doctor_id")
-    return with_doctors.withColumns(
-        {
-            "appointment_month": month_start("scheduled_for"),
-            "day_of_week": day_of_week_sunday0("scheduled_for"),
-            "hour_of_day": F.hour("scheduled_for").cast(T.IntegerType()),
-            "appointment_sk": surrogate_key("appointment_id"),
-        }
+    return with_doctors.selectExpr(
+        "*",
+        f"{month_start('scheduled_for')} AS appointment_month",
+        "CAST(dayofweek(scheduled_for) - 1 AS INT) AS day_of_week",
+        "CAST(hour(scheduled_for) AS INT) AS hour_of_day",
+        "md5(CAST(appointment_id AS STRING)) AS appointment_sk",
     )
 
 

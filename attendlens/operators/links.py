@@ -37,51 +37,47 @@ def reschedule_chains(appts: DataFrame, targets_from: DataFrame | None = None) -
     Targets come from ``targets_from`` when given (all slots seen so far,
     while ``appts`` holds only the slots being refreshed).
     """
-    origins = appts.filter("is_confirmed_reschedule_origin").select(
+    origins = appts.filter("is_confirmed_reschedule_origin").selectExpr(
         "appointment_id",
         "patient_id",
-        F.col("scheduled_for").alias("original_scheduled_for"),
-        F.col("rescheduled_to_id").alias("target_appointment_id"),
+        "scheduled_for AS original_scheduled_for",
+        "rescheduled_to_id AS target_appointment_id",
     )
-    targets = (targets_from if targets_from is not None else appts).filter("is_reschedule_target").select(
-        F.col("appointment_id").alias("_t_id"),
-        F.col("patient_id").alias("_t_patient"),
-        F.col("scheduled_for").alias("target_scheduled_for"),
-        F.col("canonical_status").alias("target_status"),
-        F.col("rescheduled_from_id").alias("_t_from"),
-        F.lit(True).alias("_matched"),
+    targets = (targets_from if targets_from is not None else appts).filter("is_reschedule_target").selectExpr(
+        "appointment_id AS _t_id",
+        "patient_id AS _t_patient",
+        "scheduled_for AS target_scheduled_for",
+        "canonical_status AS target_status",
+        "rescheduled_from_id AS _t_from",
+        "true AS _matched",
     )
     linked = origins.join(
         targets,
-        (origins.target_appointment_id == targets._t_id) & (origins.patient_id == targets._t_patient),
+        F.expr("target_appointment_id = _t_id AND patient_id = _t_patient"),
         "left",
-    ).select(
+    ).selectExpr(
         "appointment_id",
         "target_appointment_id",
         "patient_id",
         "original_scheduled_for",
         "target_scheduled_for",
         "target_status",
-        F.coalesce(F.col("_matched") & (F.col("_t_from") == F.col("appointment_id")), F.lit(False)).alias(
-            "is_chain_validated"
-        ),
-        F.col("_matched").isNull().alias("is_broken_chain"),
-        F.lit("reschedule_origin").alias("chain_role"),
-    )
-    status_only = appts.filter(
-        F.col("has_rescheduled_status") & ~F.col("has_rescheduled_to_link")
-    ).select(
+        "coalesce(_matched AND _t_from = appointment_id, false) AS is_chain_validated",
+        "_matched IS NULL AS is_broken_chain",
+        "'reschedule_origin' AS chain_role",
+    )
+    status_only = appts.filter("has_rescheduled_status AND NOT has_rescheduled_to_link").selectExpr(
         "appointment_id",
-        F.lit(None).cast(T.LongType()).alias("target_appointment_id"),
+        "CAST(NULL AS BIGINT) AS target_appointment_id",
         "patient_id",
-        F.col("scheduled_for").alias("original_scheduled_for"),
-        F.lit(None).cast(T.TimestampNTZType()).alias("target_scheduled_for"),
-        F.lit(None).cast(T.StringType()).alias("target_status"),
-        F.lit(False).alias("is_chain_validated"),
-        F.lit(True).alias("is_broken_chain"),
-        F.lit("status_only_mismatch").alias("chain_role"),
-    )
-    return linked.unionByName(status_only).select(*CHAIN_COLUMNS)
+        "scheduled_for AS original_scheduled_for",
+        "CAST(NULL AS TIMESTAMP_NTZ) AS target_scheduled_for",
+        "CAST(NULL AS STRING) AS target_status",
+        "false AS is_chain_validated",
+        "true AS is_broken_chain",
+        "'status_only_mismatch' AS chain_role",
+    )
+    return linked.unionByName(status_only)
 
 
 def _link_classes(appts: DataFrame, link_col: str, back_col: str, prefix: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from attendlens.functions import policy as P
+from attendlens.functions import sql as S
 from attendlens.functions.expressions import (
     basis_points,
     count_where,
@@ -29,14 +30,14 @@ def _status_is(value: str) -> Column:
 def status_counts() -> list[Column]:
     """The eight status counts every rate mart carries."""
     return [
-        F.count(F.lit(1)).alias("total_appointments"),
-        count_where(F.col("is_intended_visit")).alias("intended_visits"),
-        count_where(_status_is("attended")).alias("attended_count"),
-        count_where(F.col("is_true_no_show")).alias("true_no_show_count"),
-        count_where(_status_is("rescheduled")).alias("rescheduled_count"),
-        count_where(_status_is("cancelled_patient")).alias("cancelled_patient_count"),
-        count_where(_status_is("cancelled_clinic")).alias("cancelled_clinic_count"),
-        count_where(_status_is("flagged_dq")).alias("flagged_dq_count"),
+        F.expr("count(1) AS total_appointments"),
+        F.expr(S.count_where("is_intended_visit", "intended_visits")),
+        F.expr(S.count_where("final_status = 'attended'", "attended_count")),
+        F.expr(S.count_where("is_true_no_show", "true_no_show_count")),
+        F.expr(S.count_where("final_status = 'rescheduled'", "rescheduled_count")),
+        F.expr(S.count_where("final_status = 'cancelled_patient'", "cancelled_patient_count")),
+        F.expr(S.count_where("final_status = 'cancelled_clinic'", "cancelled_clinic_count")),
+        F.expr(S.count_where("final_status = 'flagged_dq'", "flagged_dq_count")),
     ]
 
 
@@ -50,20 +51,12 @@ def no_show_by_month(fact: DataFrame, ordered: bool = True) -> DataFrame:
     cancellation rates are over all slots. ``cancelled_unknown`` counts only
     in the total.
     """
-    out = (
-        fact.groupBy(*MONTH_KEYS)
-        .agg(*status_counts())
-        .withColumns(
-            {
-                "true_no_show_rate_pct": percent("true_no_show_count", "intended_visits"),
-                "attended_rate_pct": percent("attended_count", "intended_visits"),
-                "reschedule_rate_pct": percent("rescheduled_count", "total_appointments"),
-                "cancellation_rate_pct": percent(
-                    F.col("cancelled_patient_count") + F.col("cancelled_clinic_count"),
-                    "total_appointments",
-                ),
-            }
-        )
+    out = fact.groupBy(*MONTH_KEYS).agg(*status_counts()).selectExpr(
+        "*",
+        f"{S.pct('true_no_show_count', 'intended_visits')} AS true_no_show_rate_pct",
+        f"{S.pct('attended_count', 'intended_visits')} AS attended_rate_pct",
+        f"{S.pct('rescheduled_count', 'total_appointments')} AS reschedule_rate_pct",
+        f"{S.pct('cancelled_patient_count + cancelled_clinic_count', 'total_appointments')} AS cancellation_rate_pct",
     )
     if ordered:
         out = out.orderBy(F.asc_nulls_last("appointment_month"), F.asc_nulls_last("location"))
@@ -96,6 +89,24 @@ def risk_tier(
     )
 
 
+def risk_tier_sql(
+    true_no_shows: str,
+    intended: str,
+    high: float = P.HIGH_RISK_RATIO,
+    medium: float = P.MEDIUM_RISK_RATIO,
+) -> str:
+    """SQL form of ``risk_tier``: exact comparison in millionths, no division."""
+    scale = 1_000_000
+    t = f"CAST({true_no_shows} AS DECIMAL(38,0)) * {scale}"
+    i = f"CAST({intended} AS DECIMAL(38,0))"
+    return (
+        f"CASE WHEN {i} <= 0 THEN 'no_history' "
+        f"WHEN {t} >= {int(round(high * scale))} * {i} THEN 'high_risk' "
+        f"WHEN {t} >= {int(round(medium * scale))} * {i} THEN 'medium_risk' "
+        f"WHEN {true_no_shows} > 0 THEN 'low_risk' ELSE 'no_history' END"
+    )
+
+
 PATIENT_KEYS = ["patient_id", "home_location", "insurance_plan", "age_band", "sex"]
 
 
@@ -109,10 +120,10 @@ def patient_engagement(
         fact.groupBy(*PATIENT_KEYS)
         .agg(
             *status_counts(),
-            F.max("scheduled_for").alias("last_appointment_date"),
-            F.min("scheduled_for").alias("first_appointment_date"),
+            F.expr("max(scheduled_for) AS last_appointment_date"),
+            F.expr("min(scheduled_for) AS first_appointment_date"),
         )
-        .select(
+        .selectExpr(
             *PATIENT_KEYS,
             "total_appointments",
             "intended_visits",
@@ -122,14 +133,12 @@ def patient_engagement(
             "cancelled_patient_count",
             "cancelled_clinic_count",
             "flagged_dq_count",
-            percent("true_no_show_count", "intended_visits").alias("no_show_rate_pct"),
-            percent("attended_count", "intended_visits").alias("attended_rate_pct"),
-            percent("rescheduled_count", "total_appointments").alias("reschedule_rate_pct"),
+            f"{S.pct('true_no_show_count', 'intended_visits')} AS no_show_rate_pct",
+            f"{S.pct('attended_count', 'intended_visits')} AS attended_rate_pct",
+            f"{S.pct('rescheduled_count', 'total_appointments')} AS reschedule_rate_pct",
             "last_appointment_date",
             "first_appointment_date",
-            risk_tier(F.col("true_no_show_count"), F.col("intended_visits"), high, medium).alias(
-                "engagement_risk"
-            ),
+            f"{risk_tier_sql('true_no_show_count', 'intended_visits', high, medium)} AS engagement_risk",
         )
     )
 
@@ -141,39 +150,33 @@ def reconciliation_bridge(fact: DataFrame) -> DataFrame:
     counts and NULL rates.
     """
     counts = fact.agg(
-        F.count(F.lit(1)).alias("total_slots"),
-        count_where(F.col("is_intended_visit")).alias("intended_visits"),
-        count_where(_status_is("attended")).alias("attended_count"),
-        count_where(_status_is("no_show")).alias("raw_no_show_count"),
-        count_where(F.col("is_true_no_show")).alias("true_no_show_count"),
-        count_where(_status_is("rescheduled")).alias("rescheduled_count"),
-        count_where(_status_is("cancelled_patient")).alias("cancelled_patient_count"),
-        count_where(_status_is("cancelled_clinic")).alias("cancelled_clinic_count"),
-        count_where(_status_is("cancelled_unknown")).alias("cancelled_unknown_count"),
-        count_where(_status_is("flagged_dq")).alias("flagged_dq_count"),
-        count_where(_status_is("no_show") & F.col("rescheduled_to_id").isNotNull()).alias(
-            "misflagged_reschedule_count"
-        ),
-        count_where(_status_is("no_show") & F.col("cancel_reason").isNotNull()).alias(
-            "misflagged_cancel_count"
-        ),
+        F.expr("count(1) AS total_slots"),
+        F.expr(S.count_where("is_intended_visit", "intended_visits")),
+        F.expr(S.count_where("final_status = 'attended'", "attended_count")),
+        F.expr(S.count_where("final_status = 'no_show'", "raw_no_show_count")),
+        F.expr(S.count_where("is_true_no_show", "true_no_show_count")),
+        F.expr(S.count_where("final_status = 'rescheduled'", "rescheduled_count")),
+        F.expr(S.count_where("final_status = 'cancelled_patient'", "cancelled_patient_count")),
+        F.expr(S.count_where("final_status = 'cancelled_clinic'", "cancelled_clinic_count")),
+        F.expr(S.count_where("final_status = 'cancelled_unknown'", "cancelled_unknown_count")),
+        F.expr(S.count_where("final_status = 'flagged_dq'", "flagged_dq_count")),
+        F.expr(S.count_where("final_status = 'no_show' AND rescheduled_to_id IS NOT NULL", "misflagged_reschedule_count")),
+        F.expr(S.count_where("final_status = 'no_show' AND cancel_reason IS NOT NULL", "misflagged_cancel_count")),
+    )
+    gap = (
+        f"CAST(({S.basis_points('raw_no_show_count', 'total_slots')}) - "
+        f"({S.basis_points('true_no_show_count', 'intended_visits')}) AS DOUBLE) / 100"
     )
-    return counts.select(
+    return counts.selectExpr(
         "*",
-        percent("raw_no_show_count", "total_slots").alias("ops_dashboard_rate_pct"),
-        percent("true_no_show_count", "intended_visits").alias("true_no_show_rate_pct"),
-        (
-            (basis_points("raw_no_show_count", "total_slots") - basis_points("true_no_show_count", "intended_visits"))
-            / F.lit(100.0)
-        ).alias("gap_pct"),
-        percent("misflagged_reschedule_count", "total_slots").alias("gap_misflagged_reschedules_pct"),
-        percent("misflagged_cancel_count", "total_slots").alias("gap_misflagged_cancels_pct"),
-        percent("flagged_dq_count", "total_slots").alias("gap_flagged_dq_pct"),
-        percent(
-            F.col("true_no_show_count") + F.col("flagged_dq_count"),
-            F.col("intended_visits") + F.col("flagged_dq_count"),
-        ).alias("worst_case_rate_pct"),
-        F.lit(P.POLICY_LABEL).alias("policy_applied"),
+        f"{S.pct('raw_no_show_count', 'total_slots')} AS ops_dashboard_rate_pct",
+        f"{S.pct('true_no_show_count', 'intended_visits')} AS true_no_show_rate_pct",
+        f"{gap} AS gap_pct",
+        f"{S.pct('misflagged_reschedule_count', 'total_slots')} AS gap_misflagged_reschedules_pct",
+        f"{S.pct('misflagged_cancel_count', 'total_slots')} AS gap_misflagged_cancels_pct",
+        f"{S.pct('flagged_dq_count', 'total_slots')} AS gap_flagged_dq_pct",
+        f"{S.pct('true_no_show_count + flagged_dq_count', 'intended_visits + flagged_dq_count')} AS worst_case_rate_pct",
+        f"{S.quote(P.POLICY_LABEL)} AS policy_applied",
     )
 
 

@@ -1,118 +1,109 @@
 """Row-for-row clean-up of the four raw feeds.
 
 Staging never drops or merges rows: repeated rows and ids stay, so the
-checks downstream can see them. Every function is a single projection.
+checks downstream can see them. Every function is a single projection,
+written as SQL expressions built from the policy constants.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame
 
 from attendlens.functions import policy as P
-from attendlens.functions.expressions import clean_lower, month_start
+from attendlens.functions.sql import clean_lower, flag, in_list, month_start, quote
 
 
-def age_band(birth_year: str | Column, reference_year: int = P.AGE_REFERENCE_YEAR) -> Column:
-    """Band of age = reference year minus birth year; NULL birth year falls to 65_plus."""
-    age = F.lit(reference_year) - F.col(birth_year) if isinstance(birth_year, str) else (
-        F.lit(reference_year) - birth_year
+def age_band_sql(birth_year: str = "birth_year", reference_year: int = P.AGE_REFERENCE_YEAR) -> str:
+    """Band of age = reference year minus birth year; a NULL birth year falls to the oldest band."""
+    whens = " ".join(
+        f"WHEN {reference_year} - {birth_year} < {upper} THEN {quote(label)}" for upper, label in P.AGE_BANDS
+    )
+    return f"CASE {whens} ELSE {quote(P.OLDEST_AGE_BAND)} END"
+
+
+def canonical_status_sql(raw_status: str, cancel_reason: str, forward_link: str) -> str:
+    """Map a cleaned raw status to one of the seven canonical statuses; first match wins."""
+    reason = clean_lower(cancel_reason)
+    cancelled = f"{raw_status} = 'cancelled'"
+    return (
+        "CASE "
+        f"WHEN {raw_status} = 'attended' THEN 'attended' "
+        f"WHEN {raw_status} IN {in_list(P.NO_SHOW_SPELLINGS)} THEN 'no_show' "
+        f"WHEN {cancelled} AND {reason} IN {in_list(P.PATIENT_CANCEL_REASONS)} THEN 'cancelled_patient' "
+        f"WHEN {cancelled} AND {reason} IN {in_list(P.CLINIC_CANCEL_REASONS)} THEN 'cancelled_clinic' "
+        f"WHEN {cancelled} AND {cancel_reason} IS NULL THEN 'cancelled_unknown' "
+        f"WHEN {raw_status} = 'rescheduled' AND {forward_link} IS NOT NULL THEN 'rescheduled' "
+        "ELSE 'flagged_dq' END"
     )
-    expr = None
-    for upper, label in P.AGE_BANDS:
-        expr = F.when(age < upper, label) if expr is None else expr.when(age < upper, label)
-    return expr.otherwise(P.OLDEST_AGE_BAND)
 
 
 def stage_patients(raw: DataFrame, reference_year: int = P.AGE_REFERENCE_YEAR) -> DataFrame:
     """Upper-case sex, lower-case plan and home location, add the age band."""
-    return raw.select(
+    return raw.selectExpr(
         "patient_id",
         "birth_year",
-        F.upper("sex").alias("sex"),
-        F.lower("insurance_plan").alias("insurance_plan"),
-        F.lower("home_location").alias("home_location"),
-        F.col("registered_at").cast(T.TimestampNTZType()).alias("registered_at"),
-        age_band("birth_year", reference_year).alias("age_band"),
+        "upper(sex) AS sex",
+        "lower(insurance_plan) AS insurance_plan",
+        "lower(home_location) AS home_location",
+        "CAST(registered_at AS TIMESTAMP_NTZ) AS registered_at",
+        f"{age_band_sql('birth_year', reference_year)} AS age_band",
     )
 
 
 def stage_doctors(raw: DataFrame) -> DataFrame:
     """Lower-case specialty and location; flag providers whose is_active is false."""
-    return raw.select(
+    return raw.selectExpr(
         "doctor_id",
         "provider_name",
-        F.lower("specialty").alias("specialty"),
-        F.lower("primary_location").alias("primary_location"),
-        F.col("hired_at").cast(T.TimestampNTZType()).alias("hired_at"),
+        "lower(specialty) AS specialty",
+        "lower(primary_location) AS primary_location",
+        "CAST(hired_at AS TIMESTAMP_NTZ) AS hired_at",
         "is_active",
-        F.col("is_active").eqNullSafe(F.lit(False)).alias("is_inactive_with_history"),
-    )
-
-
-def canonical_status(raw_status: Column, cancel_reason: Column, forward_link: Column) -> Column:
-    """Map a cleaned raw status to one of the seven canonical statuses; first match wins."""
-    reason = clean_lower(cancel_reason)
-    cancelled = raw_status == F.lit("cancelled")
-    return (
-        F.when(raw_status == F.lit("attended"), "attended")
-        .when(raw_status.isin(*P.NO_SHOW_SPELLINGS), "no_show")
-        .when(cancelled & reason.isin(*P.PATIENT_CANCEL_REASONS), "cancelled_patient")
-        .when(cancelled & reason.isin(*P.CLINIC_CANCEL_REASONS), "cancelled_clinic")
-        .when(cancelled & cancel_reason.isNull(), "cancelled_unknown")
-        .when((raw_status == F.lit("rescheduled")) & forward_link.isNotNull(), "rescheduled")
-        .otherwise("flagged_dq")
+        "is_active <=> false AS is_inactive_with_history",
     )
 
 
 def stage_appointments(raw: DataFrame) -> DataFrame:
     """Clean the status, add the canonical status and the four reschedule flags."""
-    raw_status = clean_lower(F.col("status"))
-    has_status = raw_status.eqNullSafe(F.lit("rescheduled"))
-    has_to_link = F.col("rescheduled_to_id").isNotNull()
-    return raw.select(
+    cleaned = raw.selectExpr(
         "appointment_id",
         "patient_id",
         "doctor_id",
         "location",
-        F.lower("appointment_type").alias("appointment_type"),
-        F.col("scheduled_for").cast(T.TimestampNTZType()).alias("scheduled_for"),
-        F.col("booked_at").cast(T.TimestampNTZType()).alias("booked_at"),
-        F.col("checked_in_at").cast(T.TimestampNTZType()).alias("checked_in_at"),
-        F.col("checkout_at").cast(T.TimestampNTZType()).alias("checkout_at"),
+        "lower(appointment_type) AS appointment_type",
+        "CAST(scheduled_for AS TIMESTAMP_NTZ) AS scheduled_for",
+        "CAST(booked_at AS TIMESTAMP_NTZ) AS booked_at",
+        "CAST(checked_in_at AS TIMESTAMP_NTZ) AS checked_in_at",
+        "CAST(checkout_at AS TIMESTAMP_NTZ) AS checkout_at",
         "cancel_reason",
         "rescheduled_to_id",
         "rescheduled_from_id",
-        raw_status.alias("raw_status"),
-        canonical_status(raw_status, F.col("cancel_reason"), F.col("rescheduled_to_id")).alias(
-            "canonical_status"
-        ),
-        has_status.alias("has_rescheduled_status"),
-        has_to_link.alias("has_rescheduled_to_link"),
-        F.col("rescheduled_from_id").isNotNull().alias("is_reschedule_target"),
-        (has_status & has_to_link).alias("is_confirmed_reschedule_origin"),
+        f"{clean_lower('status')} AS raw_status",
+    )
+    return cleaned.selectExpr(
+        "*",
+        f"{canonical_status_sql('raw_status', 'cancel_reason', 'rescheduled_to_id')} AS canonical_status",
+        "raw_status <=> 'rescheduled' AS has_rescheduled_status",
+        "rescheduled_to_id IS NOT NULL AS has_rescheduled_to_link",
+        "rescheduled_from_id IS NOT NULL AS is_reschedule_target",
+        "(raw_status <=> 'rescheduled') AND rescheduled_to_id IS NOT NULL AS is_confirmed_reschedule_origin",
     )
 
 
 def stage_billing(raw: DataFrame) -> DataFrame:
     """Lower-case the line type, flag recognised types and cross-month postings."""
-    line_type = F.lower("line_type")
-    cross_month = F.coalesce(
-        month_start("posted_at") != month_start("service_at"), F.lit(False)
-    )
-    return raw.select(
+    return raw.selectExpr(
         "billing_id",
         "appointment_id",
         "patient_id",
-        line_type.alias("line_type"),
+        "lower(line_type) AS line_type",
         "billed_amount",
         "insurance_covered",
         "patient_responsibility",
-        F.col("service_at").cast(T.TimestampNTZType()).alias("service_at"),
-        F.col("posted_at").cast(T.TimestampNTZType()).alias("posted_at"),
-        line_type.eqNullSafe(F.lit(P.OFFICE_VISIT)).alias("is_office_visit"),
-        line_type.eqNullSafe(F.lit(P.NO_SHOW_FEE)).alias("is_no_show_fee"),
-        line_type.eqNullSafe(F.lit(P.LATE_CANCEL_FEE)).alias("is_late_cancel_fee"),
-        cross_month.alias("is_cross_month_posting"),
+        "CAST(service_at AS TIMESTAMP_NTZ) AS service_at",
+        "CAST(posted_at AS TIMESTAMP_NTZ) AS posted_at",
+        f"lower(line_type) <=> {quote(P.OFFICE_VISIT)} AS is_office_visit",
+        f"lower(line_type) <=> {quote(P.NO_SHOW_FEE)} AS is_no_show_fee",
+        f"lower(line_type) <=> {quote(P.LATE_CANCEL_FEE)} AS is_late_cancel_fee",
+        f"{flag(month_start('posted_at') + ' <> ' + month_start('service_at'))} AS is_cross_month_posting",
     )

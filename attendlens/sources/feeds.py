@@ -99,18 +99,28 @@ class FeedSchemaError(ValueError):
 
 
 def conform(df: DataFrame, schema: T.StructType, name: str = "feed") -> DataFrame:
-    """Select the declared columns in order, cast to the declared types."""
+    """Select the declared columns in order, cast to the declared types.
+
+    Built as one ``selectExpr`` so the projection costs a single call into
+    the JVM however many columns the feed has.
+    """
     present = set(df.columns)
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
         raise FeedSchemaError(f"{name} lacks declared columns: {', '.join(missing)}")
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.selectExpr(
+        *[f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields]
+    )
 
 
 def feed_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Feed paths whose columns were already checked in this application.
+_CHECKED: set[tuple[str, str]] = set()
+
+
 def read_feed(
     spark: SparkSession,
     root: str,
@@ -119,10 +129,19 @@ def read_feed(
 ) -> DataFrame:
     """Read one raw feed from ``<root>/<name>.parquet`` with its declared schema.
 
-    ``loaded_before`` keeps only rows loaded at or before that instant, for
-    feeds that carry a load time; the filter reaches the Parquet scan.
+    The first read of a path in an application checks the file's own schema
+    (failing on a missing column); later reads pass the declared schema to
+    the reader, which skips schema inference. ``loaded_before`` keeps only
+    rows loaded at or before that instant, for feeds that carry a load time;
+    the filter reaches the Parquet scan.
     """
-    df = conform(spark.read.parquet(feed_path(root, name)), SCHEMAS[name], name)
+    path = feed_path(root, name)
+    key = (spark.sparkContext.applicationId, path)
+    if key in _CHECKED:
+        df = conform(spark.read.schema(SCHEMAS[name]).parquet(path), SCHEMAS[name], name)
+    else:
+        df = conform(spark.read.parquet(path), SCHEMAS[name], name)
+        _CHECKED.add(key)
     if loaded_before is not None and name in LOAD_TIME_COLUMN:
         df = df.filter(F.col(LOAD_TIME_COLUMN[name]) <= F.lit(loaded_before).cast(TS))
     return df
