@@ -158,19 +158,39 @@ def feed_freshness(
     return out
 
 
-def count_report(name: str, violations: DataFrame, severity: str = "error", distinct_on: str | None = None) -> DataFrame:
+def count_report(name: str, violations: DataFrame, severity: str = "error") -> DataFrame:
     """One report row: the check's name, its failing row count and severity."""
-    if distinct_on is None:
-        failing = violations.agg(F.count(F.lit(1)).alias("failing_rows"))
-    else:
-        failing = violations.agg(F.count_distinct(distinct_on).alias("failing_rows"))
-    return failing.select(
+    return violations.agg(F.count(F.lit(1)).alias("failing_rows")).select(
         F.lit(name).alias("test_name"),
         F.col("failing_rows").cast(T.LongType()),
         F.lit(severity).alias("severity"),
     )
 
 
+def _duplicates(df: DataFrame, column: str, name: str) -> DataFrame:
+    return check_unique(df, column).agg(F.count(F.lit(1)).alias(name))
+
+
+ASSERTIONS = (
+    "patients_id_unique",
+    "patients_id_not_null",
+    "doctors_id_unique",
+    "doctors_id_not_null",
+    "fact_id_unique",
+    "fact_id_not_null",
+    "fact_patient_not_null",
+    "fact_patient_has_parent",
+    "fact_status_not_null",
+    "fact_status_accepted",
+    "queue_id_not_null",
+    "engagement_id_unique",
+    "engagement_id_not_null",
+    "origins_not_intended",
+    "no_show_unlinked",
+    "queue_ties_out",
+)
+
+
 def data_assertions(
     patients: DataFrame,
     doctors: DataFrame,
@@ -178,32 +198,48 @@ def data_assertions(
     queue: DataFrame,
     engagement: DataFrame,
     bridge: DataFrame,
+    severity: str = "error",
 ) -> DataFrame:
-    """The sixteen assertions over the built tables, one report row each."""
-    reports = [
-        count_report("patients_id_unique", check_unique(patients, "patient_id")),
-        count_report("patients_id_not_null", check_not_null(patients, "patient_id")),
-        count_report("doctors_id_unique", check_unique(doctors, "doctor_id")),
-        count_report("doctors_id_not_null", check_not_null(doctors, "doctor_id")),
-        count_report("fact_id_unique", check_unique(fact, "appointment_id")),
-        count_report("fact_id_not_null", check_not_null(fact, "appointment_id")),
-        count_report("fact_patient_not_null", check_not_null(fact, "patient_id")),
-        count_report(
-            "fact_patient_has_parent", check_relationship(fact, "patient_id", patients, "patient_id")
+    """The sixteen assertions over the built tables, one report row each.
+
+    Each table is scanned once for all of its row-level rules (one fused
+    aggregation), plus once per uniqueness rule; the one-row results are
+    combined and unpivoted, so only sixteen numbers ever leave the executors.
+    """
+    accepted = ", ".join(f"'{v}'" for v in P.CANONICAL_STATUSES)
+    fact_rules = fact.agg(
+        F.expr("count_if(appointment_id IS NULL) AS fact_id_not_null"),
+        F.expr("count_if(patient_id IS NULL) AS fact_patient_not_null"),
+        F.expr("count_if(final_status IS NULL) AS fact_status_not_null"),
+        F.expr(f"count_if(final_status IS NOT NULL AND final_status NOT IN ({accepted})) AS fact_status_accepted"),
+        F.expr("count_if(is_confirmed_reschedule_origin AND is_intended_visit) AS origins_not_intended"),
+        F.expr("count_if(is_true_no_show AND rescheduled_to_id IS NOT NULL) AS no_show_unlinked"),
+    )
+    parts = [
+        _duplicates(patients, "patient_id", "patients_id_unique"),
+        patients.agg(F.expr("count_if(patient_id IS NULL) AS patients_id_not_null")),
+        _duplicates(doctors, "doctor_id", "doctors_id_unique"),
+        doctors.agg(F.expr("count_if(doctor_id IS NULL) AS doctors_id_not_null")),
+        _duplicates(fact, "appointment_id", "fact_id_unique"),
+        fact_rules,
+        check_relationship(fact, "patient_id", patients, "patient_id").agg(
+            F.count(F.lit(1)).alias("fact_patient_has_parent")
         ),
-        count_report("fact_status_not_null", check_not_null(fact, "final_status")),
-        count_report(
-            "fact_status_accepted",
-            fact.filter(F.col("final_status").isNotNull() & ~F.col("final_status").isin(*P.CANONICAL_STATUSES)),
+        queue.agg(
+            F.expr("count_if(appointment_id IS NULL) AS queue_id_not_null"),
+            F.expr("count(appointment_id) AS _queue_rows"),
         ),
-        count_report("queue_id_not_null", check_not_null(queue, "appointment_id")),
-        count_report("engagement_id_unique", check_unique(engagement, "patient_id")),
-        count_report("engagement_id_not_null", check_not_null(engagement, "patient_id")),
-        count_report("origins_not_intended", check_origins_not_intended(fact)),
-        count_report("no_show_unlinked", check_no_show_unlinked(fact)),
-        count_report("queue_ties_out", check_queue_ties_out(bridge, queue)),
+        _duplicates(engagement, "patient_id", "engagement_id_unique"),
+        engagement.agg(F.expr("count_if(patient_id IS NULL) AS engagement_id_not_null")),
+        bridge.agg(F.expr("coalesce(sum(flagged_dq_count), 0) AS _bridge_flagged")),
     ]
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+    combined = parts[0]
+    for part in parts[1:]:
+        combined = combined.crossJoin(part)
+    combined = combined.withColumn(
+        "queue_ties_out", F.expr("CASE WHEN abs(_bridge_flagged - _queue_rows) > 0 THEN 1 ELSE 0 END")
+    )
+    pairs = ", ".join(f"'{name}', CAST({name} AS BIGINT)" for name in ASSERTIONS)
+    return combined.select(F.expr(f"stack({len(ASSERTIONS)}, {pairs}) AS (test_name, failing_rows)")).withColumn(
+        "severity", F.lit(severity)
+    )

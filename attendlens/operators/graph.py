@@ -95,23 +95,31 @@ def chain_components(appts: DataFrame) -> DataFrame:
     )
 
 
-def jump_levels(out_edges: DataFrame, levels: int) -> list[DataFrame]:
+def jump_levels(out_edges: DataFrame, max_levels: int) -> list[DataFrame]:
     """Doubling tables for a functional graph ``(src, dst)``.
 
     Level k has, per node with an out-edge, ``ptr`` (the node reached after
-    2^k hops, or the end of the path if it ends sooner) and ``d`` (hops taken).
+    2^k hops, or the end of the path if it ends sooner), ``d`` (hops taken)
+    and ``cont`` (``ptr`` still has an out-edge). Building stops early once no
+    path continues, so short chains need only a few levels.
     """
+    sources = out_edges.select(F.col("src").alias("ptr"), F.lit(True).alias("_has_out"))
     level = _persist(
-        out_edges.select(F.col("src").alias("v"), F.col("dst").alias("ptr"), F.lit(1).cast(T.IntegerType()).alias("d"))
+        out_edges.select(F.col("src").alias("v"), F.col("dst").alias("ptr"))
+        .join(sources, "ptr", "left")
+        .select("v", "ptr", F.lit(1).cast(T.IntegerType()).alias("d"), F.col("_has_out").isNotNull().alias("cont"))
     )
     tables = [level]
-    for _ in range(1, levels):
-        nxt = level.select(F.col("v").alias("ptr"), F.col("ptr").alias("p2"), F.col("d").alias("d2"))
+    while len(tables) < max_levels and level.filter("cont").limit(1).count() > 0:
+        nxt = level.select(
+            F.col("v").alias("ptr"), F.col("ptr").alias("p2"), F.col("d").alias("d2"), F.col("cont").alias("c2")
+        )
         level = _persist(
             level.join(nxt, "ptr", "left").select(
                 "v",
-                F.coalesce("p2", "ptr").alias("ptr"),
-                (F.col("d") + F.coalesce("d2", F.lit(0))).cast(T.IntegerType()).alias("d"),
+                F.when(F.col("cont"), F.col("p2")).otherwise(F.col("ptr")).alias("ptr"),
+                (F.col("d") + F.when(F.col("cont"), F.col("d2")).otherwise(F.lit(0))).cast(T.IntegerType()).alias("d"),
+                F.when(F.col("cont"), F.col("c2")).otherwise(F.lit(False)).alias("cont"),
             )
         )
         tables.append(level)
@@ -122,24 +130,30 @@ def walk_paths(starts: DataFrame, out_edges: DataFrame, max_hops: int) -> DataFr
     """Follow out-edges from each ``start`` for at most ``max_hops`` edges.
 
     Returns ``start``, ``pos`` (where the walk stopped), ``hops`` and
-    ``ended`` (the walk reached a node without an out-edge).
+    ``ended`` (the walk reached a node without an out-edge). When every path
+    ends within the levels built, one join with the top level finishes every
+    walk; otherwise the walk takes the binary decomposition of ``max_hops``
+    (e.g. 20 = 16 + 4).
     """
     levels = max(1, max_hops.bit_length())
     tables = jump_levels(out_edges, levels)
     walk = starts.select(F.col("start"), F.col("start").alias("pos"), F.lit(0).cast(T.IntegerType()).alias("hops"))
-    remaining = max_hops
-    for k in reversed(range(levels)):
-        step = 1 << k
-        if step > remaining:
-            continue
-        remaining -= step
+    top = len(tables) - 1
+    if tables[top].filter("cont").limit(1).count() == 0:
+        # Every path ends within 2^top <= max_hops hops: one jump finishes it.
+        steps = [top]
+    else:
+        # All levels were built: take the binary decomposition of max_hops.
+        steps = [k for k in reversed(range(len(tables))) if max_hops & (1 << k)]
+    for k in steps:
         t = tables[k].select(F.col("v").alias("pos"), F.col("ptr").alias("_ptr"), F.col("d").alias("_d"))
-        walk = walk.join(t, "pos", "left").select(
-            "start",
-            F.coalesce("_ptr", "pos").alias("pos"),
-            (F.col("hops") + F.coalesce("_d", F.lit(0))).cast(T.IntegerType()).alias("hops"),
+        walk = _persist(
+            walk.join(t, "pos", "left").select(
+                "start",
+                F.coalesce("_ptr", "pos").alias("pos"),
+                (F.col("hops") + F.coalesce("_d", F.lit(0))).cast(T.IntegerType()).alias("hops"),
+            )
         )
-        walk = _persist(walk)
     has_out = out_edges.select(F.col("src").alias("pos"), F.lit(True).alias("_has_out"))
     return walk.join(has_out, "pos", "left").select(
         "start", "pos", "hops", F.col("_has_out").isNull().alias("ended")
@@ -157,10 +171,9 @@ def logical_visits(chains: DataFrame, fact: DataFrame, max_hops: int = DEFAULT_M
     smallest id.
     """
     validated = chains.filter(F.col("is_chain_validated"))
-    out_edges = validated.groupBy(F.col("appointment_id").alias("src")).agg(
-        F.min("target_appointment_id").alias("dst")
+    out_edges = _persist(
+        validated.groupBy(F.col("appointment_id").alias("src")).agg(F.min("target_appointment_id").alias("dst"))
     )
-    out_edges = _persist(out_edges)
     entered = validated.select(F.col("target_appointment_id").alias("id")).distinct()
     status = fact.groupBy(F.col("appointment_id").alias("id")).agg(F.min("final_status").alias("final_status"))
     nodes = fact.select(F.col("appointment_id").alias("id")).distinct()
@@ -188,13 +201,41 @@ def logical_visits(chains: DataFrame, fact: DataFrame, max_hops: int = DEFAULT_M
         F.lit(False).alias("is_cycle"),
         F.lit(False).alias("is_truncated"),
     )
-    # Rootless components of the edge graph are cycles (every node is entered).
-    components = connected_components(out_edges)
+    return walked_rows.unionByName(single_rows).unionByName(_cycle_rows(out_edges, walking, max_hops))
+
+
+def _cycle_rows(out_edges: DataFrame, walking: DataFrame, max_hops: int) -> DataFrame:
+    """One row per rootless cycle, keyed by its smallest slot id.
+
+    Only nodes whose own walk does not end within ``max_hops`` edges can lie
+    on a cycle; components are searched among those suspects alone, which
+    on real feeds is a handful of slots.
+    """
+    suspects = walk_paths(out_edges.select(F.col("src").alias("start")), out_edges, max_hops).filter(
+        ~F.col("ended")
+    ).select(F.col("start").alias("node"))
+    suspects = _persist(suspects)
+    edges = out_edges.join(suspects.withColumnRenamed("node", "src"), "src", "left_semi").join(
+        suspects.withColumnRenamed("node", "dst"), "dst", "left_semi"
+    )
+    empty = out_edges.sparkSession.createDataFrame(
+        [],
+        "root_id BIGINT, last_id BIGINT, hops INT, final_status STRING, is_cycle BOOLEAN, is_truncated BOOLEAN",
+    )
+    if suspects.limit(1).count() == 0:
+        return empty
+    components = connected_components(edges)
     rooted = components.join(walking.select(F.col("start").alias("node")), "node", "left_semi").select(
         "component_id"
     ).distinct()
-    cycle_rows = (
+    # A suspect component reached from a root through a tail is not rootless:
+    # its nodes are entered from outside the suspects.
+    fed = out_edges.join(suspects.withColumnRenamed("node", "src"), "src", "left_anti").join(
+        components.withColumnRenamed("node", "dst"), "dst", "inner"
+    ).select("component_id").distinct()
+    return (
         components.join(rooted, "component_id", "left_anti")
+        .join(fed, "component_id", "left_anti")
         .select("component_id")
         .distinct()
         .select(
@@ -206,7 +247,6 @@ def logical_visits(chains: DataFrame, fact: DataFrame, max_hops: int = DEFAULT_M
             F.lit(False).alias("is_truncated"),
         )
     )
-    return walked_rows.unionByName(single_rows).unionByName(cycle_rows)
 
 
 def chain_length_profile(visits: DataFrame) -> DataFrame:

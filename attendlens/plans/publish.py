@@ -10,6 +10,7 @@ committed runs, so a failure part-way leaves the previous marts in place.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,9 +50,12 @@ def _write_run(spark: SparkSession, feeds: StagedFeeds, publish_root: str, run_i
     facts_path = sinks.mart_path(publish_root, run_id, "_slot_facts")
     feeds.facts.write.mode("overwrite").parquet(facts_path)
     facts = spark.read.parquet(facts_path)
-    paths = {}
-    for name, frame in build_mart_frames(facts, as_of).items():
-        paths[name] = sinks.write_mart(frame, publish_root, run_id, name)
+    frames = build_mart_frames(facts, as_of)
+    # The six writes are independent jobs over the same working table; running
+    # them from a small thread pool overlaps their scheduling and commit work.
+    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        futures = {name: pool.submit(sinks.write_mart, frame, publish_root, run_id, name) for name, frame in frames.items()}
+        paths = {name: future.result() for name, future in futures.items()}
     return facts, paths
 
 
