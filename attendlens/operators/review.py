@@ -178,25 +178,39 @@ def earliest_per_slot(ledger: DataFrame) -> DataFrame:
     )
 
 
+def corrected_fact(fact: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The fact with ledger decisions applied to flagged slots, all columns kept.
+
+    A flagged slot with a ledger decision takes the reviewer's status; it is a
+    true no-show when that status is no_show and an intended visit when it is
+    attended or no_show. ``is_human_confirmed`` marks those rows. Ledger rows
+    for slots that are not flagged change nothing.
+    """
+    decided = earliest_per_slot(ledger).selectExpr("appointment_id", "confirmed_status AS _confirmed")
+    confirmed = "(final_status = 'flagged_dq' AND _confirmed IS NOT NULL)"
+    replaced = {
+        "final_status": f"CASE WHEN {confirmed} THEN _confirmed ELSE final_status END AS final_status",
+        "is_true_no_show": f"CASE WHEN {confirmed} THEN _confirmed = 'no_show' ELSE is_true_no_show END "
+        "AS is_true_no_show",
+        "is_intended_visit": f"CASE WHEN {confirmed} THEN _confirmed IN ('attended', 'no_show') "
+        "ELSE is_intended_visit END AS is_intended_visit",
+    }
+    return fact.join(decided, "appointment_id", "left").selectExpr(
+        *[replaced.get(c, f"`{c}`") for c in fact.columns],
+        f"coalesce({confirmed}, false) AS is_human_confirmed",
+    )
+
+
 def apply_confirmations(fact: DataFrame, ledger: DataFrame) -> DataFrame:
     """Confirmed flagged slots take the reviewer's status and re-enter the rates."""
-    decided = earliest_per_slot(ledger).select(
-        "appointment_id", F.col("confirmed_status").alias("_confirmed")
-    )
-    joined = fact.join(decided, "appointment_id", "left")
-    confirmed = (F.col("final_status") == "flagged_dq") & F.col("_confirmed").isNotNull()
-    return joined.select(
+    return corrected_fact(fact, ledger).select(
         "appointment_id",
         "patient_id",
         "appointment_month",
-        F.when(confirmed, F.col("_confirmed")).otherwise(F.col("final_status")).alias("final_status"),
-        F.when(confirmed, F.col("_confirmed") == "no_show").otherwise(F.col("is_true_no_show")).alias(
-            "is_true_no_show"
-        ),
-        F.when(confirmed, F.col("_confirmed").isin("attended", "no_show"))
-        .otherwise(F.col("is_intended_visit"))
-        .alias("is_intended_visit"),
-        F.coalesce(confirmed, F.lit(False)).alias("is_human_confirmed"),
+        "final_status",
+        "is_true_no_show",
+        "is_intended_visit",
+        "is_human_confirmed",
     )
 
 

@@ -437,3 +437,19 @@ def engagement_risk_scoring(
     from attendlens.operators import models
 
     return models.engagement_forecast(StagedFeeds(spark, root).fact, train_quarter, score_quarter)
+
+
+# --------------------------------------------------------- further analyses
+
+
+def confirmed_rates_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly mart recomputed after applying the ledger's human decisions."""
+    feeds = StagedFeeds(spark, root)
+    return marts.no_show_by_month(review.corrected_fact(feeds.fact, feeds.ledger), ordered=False)
+
+
+def duplicate_adjusted_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """The reconciliation bridge with double submissions (all but the keeper) removed."""
+    feeds = StagedFeeds(spark, root)
+    extra_copies = links.duplicate_slots(feeds.appointments).filter(~F.col("is_keeper")).select("appointment_id")
+    return marts.reconciliation_bridge(feeds.fact.join(extra_copies, "appointment_id", "left_anti"))
