@@ -72,3 +72,15 @@ class StagedFeeds:
     @cached_property
     def fact(self) -> DataFrame:
         return fact_appointments(self.facts)
+
+    @cached_property
+    def queue_facts(self) -> DataFrame:
+        """Wide fact rows of the slots that can end flagged, for the review queue.
+
+        A slot is flagged only when its canonical status is flagged_dq, or
+        rescheduled without a validated link. Filtering on that before the
+        billing, patient and provider joins keeps those joins to the few
+        candidate slots; reschedule targets still come from every slot.
+        """
+        candidates = self.appointments.filter("canonical_status IN ('flagged_dq', 'rescheduled')")
+        return build_facts(candidates, self.billing, self.patients, self.doctors, targets_from=self.appointments)

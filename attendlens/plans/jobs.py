@@ -129,20 +129,20 @@ def clinic_rate_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def review_queue(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The daily review queue."""
-    return review.review_queue(StagedFeeds(spark, root).facts, as_of)
+    return review.review_queue(StagedFeeds(spark, root).queue_facts, as_of)
 
 
 def confirmed_reviews(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Queue rows with their chosen reviewer decision."""
     feeds = StagedFeeds(spark, root)
-    queue = review.review_queue(feeds.facts, as_of)
+    queue = review.review_queue(feeds.queue_facts, as_of)
     return review.confirmed_reviews(queue, review.choose_decisions(feeds.decisions, queue, as_of))
 
 
 def ledger_append(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Rows this run would append to the confirmed ledger (see ``plans.ledger``)."""
     feeds = StagedFeeds(spark, root)
-    queue = review.review_queue(feeds.facts, as_of)
+    queue = review.review_queue(feeds.queue_facts, as_of)
     chosen = review.choose_decisions(feeds.decisions, queue, as_of)
     return review.ledger_additions(chosen, feeds.ledger, as_of)
 
@@ -156,7 +156,7 @@ def apply_confirmations(spark: SparkSession, root: str) -> DataFrame:
 def open_queue(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Queued slots the ledger has not resolved."""
     feeds = StagedFeeds(spark, root)
-    return review.open_queue(review.review_queue(feeds.facts, as_of), feeds.ledger, as_of)
+    return review.open_queue(review.review_queue(feeds.queue_facts, as_of), feeds.ledger, as_of)
 
 
 def queue_aging(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -279,7 +279,7 @@ def check_queue_ties_out(spark: SparkSession, root: str, as_of: dt.datetime = DE
     """Bridge flagged count against the queue size."""
     feeds = StagedFeeds(spark, root)
     return checks.check_queue_ties_out(
-        marts.reconciliation_bridge(feeds.fact), review.review_queue(feeds.facts, as_of)
+        marts.reconciliation_bridge(feeds.fact), review.review_queue(feeds.queue_facts, as_of)
     )
 
 
@@ -298,8 +298,8 @@ def check_ledger_not_shrunk(spark: SparkSession, root: str) -> DataFrame:
 def check_queue_growth(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Queue size at ``as_of`` against the queue a day earlier."""
     previous_cut = as_of - dt.timedelta(hours=24)
-    current = review.review_queue(StagedFeeds(spark, root, loaded_before=as_of).facts, as_of)
-    previous = review.review_queue(StagedFeeds(spark, root, loaded_before=previous_cut).facts, previous_cut)
+    current = review.review_queue(StagedFeeds(spark, root, loaded_before=as_of).queue_facts, as_of)
+    previous = review.review_queue(StagedFeeds(spark, root, loaded_before=previous_cut).queue_facts, previous_cut)
     return checks.check_queue_growth(previous, current)
 
 
@@ -422,7 +422,7 @@ def review_outcome_model(spark: SparkSession, root: str, as_of: dt.datetime = DE
     from attendlens.operators import models
 
     feeds = StagedFeeds(spark, root)
-    queue = review.review_queue(feeds.facts, as_of)
+    queue = review.review_queue(feeds.queue_facts, as_of)
     reviews = review.confirmed_reviews(queue, review.choose_decisions(feeds.decisions, queue, as_of))
     return models.review_outcome_suggestions(reviews, queue)
 

@@ -42,7 +42,7 @@ def append_decisions(
     """Append this run's new decisions to the ledger and return the appended rows."""
     feeds = StagedFeeds(spark, feed_root)
     ledger = read_ledger(spark, ledger_root)
-    queue = review.review_queue(feeds.facts, as_of)
+    queue = review.review_queue(feeds.queue_facts, as_of)
     chosen = review.choose_decisions(feeds.decisions, queue, as_of)
     additions = review.ledger_additions(chosen, ledger, as_of)
     previous_rows = ledger.count()
