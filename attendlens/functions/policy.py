@@ -87,6 +87,16 @@ FRESHNESS_RULES: tuple[FreshnessRule, ...] = (
 )
 
 
+# The stricter limits of the written run book: slots fail after 25 hours,
+# patients and providers warn after 7 days, billing only warns after 72 hours.
+WRITTEN_FRESHNESS_RULES: tuple[FreshnessRule, ...] = (
+    FreshnessRule("appointments", "booked_at", None, dt.timedelta(hours=25)),
+    FreshnessRule("billing_lines", "posted_at", dt.timedelta(hours=72), None),
+    FreshnessRule("patients", "registered_at", dt.timedelta(days=7), None),
+    FreshnessRule("doctors", "hired_at", dt.timedelta(days=7), None),
+)
+
+
 @dataclass(frozen=True)
 class Policy:
     """The rule parameters jobs accept, with the defaults above."""

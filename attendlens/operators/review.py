@@ -103,11 +103,17 @@ def billing_hint() -> Column:
 
 
 def review_queue(facts: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """The flagged slots with a reason, a billing hint and empty reviewer fields."""
+    """The flagged slots with a reason, a billing hint and empty reviewer fields.
+
+    Works on the wide fact or the published fact: the two staging flags it
+    carries follow from the cleaned status and the forward link.
+    """
     return (
         facts.filter(F.col("final_status") == "flagged_dq")
         .withColumns(
             {
+                "has_rescheduled_status": F.col("raw_status").eqNullSafe(F.lit("rescheduled")),
+                "has_rescheduled_to_link": F.col("rescheduled_to_id").isNotNull(),
                 "dq_reason": dq_reason(),
                 "billing_hint": billing_hint(),
                 "is_reviewed": F.lit(False),

@@ -1,9 +1,9 @@
 """The daily build: compute the slot facts once, publish six marts atomically.
 
-``build_marts`` writes the wide slot fact once as a working table of the run
-(cutting lineage, so a lost executor recomputes from that table rather than
-from the raw feeds), derives every mart from it, writes each mart in full
-under the run's folder, and commits the run last. Readers only ever see
+``build_marts`` computes the slot fact once and writes it as the run's first
+mart (cutting lineage, so a lost executor recomputes from that table rather
+than from the raw feeds), derives the other marts from the written fact,
+writes each mart in full under the run's folder, and commits the run last. Readers only ever see
 committed runs, so a failure part-way leaves the previous marts in place.
 """
 
@@ -32,12 +32,10 @@ MART_NAMES = (
 )
 
 
-def build_mart_frames(facts: DataFrame, as_of: dt.datetime) -> dict[str, DataFrame]:
-    """The six marts as lazy frames over one (materialised) wide fact."""
-    fact = fact_appointments(facts)
-    queue = review.review_queue(facts, as_of)
+def derived_marts(fact: DataFrame, as_of: dt.datetime) -> dict[str, DataFrame]:
+    """The five marts derived from the slot fact, as lazy frames."""
+    queue = review.review_queue(fact, as_of)
     return {
-        "fact_appointments": fact,
         "no_show_by_month": marts.no_show_by_month(fact),
         "patient_engagement": marts.patient_engagement(fact),
         "review_queue": queue,
@@ -46,17 +44,24 @@ def build_mart_frames(facts: DataFrame, as_of: dt.datetime) -> dict[str, DataFra
     }
 
 
+def build_mart_frames(facts: DataFrame, as_of: dt.datetime) -> dict[str, DataFrame]:
+    """The six marts as lazy frames over one (materialised) slot fact."""
+    fact = fact_appointments(facts)
+    return {"fact_appointments": fact, **derived_marts(fact, as_of)}
+
+
 def _write_run(spark: SparkSession, feeds: StagedFeeds, publish_root: str, run_id: str, as_of: dt.datetime):
-    facts_path = sinks.mart_path(publish_root, run_id, "_slot_facts")
-    feeds.facts.write.mode("overwrite").parquet(facts_path)
-    facts = spark.read.parquet(facts_path)
-    frames = build_mart_frames(facts, as_of)
-    # The six writes are independent jobs over the same working table; running
-    # them from a small thread pool overlaps their scheduling and commit work.
+    # The slot fact is computed once and written as the run's first mart; the
+    # other five marts are derived from that written table.
+    fact_path = sinks.write_mart(feeds.fact, publish_root, run_id, "fact_appointments")
+    fact = spark.read.parquet(fact_path)
+    frames = derived_marts(fact, as_of)
+    # The five writes are independent jobs over the same table; running them
+    # from a small thread pool overlaps their scheduling and commit work.
     with ThreadPoolExecutor(max_workers=len(frames)) as pool:
         futures = {name: pool.submit(sinks.write_mart, frame, publish_root, run_id, name) for name, frame in frames.items()}
-        paths = {name: future.result() for name, future in futures.items()}
-    return facts, paths
+        paths = {"fact_appointments": fact_path, **{name: future.result() for name, future in futures.items()}}
+    return fact, paths
 
 
 def _row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
