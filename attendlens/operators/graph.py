@@ -95,13 +95,14 @@ def chain_components(appts: DataFrame) -> DataFrame:
     )
 
 
-def jump_levels(out_edges: DataFrame, max_levels: int) -> list[DataFrame]:
+def jump_levels(out_edges: DataFrame, max_levels: int) -> tuple[list[DataFrame], bool]:
     """Doubling tables for a functional graph ``(src, dst)``.
 
     Level k has, per node with an out-edge, ``ptr`` (the node reached after
     2^k hops, or the end of the path if it ends sooner), ``d`` (hops taken)
     and ``cont`` (``ptr`` still has an out-edge). Building stops early once no
-    path continues, so short chains need only a few levels.
+    path continues, so short chains need only a few levels. Also returns
+    whether some path continues past the top level.
     """
     sources = out_edges.select(F.col("src").alias("ptr"), F.lit(True).alias("_has_out"))
     level = _persist(
@@ -110,7 +111,8 @@ def jump_levels(out_edges: DataFrame, max_levels: int) -> list[DataFrame]:
         .select("v", "ptr", F.lit(1).cast(T.IntegerType()).alias("d"), F.col("_has_out").isNotNull().alias("cont"))
     )
     tables = [level]
-    while len(tables) < max_levels and level.filter("cont").limit(1).count() > 0:
+    continuing = level.filter("cont").limit(1).count() > 0
+    while len(tables) < max_levels and continuing:
         nxt = level.select(
             F.col("v").alias("ptr"), F.col("ptr").alias("p2"), F.col("d").alias("d2"), F.col("cont").alias("c2")
         )
@@ -123,25 +125,29 @@ def jump_levels(out_edges: DataFrame, max_levels: int) -> list[DataFrame]:
             )
         )
         tables.append(level)
-    return tables
+        continuing = level.filter("cont").limit(1).count() > 0
+    return tables, continuing
 
 
-def walk_paths(starts: DataFrame, out_edges: DataFrame, max_hops: int) -> DataFrame:
+def walk_paths(
+    starts: DataFrame,
+    out_edges: DataFrame,
+    max_hops: int,
+    levels: tuple[list[DataFrame], bool] | None = None,
+) -> DataFrame:
     """Follow out-edges from each ``start`` for at most ``max_hops`` edges.
 
     Returns ``start``, ``pos`` (where the walk stopped), ``hops`` and
     ``ended`` (the walk reached a node without an out-edge). When every path
     ends within the levels built, one join with the top level finishes every
     walk; otherwise the walk takes the binary decomposition of ``max_hops``
-    (e.g. 20 = 16 + 4).
+    (e.g. 20 = 16 + 4). ``levels`` reuses doubling tables already built.
     """
-    levels = max(1, max_hops.bit_length())
-    tables = jump_levels(out_edges, levels)
+    tables, continuing = levels or jump_levels(out_edges, max(1, max_hops.bit_length()))
     walk = starts.select(F.col("start"), F.col("start").alias("pos"), F.lit(0).cast(T.IntegerType()).alias("hops"))
-    top = len(tables) - 1
-    if tables[top].filter("cont").limit(1).count() == 0:
+    if not continuing:
         # Every path ends within 2^top <= max_hops hops: one jump finishes it.
-        steps = [top]
+        steps = [len(tables) - 1]
     else:
         # All levels were built: take the binary decomposition of max_hops.
         steps = [k for k in reversed(range(len(tables))) if max_hops & (1 << k)]
@@ -182,7 +188,8 @@ def logical_visits(chains: DataFrame, fact: DataFrame, max_hops: int = DEFAULT_M
     walking = roots.join(out_edges.select(F.col("src").alias("id")), "id", "left_semi").select(
         F.col("id").alias("start")
     )
-    walked = walk_paths(walking, out_edges, max_hops)
+    levels = jump_levels(out_edges, max(1, max_hops.bit_length()))
+    walked = walk_paths(walking, out_edges, max_hops, levels)
     walked_rows = walked.join(status.withColumnRenamed("id", "pos"), "pos", "left").select(
         F.col("start").alias("root_id"),
         F.col("pos").alias("last_id"),
@@ -201,27 +208,31 @@ def logical_visits(chains: DataFrame, fact: DataFrame, max_hops: int = DEFAULT_M
         F.lit(False).alias("is_cycle"),
         F.lit(False).alias("is_truncated"),
     )
-    return walked_rows.unionByName(single_rows).unionByName(_cycle_rows(out_edges, walking, max_hops))
+    return walked_rows.unionByName(single_rows).unionByName(_cycle_rows(out_edges, walking, max_hops, levels))
 
 
-def _cycle_rows(out_edges: DataFrame, walking: DataFrame, max_hops: int) -> DataFrame:
+def _cycle_rows(
+    out_edges: DataFrame, walking: DataFrame, max_hops: int, levels: tuple[list[DataFrame], bool]
+) -> DataFrame:
     """One row per rootless cycle, keyed by its smallest slot id.
 
     Only nodes whose own walk does not end within ``max_hops`` edges can lie
     on a cycle; components are searched among those suspects alone, which
-    on real feeds is a handful of slots.
+    on real feeds is a handful of slots. When every path ends, there are none.
     """
-    suspects = walk_paths(out_edges.select(F.col("src").alias("start")), out_edges, max_hops).filter(
+    empty = out_edges.sparkSession.createDataFrame(
+        [],
+        "root_id BIGINT, last_id BIGINT, hops INT, final_status STRING, is_cycle BOOLEAN, is_truncated BOOLEAN",
+    )
+    if not levels[1]:
+        return empty
+    suspects = walk_paths(out_edges.select(F.col("src").alias("start")), out_edges, max_hops, levels).filter(
         ~F.col("ended")
     ).select(F.col("start").alias("node"))
     suspects = _persist(suspects)
     edges = out_edges.join(suspects.withColumnRenamed("node", "src"), "src", "left_semi").join(
         suspects.withColumnRenamed("node", "dst"), "dst", "left_semi"
     )
-    empty = out_edges.sparkSession.createDataFrame(
-        [],
-        "root_id BIGINT, last_id BIGINT, hops INT, final_status STRING, is_cycle BOOLEAN, is_truncated BOOLEAN",
-    )
     if suspects.limit(1).count() == 0:
         return empty
     components = connected_components(edges)

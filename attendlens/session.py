@@ -59,14 +59,14 @@ def _checkpoint_root(spark: SparkSession) -> str:
     if current:
         return current.rstrip("/")
     # Unset: put it beside the warehouse, which a deployment places on shared
-    # storage, and record it so later jobs and checkpoint() agree.
+    # storage, and register it with the context so later jobs and
+    # checkpoint() agree.
     warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
     if warehouse.startswith("file:"):
         warehouse = warehouse[len("file:"):]
     root = os.path.join(warehouse, "_attendlens_checkpoints") if "://" not in warehouse else (
         warehouse.rstrip("/") + "/_attendlens_checkpoints"
     )
-    spark.conf.set("spark.checkpoint.dir", root)
     context.setCheckpointDir(root)
     return root.rstrip("/")
 
