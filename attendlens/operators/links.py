@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from attendlens.functions.expressions import count_where, month_start, percent
+from attendlens.functions.sql import pct as pct_sql
 
 CHAIN_COLUMNS = [
     "appointment_id",
@@ -80,93 +81,72 @@ def reschedule_chains(appts: DataFrame, targets_from: DataFrame | None = None) -
     return linked.unionByName(status_only)
 
 
-def _link_classes(appts: DataFrame, link_col: str, back_col: str, prefix: str) -> DataFrame:
-    """Classify every link in ``link_col``: dangling, cross-patient, non-reciprocal or valid.
+def classify_links(appts: DataFrame) -> DataFrame:
+    """Every forward and backward link with its class, in one pass.
 
-    Targets are summarised per (linking slot, patient, target id) before they
-    meet the links again, so a target id repeated many times never multiplies
-    the linking rows and each link lands in exactly one class.
+    A link is dangling when its id matches no slot, cross-patient when it
+    matches only slots of another (or no) patient, non-reciprocal when a
+    same-patient slot matches but none points back, and valid otherwise.
+    Targets are summarised per (linking slot, patient, target id, direction)
+    before they meet the links again, so a target id repeated many times
+    never multiplies the linking rows and each link lands in exactly one class.
     """
-    links = appts.filter(F.col(link_col).isNotNull()).select(
-        "location",
-        "raw_status",
-        "appointment_id",
-        "patient_id",
-        F.col(link_col).alias("_target"),
+    links = appts.filter("rescheduled_to_id IS NOT NULL").selectExpr(
+        "location", "raw_status", "appointment_id", "patient_id", "rescheduled_to_id AS _target", "'fwd' AS dir"
+    ).unionByName(
+        appts.filter("rescheduled_from_id IS NOT NULL").selectExpr(
+            "location", "raw_status", "appointment_id", "patient_id", "rescheduled_from_id AS _target", "'bwd' AS dir"
+        )
     )
-    targets = appts.select(
-        F.col("appointment_id").alias("_target"),
-        F.col("patient_id").alias("_t_patient"),
-        F.col(back_col).alias("_t_back"),
+    targets = appts.selectExpr(
+        "appointment_id AS _t_id", "patient_id AS _t_patient", "rescheduled_to_id AS _t_to", "rescheduled_from_id AS _t_from"
     )
-    link_keys = links.select("appointment_id", "patient_id", "_target").distinct()
+    link_keys = links.select("appointment_id", "patient_id", "_target", "dir").distinct()
     same_patient = (
-        link_keys.join(
-            targets,
-            (link_keys._target == targets._target) & (link_keys.patient_id == targets._t_patient),
-            "inner",
+        link_keys.join(targets, F.expr("_target = _t_id AND patient_id = _t_patient"), "inner")
+        .groupBy("appointment_id", "patient_id", "_target", "dir")
+        .agg(
+            F.expr(
+                "bool_or(CASE WHEN dir = 'fwd' THEN _t_from = appointment_id ELSE _t_to = appointment_id END) "
+                "AS _reciprocal"
+            )
         )
-        .groupBy(link_keys.appointment_id, link_keys.patient_id, link_keys._target)
-        .agg(F.bool_or(F.col("_t_back") == F.col("appointment_id")).alias("_reciprocal"))
         .withColumn("_same_patient", F.lit(True))
     )
-    existing = targets.select("_target").distinct().withColumn("_exists", F.lit(True))
+    existing = targets.select(F.col("_t_id").alias("_target")).distinct().withColumn("_exists", F.lit(True))
     return (
         links.join(existing, "_target", "left")
-        .join(same_patient, ["appointment_id", "patient_id", "_target"], "left")
-        .select(
+        .join(same_patient, ["appointment_id", "patient_id", "_target", "dir"], "left")
+        .selectExpr(
             "location",
             "raw_status",
-            F.when(F.col("_exists").isNull(), "dangling")
-            .when(F.col("_same_patient").isNull(), "cross_patient")
-            .when(~F.coalesce(F.col("_reciprocal"), F.lit(False)), "non_reciprocal")
-            .otherwise("valid")
-            .alias(f"{prefix}_class"),
+            "dir",
+            "CASE WHEN _exists IS NULL THEN 'dangling' "
+            "WHEN _same_patient IS NULL THEN 'cross_patient' "
+            "WHEN NOT coalesce(_reciprocal, false) THEN 'non_reciprocal' "
+            "ELSE 'valid' END AS cls",
         )
     )
 
 
 def link_integrity(appts: DataFrame) -> DataFrame:
     """Forward and backward link reliability per location and keyed status."""
-    fwd = _link_classes(appts, "rescheduled_to_id", "rescheduled_from_id", "fwd")
-    bwd = _link_classes(appts, "rescheduled_from_id", "rescheduled_to_id", "bwd")
-    both = fwd.select(
-        "location", "raw_status", F.col("fwd_class").alias("cls"), F.lit("fwd").alias("dir")
-    ).unionByName(
-        bwd.select("location", "raw_status", F.col("bwd_class").alias("cls"), F.lit("bwd").alias("dir"))
-    )
-    # Every (location, status) present gets a row, with zeros where it has no link;
-    # the key rows join the link counts as one more input of the same aggregation.
-    keys = appts.select(
-        "location", "raw_status", F.lit(None).cast(T.StringType()).alias("cls"),
-        F.lit(None).cast(T.StringType()).alias("dir"),
-    )
-
-    def n(direction: str, cls: str | None = None):
-        cond = F.col("dir") == direction
-        if cls is not None:
-            cond = cond & (F.col("cls") == cls)
-        return count_where(cond)
-
+    # Every (location, status) present gets a row, with zeros where it has no
+    # link: the key rows enter the same aggregation with no direction.
+    keys = appts.selectExpr("location", "raw_status", "CAST(NULL AS STRING) AS dir", "CAST(NULL AS STRING) AS cls")
+    counts = []
+    for direction in ("fwd", "bwd"):
+        prefix = direction
+        total = "forward_links" if direction == "fwd" else "backward_links"
+        counts.append(F.expr(f"count_if(dir = '{direction}') AS {total}"))
+        for cls in ("valid", "dangling", "cross_patient", "non_reciprocal"):
+            counts.append(F.expr(f"count_if(dir = '{direction}' AND cls = '{cls}') AS {prefix}_{cls}"))
     return (
-        both.unionByName(keys)
+        classify_links(appts)
+        .unionByName(keys)
         .groupBy("location", "raw_status")
-        .agg(
-            n("fwd").alias("forward_links"),
-            n("fwd", "valid").alias("fwd_valid"),
-            n("fwd", "dangling").alias("fwd_dangling"),
-            n("fwd", "cross_patient").alias("fwd_cross_patient"),
-            n("fwd", "non_reciprocal").alias("fwd_non_reciprocal"),
-            n("bwd").alias("backward_links"),
-            n("bwd", "valid").alias("bwd_valid"),
-            n("bwd", "dangling").alias("bwd_dangling"),
-            n("bwd", "cross_patient").alias("bwd_cross_patient"),
-            n("bwd", "non_reciprocal").alias("bwd_non_reciprocal"),
-        )
-        .withColumn(
-            "valid_link_pct",
-            percent(F.col("fwd_valid") + F.col("bwd_valid"), F.col("forward_links") + F.col("backward_links")),
-        )
+        .agg(*counts)
+        .selectExpr("*", f"{pct_sql('fwd_valid + bwd_valid', 'forward_links + backward_links')} AS valid_link_pct")
     )
 
 
