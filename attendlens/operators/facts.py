@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from attendlens.functions import rules as R
 from attendlens.functions.sql import month_start
 from attendlens.operators.joins import left_join_dimension
 
@@ -91,19 +92,6 @@ def billing_signals(billing: DataFrame) -> DataFrame:
     )
 
 
-# Canonical rescheduled slots whose link did not validate become flagged_dq.
-FINAL_STATUS_SQL = (
-    "CASE WHEN canonical_status = 'rescheduled' AND NOT (is_chain_validated <=> true) "
-    "THEN 'flagged_dq' ELSE canonical_status END"
-)
-# A canonical no-show with no forward link.
-TRUE_NO_SHOW_SQL = "coalesce(canonical_status = 'no_show' AND rescheduled_to_id IS NULL, false)"
-# Any cancellation or a confirmed reschedule origin is not an intended visit.
-INTENDED_VISIT_SQL = (
-    "NOT (coalesce(canonical_status LIKE 'cancelled%', false) OR coalesce(is_confirmed_reschedule_origin, false))"
-)
-
-
 def appointment_status(appts: DataFrame, signals: DataFrame, chains: DataFrame) -> DataFrame:
     """Attach chain and billing context and derive the final status and rate flags."""
     chain_part = chains.select(
@@ -124,15 +112,10 @@ def appointment_status(appts: DataFrame, signals: DataFrame, chains: DataFrame)
         "is_chain_validated",
         "is_broken_chain",
         "chain_role",
-        "coalesce(has_office_visit_charge, false) AS has_office_visit_charge",
-        "coalesce(has_no_show_fee, false) AS has_no_show_fee",
-        "coalesce(has_late_cancel_fee, false) AS has_late_cancel_fee",
-        "coalesce(has_cross_month_posting, false) AS has_cross_month_posting",
-        "coalesce(total_billed, CAST(0 AS DECIMAL(28,2))) AS total_billed",
-        "coalesce(billing_line_count, CAST(0 AS BIGINT)) AS billing_line_count",
-        f"{FINAL_STATUS_SQL} AS final_status",
-        f"{TRUE_NO_SHOW_SQL} AS is_true_no_show",
-        f"{INTENDED_VISIT_SQL} AS is_intended_visit",
+        *[f"{expr} AS {name}" for name, expr in R.billing_defaults().items()],
+        f"{R.final_status()} AS final_status",
+        f"{R.true_no_show()} AS is_true_no_show",
+        f"{R.intended_visit()} AS is_intended_visit",
     )
 
 

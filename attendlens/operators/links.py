@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from attendlens.functions.expressions import count_where, month_start, percent
+from attendlens.functions import rules as R
 from attendlens.functions.sql import pct as pct_sql
 
 CHAIN_COLUMNS = [
@@ -63,8 +64,7 @@ def reschedule_chains(appts: DataFrame, targets_from: DataFrame | None = None) -
         "original_scheduled_for",
         "target_scheduled_for",
         "target_status",
-        "coalesce(_matched AND _t_from = appointment_id, false) AS is_chain_validated",
-        "_matched IS NULL AS is_broken_chain",
+        *[f"{expr} AS {name}" for name, expr in R.chain_flags("_matched", "_t_from", "appointment_id").items()],
         "'reschedule_origin' AS chain_role",
     )
     status_only = appts.filter("has_rescheduled_status AND NOT has_rescheduled_to_link").selectExpr(

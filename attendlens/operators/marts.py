@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from attendlens.functions import policy as P
+from attendlens.functions import rules as R
 from attendlens.functions import sql as S
 from attendlens.functions.expressions import (
     basis_points,
@@ -63,50 +64,6 @@ def no_show_by_month(fact: DataFrame, ordered: bool = True) -> DataFrame:
     return out
 
 
-def risk_tier(
-    true_no_shows: Column,
-    intended: Column,
-    high: float = P.HIGH_RISK_RATIO,
-    medium: float = P.MEDIUM_RISK_RATIO,
-) -> Column:
-    """Tier on the unrounded ratio true / intended, compared exactly.
-
-    Thresholds are scaled to millionths and compared by cross-multiplying
-    integers, so 3 of 10 is exactly 0.30 and 0 intended visits never divide.
-    """
-    scale = 1_000_000
-    dec = T.DecimalType(38, 0)
-    t = true_no_shows.cast(dec) * F.lit(scale).cast(dec)
-    i = intended.cast(dec)
-    hi = F.lit(int(round(high * scale))).cast(dec)
-    med = F.lit(int(round(medium * scale))).cast(dec)
-    return (
-        F.when(i <= 0, "no_history")
-        .when(t >= hi * i, "high_risk")
-        .when(t >= med * i, "medium_risk")
-        .when(true_no_shows > 0, "low_risk")
-        .otherwise("no_history")
-    )
-
-
-def risk_tier_sql(
-    true_no_shows: str,
-    intended: str,
-    high: float = P.HIGH_RISK_RATIO,
-    medium: float = P.MEDIUM_RISK_RATIO,
-) -> str:
-    """SQL form of ``risk_tier``: exact comparison in millionths, no division."""
-    scale = 1_000_000
-    t = f"CAST({true_no_shows} AS DECIMAL(38,0)) * {scale}"
-    i = f"CAST({intended} AS DECIMAL(38,0))"
-    return (
-        f"CASE WHEN {i} <= 0 THEN 'no_history' "
-        f"WHEN {t} >= {int(round(high * scale))} * {i} THEN 'high_risk' "
-        f"WHEN {t} >= {int(round(medium * scale))} * {i} THEN 'medium_risk' "
-        f"WHEN {true_no_shows} > 0 THEN 'low_risk' ELSE 'no_history' END"
-    )
-
-
 PATIENT_KEYS = ["patient_id", "home_location", "insurance_plan", "age_band", "sex"]
 
 
@@ -138,7 +95,7 @@ def patient_engagement(
             f"{S.pct('rescheduled_count', 'total_appointments')} AS reschedule_rate_pct",
             "last_appointment_date",
             "first_appointment_date",
-            f"{risk_tier_sql('true_no_show_count', 'intended_visits', high, medium)} AS engagement_risk",
+            f"{R.risk_tier('true_no_show_count', 'intended_visits', high, medium)} AS engagement_risk",
         )
     )
 

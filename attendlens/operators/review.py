@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from attendlens.functions import policy as P
+from attendlens.functions import rules as R
 from attendlens.functions.expressions import clean_lower, count_where, percent, whole_days_between
 
 QUEUE_COLUMNS = [
@@ -80,28 +81,6 @@ def _ts(value: dt.datetime) -> Column:
     return F.lit(value).cast(T.TimestampNTZType())
 
 
-def dq_reason() -> Column:
-    """Why a slot is in the queue; first match wins and a NULL status is 'other'."""
-    raw = F.col("raw_status")
-    linked = F.col("rescheduled_to_id").isNotNull()
-    return (
-        F.when((raw == "rescheduled") & ~linked, "status_rescheduled_no_link")
-        .when(raw.isNotNull() & (raw != "rescheduled") & linked, "link_present_no_rescheduled_status")
-        .when(F.col("is_broken_chain").eqNullSafe(F.lit(True)), "broken_chain")
-        .otherwise("other")
-    )
-
-
-def billing_hint() -> Column:
-    """What the billing suggests happened; advisory only, it never changes a status."""
-    return (
-        F.when(F.col("has_office_visit_charge"), "likely_attended")
-        .when(F.col("has_no_show_fee"), "likely_no_show")
-        .when(F.col("has_late_cancel_fee"), "likely_late_cancel")
-        .otherwise("no_billing_signal")
-    )
-
-
 def review_queue(facts: DataFrame, as_of: dt.datetime) -> DataFrame:
     """The flagged slots with a reason, a billing hint and empty reviewer fields.
 
@@ -114,8 +93,8 @@ def review_queue(facts: DataFrame, as_of: dt.datetime) -> DataFrame:
             {
                 "has_rescheduled_status": F.col("raw_status").eqNullSafe(F.lit("rescheduled")),
                 "has_rescheduled_to_link": F.col("rescheduled_to_id").isNotNull(),
-                "dq_reason": dq_reason(),
-                "billing_hint": billing_hint(),
+                "dq_reason": F.expr(R.dq_reason()),
+                "billing_hint": F.expr(R.billing_hint()),
                 "is_reviewed": F.lit(False),
                 "confirmed_status": F.lit(None).cast(T.StringType()),
                 "confirmed_by": F.lit(None).cast(T.StringType()),
@@ -156,10 +135,7 @@ def confirmed_reviews(queue: DataFrame, chosen: DataFrame) -> DataFrame:
     filled = queue.drop("confirmed_status", "confirmed_by", "confirmed_at", "is_reviewed").join(
         chosen, "appointment_id", "inner"
     )
-    return filled.withColumn(
-        "billing_signal_used",
-        (F.col("billing_hint") != "no_billing_signal") & F.col("confirmed_status").isNotNull(),
-    ).select(*CONFIRMED_COLUMNS)
+    return filled.withColumn("billing_signal_used", F.expr(R.billing_signal_used())).select(*CONFIRMED_COLUMNS)
 
 
 def ledger_additions(chosen: DataFrame, ledger: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -332,7 +308,8 @@ def reviewed_rows(queue: DataFrame) -> DataFrame:
     The published queue is built with empty reviewer fields, so on a fresh
     queue this is empty; ``confirmed_reviews`` fills the fields first.
     """
-    return queue.filter(F.col("is_reviewed")).withColumn(
-        "billing_signal_used",
-        (F.col("billing_hint") != "no_billing_signal") & F.col("confirmed_status").isNotNull(),
-    ).select(*CONFIRMED_COLUMNS)
+    return (
+        queue.filter(F.col("is_reviewed"))
+        .withColumn("billing_signal_used", F.expr(R.billing_signal_used()))
+        .select(*CONFIRMED_COLUMNS)
+    )

@@ -1,8 +1,8 @@
 """Row-for-row clean-up of the four raw feeds.
 
 Staging never drops or merges rows: repeated rows and ids stay, so the
-checks downstream can see them. Every function is a single projection,
-written as SQL expressions built from the policy constants.
+checks downstream can see them. Every function is a single projection of
+the rules in ``attendlens.functions.rules``.
 """
 
 from __future__ import annotations
@@ -10,31 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from attendlens.functions import policy as P
-from attendlens.functions.sql import clean_lower, flag, in_list, month_start, quote
-
-
-def age_band_sql(birth_year: str = "birth_year", reference_year: int = P.AGE_REFERENCE_YEAR) -> str:
-    """Band of age = reference year minus birth year; a NULL birth year falls to the oldest band."""
-    whens = " ".join(
-        f"WHEN {reference_year} - {birth_year} < {upper} THEN {quote(label)}" for upper, label in P.AGE_BANDS
-    )
-    return f"CASE {whens} ELSE {quote(P.OLDEST_AGE_BAND)} END"
-
-
-def canonical_status_sql(raw_status: str, cancel_reason: str, forward_link: str) -> str:
-    """Map a cleaned raw status to one of the seven canonical statuses; first match wins."""
-    reason = clean_lower(cancel_reason)
-    cancelled = f"{raw_status} = 'cancelled'"
-    return (
-        "CASE "
-        f"WHEN {raw_status} = 'attended' THEN 'attended' "
-        f"WHEN {raw_status} IN {in_list(P.NO_SHOW_SPELLINGS)} THEN 'no_show' "
-        f"WHEN {cancelled} AND {reason} IN {in_list(P.PATIENT_CANCEL_REASONS)} THEN 'cancelled_patient' "
-        f"WHEN {cancelled} AND {reason} IN {in_list(P.CLINIC_CANCEL_REASONS)} THEN 'cancelled_clinic' "
-        f"WHEN {cancelled} AND {cancel_reason} IS NULL THEN 'cancelled_unknown' "
-        f"WHEN {raw_status} = 'rescheduled' AND {forward_link} IS NOT NULL THEN 'rescheduled' "
-        "ELSE 'flagged_dq' END"
-    )
+from attendlens.functions import rules as R
+from attendlens.functions.sql import clean_lower
 
 
 def stage_patients(raw: DataFrame, reference_year: int = P.AGE_REFERENCE_YEAR) -> DataFrame:
@@ -46,7 +23,7 @@ def stage_patients(raw: DataFrame, reference_year: int = P.AGE_REFERENCE_YEAR) -
         "lower(insurance_plan) AS insurance_plan",
         "lower(home_location) AS home_location",
         "CAST(registered_at AS TIMESTAMP_NTZ) AS registered_at",
-        f"{age_band_sql('birth_year', reference_year)} AS age_band",
+        f"{R.age_band('birth_year', reference_year)} AS age_band",
     )
 
 
@@ -59,7 +36,7 @@ def stage_doctors(raw: DataFrame) -> DataFrame:
         "lower(primary_location) AS primary_location",
         "CAST(hired_at AS TIMESTAMP_NTZ) AS hired_at",
         "is_active",
-        "is_active <=> false AS is_inactive_with_history",
+        f"{R.inactive_provider()} AS is_inactive_with_history",
     )
 
 
@@ -82,11 +59,8 @@ def stage_appointments(raw: DataFrame) -> DataFrame:
     )
     return cleaned.selectExpr(
         "*",
-        f"{canonical_status_sql('raw_status', 'cancel_reason', 'rescheduled_to_id')} AS canonical_status",
-        "raw_status <=> 'rescheduled' AS has_rescheduled_status",
-        "rescheduled_to_id IS NOT NULL AS has_rescheduled_to_link",
-        "rescheduled_from_id IS NOT NULL AS is_reschedule_target",
-        "(raw_status <=> 'rescheduled') AND rescheduled_to_id IS NOT NULL AS is_confirmed_reschedule_origin",
+        f"{R.canonical_status()} AS canonical_status",
+        *[f"{expr} AS {name}" for name, expr in R.reschedule_flags().items()],
     )
 
 
@@ -102,8 +76,6 @@ def stage_billing(raw: DataFrame) -> DataFrame:
         "patient_responsibility",
         "CAST(service_at AS TIMESTAMP_NTZ) AS service_at",
         "CAST(posted_at AS TIMESTAMP_NTZ) AS posted_at",
-        f"lower(line_type) <=> {quote(P.OFFICE_VISIT)} AS is_office_visit",
-        f"lower(line_type) <=> {quote(P.NO_SHOW_FEE)} AS is_no_show_fee",
-        f"lower(line_type) <=> {quote(P.LATE_CANCEL_FEE)} AS is_late_cancel_fee",
-        f"{flag(month_start('posted_at') + ' <> ' + month_start('service_at'))} AS is_cross_month_posting",
+        *[f"{expr} AS {name}" for name, expr in R.line_type_flags().items()],
+        f"{R.cross_month_posting()} AS is_cross_month_posting",
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from attendlens.functions import policy as P
+from attendlens.functions import rules as R
 from attendlens.functions.expressions import percent, week_start
 from attendlens.operators import checks, graph, links, marts, review, staging
 from attendlens.operators.facts import fact_appointments
@@ -26,7 +27,7 @@ def test_percent_rounds_half_up_exactly(spark):
 
 def test_risk_tiers_at_their_boundaries(spark):
     df = spark.createDataFrame([(3, 10), (3, 20), (1, 7), (0, 5), (0, 0)], "t long, i long")
-    got = [r.tier for r in df.select(marts.risk_tier(F.col("t"), F.col("i")).alias("tier")).collect()]
+    got = [r.tier for r in df.select(F.expr(R.risk_tier("t", "i")).alias("tier")).collect()]
     assert got == ["high_risk", "medium_risk", "low_risk", "no_history", "no_history"]
 
 
