@@ -33,13 +33,23 @@ def read_log(spark: SparkSession, output_dir: str, schema: T.StructType) -> Data
         return spark.createDataFrame([], full)
 
 
-def current(spark: SparkSession, output_dir: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+def current(
+    spark: SparkSession,
+    output_dir: str,
+    schema: T.StructType,
+    keys: list[str],
+    only: DataFrame | None = None,
+) -> DataFrame:
     """Per key, the rows of the newest version that wrote it.
 
     A version may hold several rows for one key (a slot repeated in its feed);
-    all of them are kept. Keys compare NULL-safely.
+    all of them are kept. Keys compare NULL-safely. ``only`` (a frame of key
+    values) restricts the lookup to those keys before any aggregation, so a
+    micro-batch touching a few keys does not regroup the whole log.
     """
     log = read_log(spark, output_dir, schema)
+    if only is not None:
+        log = log.join(only.select(*keys).distinct(), keys, "left_semi")
     newest = log.groupBy(*keys).agg(F.max(VERSION).alias("_newest"))
     cond = None
     for k in keys:

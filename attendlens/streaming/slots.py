@@ -113,8 +113,9 @@ class SlotFactStore:
             )
         ).schema
 
-    def current_fact(self) -> DataFrame:
-        return changelog.current(self.spark, self.fact_log, self.fact_schema(), ["appointment_id"])
+    def current_fact(self, only: DataFrame | None = None) -> DataFrame:
+        """The maintained fact, or only the rows of the slot ids in ``only``."""
+        return changelog.current(self.spark, self.fact_log, self.fact_schema(), ["appointment_id"], only)
 
     def current_month_counts(self) -> DataFrame:
         return changelog.current(
@@ -134,7 +135,7 @@ class SlotFactStore:
         slots = all_slots.join(ids, "appointment_id", "left_semi")
         billing = stage_billing(self.billing().join(ids, "appointment_id", "left_semi"))
         new_rows = fact_appointments(build_facts(slots, billing, self.patients, self.doctors, all_slots))
-        old_rows = self.current_fact().join(ids, "appointment_id", "left_semi")
+        old_rows = self.current_fact(only=ids)
         old_counts = _month_counts(old_rows, -1).checkpoint(eager=True)
         changelog.write_version(new_rows, self.fact_log, version)
         new_counts = _month_counts(
