@@ -199,12 +199,14 @@ def data_assertions(
     engagement: DataFrame,
     bridge: DataFrame,
     severity: str = "error",
+    warn_only: frozenset[str] | set[str] = frozenset(),
 ) -> DataFrame:
     """The sixteen assertions over the built tables, one report row each.
 
     Each table is scanned once for all of its row-level rules (one fused
     aggregation), plus once per uniqueness rule; the one-row results are
     combined and unpivoted, so only sixteen numbers ever leave the executors.
+    Assertions named in ``warn_only`` are reported with severity 'warn'.
     """
     accepted = ", ".join(f"'{v}'" for v in P.CANONICAL_STATUSES)
     fact_rules = fact.agg(
@@ -240,6 +242,8 @@ def data_assertions(
         "queue_ties_out", F.expr("CASE WHEN abs(_bridge_flagged - _queue_rows) > 0 THEN 1 ELSE 0 END")
     )
     pairs = ", ".join(f"'{name}', CAST({name} AS BIGINT)" for name in ASSERTIONS)
-    return combined.select(F.expr(f"stack({len(ASSERTIONS)}, {pairs}) AS (test_name, failing_rows)")).withColumn(
-        "severity", F.lit(severity)
+    severity_of = F.when(F.col("test_name").isin(*sorted(warn_only)), F.lit("warn")) if warn_only else None
+    report = combined.select(F.expr(f"stack({len(ASSERTIONS)}, {pairs}) AS (test_name, failing_rows)"))
+    return report.withColumn(
+        "severity", severity_of.otherwise(F.lit(severity)) if severity_of is not None else F.lit(severity)
     )

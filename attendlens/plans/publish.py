@@ -116,6 +116,7 @@ def publish_if_checks_pass(
     root: str,
     publish_root: str,
     as_of: dt.datetime = DEFAULT_AS_OF,
+    warn_only: frozenset[str] | set[str] = frozenset(),
 ) -> tuple[bool, DataFrame]:
     """Build a run, check it, and commit only if no error-level assertion fails.
 
@@ -134,6 +135,7 @@ def publish_if_checks_pass(
         written["review_queue"],
         written["patient_engagement"],
         written["reconciliation_bridge"],
+        warn_only=warn_only,
     )
     failing = report.filter((F.col("severity") == "error") & (F.col("failing_rows") > 0)).limit(1).count()
     if failing:

@@ -31,7 +31,7 @@ class PublishBlocked(RuntimeError):
 
 
 def new_run_id(now: dt.datetime | None = None) -> str:
-    stamp = (now or dt.datetime.utcnow()).strftime("%Y%m%dT%H%M%S")
+    stamp = (now or dt.datetime.now(dt.timezone.utc)).strftime("%Y%m%dT%H%M%S%f")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
@@ -65,7 +65,7 @@ def current_run(spark: SparkSession, root: str) -> str | None:
         commits = spark.read.parquet(_commits_path(root))
     except AnalysisException:
         return None
-    row = commits.agg(F.max("run_id").alias("run_id")).first()
+    row = commits.agg(F.max_by("run_id", F.struct("committed_at", "run_id")).alias("run_id")).first()
     return None if row is None else row["run_id"]
 
 
