@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, as DuckDB-dialect text over the raw feed names.
+"""SQL stating each job's expected result, as DuckDB-dialect text over the raw feed names.
 
 Each ``sql/<name>.sql`` file states one result as a single SELECT. A first
 line ``-- uses: a, b`` names the other results it reads; ``statement(name)``

@@ -26,10 +26,6 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 
-class PublishBlocked(RuntimeError):
-    """An error-level check failed, so nothing was published."""
-
-
 def new_run_id(now: dt.datetime | None = None) -> str:
     stamp = (now or dt.datetime.now(dt.timezone.utc)).strftime("%Y%m%dT%H%M%S%f")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"

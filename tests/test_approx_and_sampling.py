@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
-from attendlens.plans import jobs, reference_sql
+from attendlens.plans import jobs, expected_sql
 from tests.compare import duckdb_rows
 
 
@@ -47,7 +47,7 @@ def test_lead_time_quantiles_rank_within_one_percent(spark, sf001):
 def test_top_no_show_patients_exact_counts(spark, sf001):
     got = jobs.approx_top_no_show_patients(spark, sf001).collect()
     sql = (
-        "SELECT patient_id, count(*) FROM (" + reference_sql.statement("fact_appointments") + ") f "
+        "SELECT patient_id, count(*) FROM (" + expected_sql.statement("fact_appointments") + ") f "
         "WHERE is_true_no_show AND patient_id IS NOT NULL GROUP BY 1"
     )
     _, exact = duckdb_rows(sf001, sql)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from attendlens.plans import jobs, reference_sql
+from attendlens.plans import jobs, expected_sql
 from tests.compare import assert_same_rows
 
 GRAPH_JOBS = {
@@ -18,10 +18,10 @@ GRAPH_JOBS = {
 
 
 @pytest.mark.parametrize("name", sorted(GRAPH_JOBS))
-def test_graph_job_matches_reference_sql(spark, sf001, name):
-    assert_same_rows(GRAPH_JOBS[name](spark, sf001), sf001, reference_sql.statement(name))
+def test_graph_job_matches_expected_sql(spark, sf001, name):
+    assert_same_rows(GRAPH_JOBS[name](spark, sf001), sf001, expected_sql.statement(name))
 
 
 @pytest.mark.parametrize("name", sorted(GRAPH_JOBS))
-def test_graph_job_matches_reference_sql_on_odd_tables(spark, odd, name):
-    assert_same_rows(GRAPH_JOBS[name](spark, odd), odd, reference_sql.statement(name))
+def test_graph_job_matches_expected_sql_on_odd_tables(spark, odd, name):
+    assert_same_rows(GRAPH_JOBS[name](spark, odd), odd, expected_sql.statement(name))
