@@ -13,8 +13,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: zone-less arithmetic, adaptive execution with
-# skew splitting, and partition coalescing so small scales do not pay for
-# the cluster-sized shuffle partition count.
+# skew splitting, partition coalescing so small scales do not pay for the
+# cluster-sized shuffle partition count, and off-heap streaming state.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -25,6 +25,12 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.ui.enabled": "false",
+    # Streaming aggregations keep one state row per appointment with no
+    # watermark (late claims are never dropped); RocksDB keeps that state off
+    # the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
