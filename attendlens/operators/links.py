@@ -210,3 +210,32 @@ def cancel_reason_null_rate(appts: DataFrame) -> DataFrame:
         )
         .withColumn("null_reason_pct", percent("null_reason_count", "cancelled_count"))
     )
+
+
+def reschedule_lead_shift(appts: DataFrame) -> DataFrame:
+    """How far validated moves shift the visit, per clinic location and type.
+
+    A move is a confirmed origin whose forward link reaches a same-patient
+    target that points back. The shift is the target's scheduled time minus
+    the origin's, in days; moves to an earlier time count separately.
+    """
+    origins = appts.filter("is_confirmed_reschedule_origin").selectExpr(
+        "appointment_id", "patient_id", "location", "appointment_type", "scheduled_for AS _from_time",
+        "rescheduled_to_id AS _target",
+    )
+    targets = appts.filter("is_reschedule_target").selectExpr(
+        "appointment_id AS _t_id", "patient_id AS _t_patient", "rescheduled_from_id AS _t_from",
+        "scheduled_for AS _to_time",
+    )
+    moves = origins.join(
+        targets, F.expr("_target = _t_id AND patient_id = _t_patient AND _t_from = appointment_id"), "inner"
+    ).selectExpr(
+        "location", "appointment_type",
+        "timestampdiff(MICROSECOND, _from_time, _to_time) / 86400000000.0 AS shift_days",
+    )
+    return moves.groupBy("location", "appointment_type").agg(
+        F.expr("count(1) AS validated_moves"),
+        F.expr("avg(shift_days) AS avg_shift_days"),
+        F.expr("max(shift_days) AS max_shift_days"),
+        F.expr("count_if(shift_days < 0) AS moved_earlier"),
+    )

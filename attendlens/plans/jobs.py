@@ -453,3 +453,8 @@ def duplicate_adjusted_bridge(spark: SparkSession, root: str) -> DataFrame:
     feeds = StagedFeeds(spark, root)
     extra_copies = links.duplicate_slots(feeds.appointments).filter(~F.col("is_keeper")).select("appointment_id")
     return marts.reconciliation_bridge(feeds.fact.join(extra_copies, "appointment_id", "left_anti"))
+
+
+def reschedule_lead_shift(spark: SparkSession, root: str) -> DataFrame:
+    """How far validated moves shift visits, per clinic location and type."""
+    return links.reschedule_lead_shift(StagedFeeds(spark, root).appointments)
