@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from attendlens.operators import checks, marts, review
-from attendlens.operators.facts import fact_appointments
+from attendlens.operators.facts import FACT_COLUMNS, fact_appointments
 from attendlens.plans.feeds import DEFAULT_AS_OF, StagedFeeds
 from attendlens.session import ensure_checkpoint_dir, workspace
 from attendlens.sources import sinks
@@ -53,8 +53,10 @@ def build_mart_frames(facts: DataFrame, as_of: dt.datetime) -> dict[str, DataFra
 def _write_run(spark: SparkSession, feeds: StagedFeeds, publish_root: str, run_id: str, as_of: dt.datetime):
     # The slot fact is computed once and written as the run's first mart; the
     # other five marts are derived from that written table.
-    fact_path = sinks.write_mart(feeds.fact, publish_root, run_id, "fact_appointments")
-    fact = spark.read.parquet(fact_path)
+    fact_path = sinks.write_mart(feeds.fact, publish_root, run_id, "fact_appointments", "appointment_month")
+    # Read back with the fact's own schema, so the month folders come back as
+    # TIMESTAMP_NTZ rather than an inferred zoned timestamp.
+    fact = spark.read.schema(feeds.fact.schema).parquet(fact_path).select(*FACT_COLUMNS)
     frames = derived_marts(fact, as_of)
     # The five writes are independent jobs over the same table; running them
     # from a small thread pool overlaps their scheduling and commit work.
@@ -126,8 +128,9 @@ def publish_if_checks_pass(
     """
     feeds = StagedFeeds(spark, root)
     run_id = sinks.new_run_id()
-    _, paths = _write_run(spark, feeds, publish_root, run_id, as_of)
-    written = {name: spark.read.parquet(path) for name, path in paths.items()}
+    fact, paths = _write_run(spark, feeds, publish_root, run_id, as_of)
+    written = {name: spark.read.parquet(path) for name, path in paths.items() if name != "fact_appointments"}
+    written["fact_appointments"] = fact
     report = checks.data_assertions(
         feeds.patients,
         feeds.doctors,

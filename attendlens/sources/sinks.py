@@ -39,10 +39,21 @@ def mart_path(root: str, run_id: str, mart: str) -> str:
     return f"{root.rstrip('/')}/runs/{run_id}/{mart}"
 
 
-def write_mart(df: DataFrame, root: str, run_id: str, mart: str) -> str:
-    """Write one mart of a run in full (overwrite of this run's own folder)."""
+def write_mart(
+    df: DataFrame, root: str, run_id: str, mart: str, partition_by: str | None = None
+) -> str:
+    """Write one mart of a run in full (overwrite of this run's own folder).
+
+    With ``partition_by`` the mart is laid out in one folder per value, so
+    readers prune by it; a ``rebalance`` hint lets adaptive execution cut
+    each value's rows into advisory-sized files, so a large month is spread
+    over many tasks and a small one does not leave many tiny files.
+    """
     path = mart_path(root, run_id, mart)
-    df.write.mode("overwrite").parquet(path)
+    if partition_by:
+        df.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
     return path
 
 
@@ -65,12 +76,17 @@ def current_run(spark: SparkSession, root: str) -> str | None:
     return None if row is None else row["run_id"]
 
 
-def read_mart(spark: SparkSession, root: str, mart: str) -> DataFrame:
-    """Read the published (newest committed) version of a mart."""
+def read_mart(spark: SparkSession, root: str, mart: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read the published (newest committed) version of a mart.
+
+    Pass the mart's ``schema`` for marts written with ``partition_by`` (the
+    slot fact, by month) to keep the partition column's declared type.
+    """
     run_id = current_run(spark, root)
     if run_id is None:
         raise FileNotFoundError(f"no committed marts under {root}")
-    return spark.read.parquet(mart_path(root, run_id, mart))
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(mart_path(root, run_id, mart))
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
