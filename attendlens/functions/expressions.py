@@ -66,11 +66,6 @@ def week_start(ts: str | Column) -> Column:
     return F.date_sub(day, days_since_monday).cast(T.TimestampNTZType())
 
 
-def day_of_week_sunday0(ts: str | Column) -> Column:
-    """0 for Sunday through 6 for Saturday."""
-    return (F.dayofweek(col(ts)) - F.lit(1)).cast(T.IntegerType())
-
-
 def micros_between(start: str | Column, end: str | Column) -> Column:
     """Microseconds from start to end for zone-less timestamps."""
     return F.timestamp_diff("MICROSECOND", col(start), col(end))
@@ -93,13 +88,15 @@ def epoch_micros(ts: str | Column) -> Column:
 
 
 def surrogate_key(*parts: str | Column) -> Column:
-    """Lower-case hex MD5 of the parts' text joined by '-', NULL parts as a sentinel.
+    """Lower-case hex MD5 of the parts' text joined by '-'.
 
-    One part gives md5 of its decimal text, e.g. md5('123').
+    One part gives the MD5 of its decimal text, e.g. md5('123'), and NULL for
+    a NULL key. With several parts a NULL part is replaced by a fixed
+    sentinel, since ``concat_ws`` would otherwise skip it silently.
     """
+    if len(parts) == 1:
+        return F.md5(col(parts[0]).cast(T.StringType()))
     texts = [F.coalesce(col(p).cast(T.StringType()), F.lit("_null_")) for p in parts]
-    if len(texts) == 1:
-        return F.md5(texts[0])
     return F.md5(F.concat_ws("-", *texts))
 
 

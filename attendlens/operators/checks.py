@@ -91,15 +91,6 @@ def check_ledger_not_shrunk(previous: DataFrame, current: DataFrame) -> DataFram
     return lost.crossJoin(F.broadcast(counts))
 
 
-def ledger_shrunk(previous: DataFrame, current: DataFrame) -> DataFrame:
-    """One row when the current ledger has fewer rows than the previous one."""
-    return (
-        previous.agg(F.count(F.lit(1)).alias("previous_rows"))
-        .crossJoin(current.agg(F.count(F.lit(1)).alias("current_rows")))
-        .filter(F.col("current_rows") < F.col("previous_rows"))
-    )
-
-
 def check_queue_growth(previous: DataFrame, current: DataFrame, limit: int = P.QUEUE_GROWTH_LIMIT) -> DataFrame:
     """One row: previous and current queue sizes, growth and whether it tripped."""
     return (
@@ -158,15 +149,6 @@ def feed_freshness(
     return out
 
 
-def count_report(name: str, violations: DataFrame, severity: str = "error") -> DataFrame:
-    """One report row: the check's name, its failing row count and severity."""
-    return violations.agg(F.count(F.lit(1)).alias("failing_rows")).select(
-        F.lit(name).alias("test_name"),
-        F.col("failing_rows").cast(T.LongType()),
-        F.lit(severity).alias("severity"),
-    )
-
-
 def _duplicates(df: DataFrame, column: str, name: str) -> DataFrame:
     return check_unique(df, column).agg(F.count(F.lit(1)).alias(name))
 

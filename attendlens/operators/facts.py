@@ -18,18 +18,6 @@ from attendlens.functions import rules as R
 from attendlens.functions.sql import month_start
 from attendlens.operators.joins import left_join_dimension
 
-SIGNAL_COLUMNS = [
-    "appointment_id",
-    "has_office_visit_charge",
-    "has_no_show_fee",
-    "has_late_cancel_fee",
-    "total_billed",
-    "total_insurance_covered",
-    "total_patient_responsibility",
-    "has_cross_month_posting",
-    "billing_line_count",
-]
-
 FACT_COLUMNS = [
     "appointment_id",
     "patient_id",

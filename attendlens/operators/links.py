@@ -16,19 +16,6 @@ from attendlens.functions.expressions import count_where, month_start, percent
 from attendlens.functions import rules as R
 from attendlens.functions.sql import pct as pct_sql
 
-CHAIN_COLUMNS = [
-    "appointment_id",
-    "target_appointment_id",
-    "patient_id",
-    "original_scheduled_for",
-    "target_scheduled_for",
-    "target_status",
-    "is_chain_validated",
-    "is_broken_chain",
-    "chain_role",
-]
-
-
 def reschedule_chains(appts: DataFrame, targets_from: DataFrame | None = None) -> DataFrame:
     """One row per slot keyed as rescheduled, saying whether its forward link holds.
 

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 
 from attendlens.functions import policy as P
 from attendlens.functions import rules as R
-from attendlens.functions.sql import clean_lower
 
 
 def stage_patients(raw: DataFrame, reference_year: int = P.AGE_REFERENCE_YEAR) -> DataFrame:
@@ -19,9 +18,9 @@ def stage_patients(raw: DataFrame, reference_year: int = P.AGE_REFERENCE_YEAR) -
     return raw.selectExpr(
         "patient_id",
         "birth_year",
-        "upper(sex) AS sex",
-        "lower(insurance_plan) AS insurance_plan",
-        "lower(home_location) AS home_location",
+        f"{R.normalize_text('sex', 'upper')} AS sex",
+        f"{R.normalize_text('insurance_plan')} AS insurance_plan",
+        f"{R.normalize_text('home_location')} AS home_location",
         "CAST(registered_at AS TIMESTAMP_NTZ) AS registered_at",
         f"{R.age_band('birth_year', reference_year)} AS age_band",
     )
@@ -32,8 +31,8 @@ def stage_doctors(raw: DataFrame) -> DataFrame:
     return raw.selectExpr(
         "doctor_id",
         "provider_name",
-        "lower(specialty) AS specialty",
-        "lower(primary_location) AS primary_location",
+        f"{R.normalize_text('specialty')} AS specialty",
+        f"{R.normalize_text('primary_location')} AS primary_location",
         "CAST(hired_at AS TIMESTAMP_NTZ) AS hired_at",
         "is_active",
         f"{R.inactive_provider()} AS is_inactive_with_history",
@@ -47,7 +46,7 @@ def stage_appointments(raw: DataFrame) -> DataFrame:
         "patient_id",
         "doctor_id",
         "location",
-        "lower(appointment_type) AS appointment_type",
+        f"{R.normalize_text('appointment_type')} AS appointment_type",
         "CAST(scheduled_for AS TIMESTAMP_NTZ) AS scheduled_for",
         "CAST(booked_at AS TIMESTAMP_NTZ) AS booked_at",
         "CAST(checked_in_at AS TIMESTAMP_NTZ) AS checked_in_at",
@@ -55,7 +54,7 @@ def stage_appointments(raw: DataFrame) -> DataFrame:
         "cancel_reason",
         "rescheduled_to_id",
         "rescheduled_from_id",
-        f"{clean_lower('status')} AS raw_status",
+        f"{R.normalize_text('status', 'lower', trim=True)} AS raw_status",
     )
     return cleaned.selectExpr(
         "*",
@@ -70,7 +69,7 @@ def stage_billing(raw: DataFrame) -> DataFrame:
         "billing_id",
         "appointment_id",
         "patient_id",
-        "lower(line_type) AS line_type",
+        f"{R.normalize_text('line_type')} AS line_type",
         "billed_amount",
         "insurance_covered",
         "patient_responsibility",

@@ -73,6 +73,26 @@ class StagedFeeds:
     def fact(self) -> DataFrame:
         return fact_appointments(self.facts)
 
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Expose the staged feeds and the fact as session views for SQL users.
+
+        The views are lazy: a query over them reads the current feed files.
+        """
+        from attendlens.sources.sinks import publish_view
+
+        staged = {
+            "stage_patients": self.patients,
+            "stage_doctors": self.doctors,
+            "stage_appointments": self.appointments,
+            "stage_billing": self.billing,
+            "fact_appointments": self.fact,
+        }
+        names = []
+        for name, df in staged.items():
+            publish_view(df, f"{prefix}{name}")
+            names.append(f"{prefix}{name}")
+        return names
+
     @cached_property
     def queue_facts(self) -> DataFrame:
         """Wide fact rows of the slots that can end flagged, for the review queue.

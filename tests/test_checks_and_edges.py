@@ -214,3 +214,18 @@ def test_schema_check_rejects_a_missing_column(spark):
     df = spark.createDataFrame([(1,)], T.StructType([T.StructField("patient_id", T.LongType())]))
     with pytest.raises(S.FeedSchemaError):
         S.conform(df, S.PATIENTS, "patients")
+
+
+def test_queue_labels_stay_in_their_domains(golden):
+    queue = review.review_queue(golden["facts"], AS_OF).select("dq_reason", "billing_hint").collect()
+    assert {r.dq_reason for r in queue} <= set(P.DQ_REASONS)
+    assert {r.billing_hint for r in queue} <= set(P.BILLING_HINTS)
+
+
+def test_staged_feeds_as_sql_views(spark, sf0001):
+    from attendlens.plans.feeds import StagedFeeds
+
+    names = StagedFeeds(spark, sf0001).register_views("t_")
+    assert names == ["t_stage_patients", "t_stage_doctors", "t_stage_appointments", "t_stage_billing", "t_fact_appointments"]
+    row = spark.sql("SELECT count(*) AS n, count_if(final_status = 'flagged_dq') AS f FROM t_fact_appointments").first()
+    assert row.n > 0 and row.f > 0
