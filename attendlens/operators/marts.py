@@ -291,3 +291,43 @@ def clinic_rate_trend(fact: DataFrame) -> DataFrame:
         ((F.col("_true_bp") - F.col("_p_true_bp")) / F.lit(100.0)).alias("true_rate_change"),
     )
 
+
+
+def policy_rate_comparison(fact: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per month: the naive rate beside the true rate under each rule set.
+
+    ``naive_rate_pct`` is raw no-shows over all slots; ``true_rate_pct`` the
+    implemented true rate; ``documented_rate_pct`` the written policy (any
+    one-sided reschedule signal flagged, flagged slots out of every rate);
+    ``confirmed_rate_pct`` the true rate after ledger decisions replace
+    flagged statuses. One pass over the fact joined to the ledger.
+    """
+    from attendlens.operators.review import corrected_fact
+
+    marked = fact.withColumns(
+        {
+            "_implemented_true": F.col("is_true_no_show"),
+            "_implemented_intended": F.col("is_intended_visit"),
+            "_policy_status": policy_status(fact),
+        }
+    )
+    corrected = corrected_fact(marked, ledger)
+    return corrected.groupBy("appointment_month").agg(
+        F.expr("count(1) AS total_slots"),
+        F.expr(S.count_where("final_status = 'no_show' AND NOT is_human_confirmed", "_raw")),
+        F.expr(S.count_where("_implemented_true", "_true")),
+        F.expr(S.count_where("_implemented_intended", "_intended")),
+        F.expr(S.count_where("_policy_status = 'no_show'", "_doc_true")),
+        F.expr(S.count_where("_policy_status IN ('attended', 'no_show')", "_doc_intended")),
+        F.expr(S.count_where("is_true_no_show", "_conf_true")),
+        F.expr(S.count_where("is_intended_visit", "_conf_intended")),
+        F.expr(S.count_where("is_human_confirmed", "confirmed_slots")),
+    ).selectExpr(
+        "appointment_month",
+        "total_slots",
+        f"{S.pct('_raw', 'total_slots')} AS naive_rate_pct",
+        f"{S.pct('_true', '_intended')} AS true_rate_pct",
+        f"{S.pct('_doc_true', '_doc_intended')} AS documented_rate_pct",
+        f"{S.pct('_conf_true', '_conf_intended')} AS confirmed_rate_pct",
+        "confirmed_slots",
+    )

@@ -458,3 +458,9 @@ def duplicate_adjusted_bridge(spark: SparkSession, root: str) -> DataFrame:
 def reschedule_lead_shift(spark: SparkSession, root: str) -> DataFrame:
     """How far validated moves shift visits, per clinic location and type."""
     return links.reschedule_lead_shift(StagedFeeds(spark, root).appointments)
+
+
+def policy_rate_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Per month: naive, implemented true, written-policy and human-confirmed rates."""
+    feeds = StagedFeeds(spark, root)
+    return marts.policy_rate_comparison(feeds.fact, feeds.ledger)
