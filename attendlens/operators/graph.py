@@ -4,8 +4,9 @@ Both algorithms iterate joins over an edge table, never a per-node loop on
 the Spark driver:
 
 * ``connected_components`` propagates the smallest id along edges and then
-  lets every node jump to its label's label (pointer jumping), so the number
-  of rounds grows with the logarithm of the component diameter;
+  lets every node jump to its label's label (pointer jumping), which needs
+  far fewer rounds than plain propagation on long chains; it stops as soon
+  as a round changes no label;
 * ``walk_paths`` follows the out-edge of a functional graph from many start
   nodes at once by repeated doubling: level k holds, for every node, where
   2^k hops lead, so a walk of up to ``max_hops`` edges needs log2(max_hops)
