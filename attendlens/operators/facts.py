@@ -1,12 +1,13 @@
 """Billing roll-up and the slot-grain appointment fact.
 
 The fact is one wide row per staged slot. Its joins are all left joins keyed
-on ids: chains and billing on ``appointment_id`` (both sides hash-partitioned
-on the same key, so Spark reuses one partitioning), patients on
-``patient_id`` (a shuffle join; adaptive execution splits the hot partition
-of the walk-in placeholder), and the provider roster by broadcast after a
-size check. Repeated keys multiply rows, as in the published definition, so
-the population checks can see fan-out.
+on ids. The wide slot rows are shuffled once, by ``appointment_id``, and the
+chain, billing and patient-attribute joins all reuse that partitioning:
+patient attributes are looked up with slim (slot id, patient id) keys (a
+shuffle on ``patient_id`` where adaptive execution splits the walk-in
+placeholder's hot partition) and come back keyed by slot id. The provider
+roster is broadcast after a size check. Repeated keys multiply rows, as in
+the published definition, so the population checks can see fan-out.
 """
 
 from __future__ import annotations
@@ -107,11 +108,37 @@ def appointment_status(appts: DataFrame, signals: DataFrame, chains: DataFrame)
     )
 
 
-def appointment_facts(status: DataFrame, patients: DataFrame, doctors: DataFrame) -> DataFrame:
-    """Add patient, provider and calendar attributes to each slot (the wide fact)."""
+def patient_attributes(slot_keys: DataFrame, patients: DataFrame) -> DataFrame:
+    """Patient attributes per (slot id, patient id), one row per matching patient record.
+
+    Only the slim keys travel to the patients (a shuffle on ``patient_id``,
+    where adaptive execution splits the walk-in placeholder's hot partition);
+    the attributes then return keyed by slot id.
+    """
+    keys = slot_keys.select("appointment_id", "patient_id").filter("patient_id IS NOT NULL").distinct()
     patient_part = patients.select(
         "patient_id", "birth_year", "sex", "insurance_plan", "home_location", "age_band"
     )
+    return keys.join(patient_part, "patient_id").withColumnsRenamed(
+        {"appointment_id": "_p_slot", "patient_id": "_p_patient"}
+    )
+
+
+def appointment_facts(
+    status: DataFrame,
+    patients: DataFrame,
+    doctors: DataFrame,
+    slot_keys: DataFrame | None = None,
+) -> DataFrame:
+    """Add patient, provider and calendar attributes to each slot (the wide fact).
+
+    Patient attributes join on the slot id, which the wide rows are already
+    partitioned by (the chain and billing joins), with the patient match as a
+    residual condition: so the wide rows are not shuffled again by patient,
+    and a slot still meets every registration record of its patient.
+    ``slot_keys`` (slot id, patient id) defaults to the status rows' own keys.
+    """
+    attrs = patient_attributes(slot_keys if slot_keys is not None else status, patients)
     doctor_part = doctors.selectExpr(
         "doctor_id",
         "provider_name",
@@ -120,7 +147,11 @@ def appointment_facts(status: DataFrame, patients: DataFrame, doctors: DataFrame
         "is_active AS is_active_provider",
         "is_inactive_with_history",
     )
-    with_patients = status.join(patient_part, "patient_id", "left")
+    with_patients = status.join(
+        attrs,
+        (status.appointment_id == attrs._p_slot) & F.coalesce(status.patient_id == attrs._p_patient, F.lit(False)),
+        "left",
+    ).drop("_p_slot", "_p_patient")
     with_doctors = left_join_dimension(with_patients, doctor_part, "doctor_id")
     return with_doctors.selectExpr(
         "*",
@@ -152,4 +183,4 @@ def build_facts(
 
     chains = reschedule_chains(appts, targets_from)
     status = appointment_status(appts, billing_signals(billing), chains)
-    return appointment_facts(status, patients, doctors)
+    return appointment_facts(status, patients, doctors, appts)

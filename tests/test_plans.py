@@ -77,7 +77,9 @@ def test_scans_read_only_the_needed_columns(spark, sf001):
 
 
 def test_hot_patient_partition_is_split(spark):
-    # Made-up slots: a third of them belong to one placeholder patient.
+    # Made-up slots: half of them belong to one placeholder patient. Slot ids
+    # are hashed so the slim (slot, patient) keys that meet the patients do not
+    # compress away, as they would not on real data.
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -88,14 +90,14 @@ def test_hot_patient_partition_is_split(spark):
     for k, v in settings.items():
         spark.conf.set(k, v)
     try:
-        slots = spark.range(30000).select(
-            F.col("id").alias("appointment_id"),
-            F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id")).alias("patient_id"),
+        slots = spark.range(300000).select(
+            F.xxhash64("id").alias("appointment_id"),
+            F.when(F.col("id") % 2 == 0, F.lit(0)).otherwise(F.col("id")).alias("patient_id"),
             (F.col("id") % 80).alias("doctor_id"),
             F.lit(dt.datetime(2024, 3, 1, 9)).cast("timestamp_ntz").alias("scheduled_for"),
             F.sha2(F.col("id").cast("string"), 256).alias("payload"),
         )
-        patients = spark.range(30000).select(
+        patients = spark.range(300000).select(
             F.col("id").alias("patient_id"),
             (F.lit(1950) + F.col("id") % 60).cast("int").alias("birth_year"),
             F.lit("F").alias("sex"),
@@ -112,9 +114,8 @@ def test_hot_patient_partition_is_split(spark):
             F.lit(False).alias("is_inactive_with_history"),
         )
         facts = appointment_facts(slots, patients, doctors)
-        assert facts.count() == 30000
         rows = facts.collect()
-        assert len(rows) == 30000
+        assert len(rows) == 300000
         text = plan_text(facts)
         assert "skew=true" in text
     finally:
