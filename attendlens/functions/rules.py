@@ -135,6 +135,20 @@ def billing_hint() -> str:
     )
 
 
+def review_placeholders(as_of: str) -> dict[str, str]:
+    """Empty reviewer fields and the run time on a freshly built queue row.
+
+    ``as_of`` is SQL text for the run timestamp, e.g. a TIMESTAMP_NTZ literal.
+    """
+    return {
+        "is_reviewed": "false",
+        "confirmed_status": "CAST(NULL AS STRING)",
+        "confirmed_by": "CAST(NULL AS STRING)",
+        "confirmed_at": "CAST(NULL AS TIMESTAMP_NTZ)",
+        "queue_generated_at": f"CAST({as_of} AS TIMESTAMP_NTZ)",
+    }
+
+
 def billing_signal_used(hint: str = "billing_hint", confirmed: str = "confirmed_status") -> str:
     """A billing hint existed and a status was confirmed; the two need not agree."""
     return f"{hint} <> 'no_billing_signal' AND {confirmed} IS NOT NULL"

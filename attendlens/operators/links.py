@@ -16,6 +16,43 @@ from attendlens.functions.expressions import count_where, month_start, percent
 from attendlens.functions import rules as R
 from attendlens.functions.sql import pct as pct_sql
 
+def validate_links(
+    df: DataFrame,
+    id_col: str = "appointment_id",
+    to_col: str = "rescheduled_to_id",
+    from_col: str = "rescheduled_from_id",
+    entity_col: str = "patient_id",
+    origins: str = "is_confirmed_reschedule_origin",
+    targets_from: DataFrame | None = None,
+) -> DataFrame:
+    """One-hop validation of forward links between rows of one table.
+
+    Each origin row (``origins`` is a boolean column or SQL condition) is
+    matched to every row whose ``id_col`` equals its ``to_col``, whose
+    ``entity_col`` equals its own (NULL never matches) and whose ``from_col``
+    is set; one row per match, or one row when nothing matches. The link
+    validates when the match points back at the origin. Columns come out as
+    ``origin_id``, ``target_id``, ``entity``, ``_matched`` and the chain
+    flags, plus the two rows' own columns prefixed ``o_`` and ``t_`` for
+    ``scheduled_for``-style payloads the caller keeps. Works for any table
+    with forward and backward pointers (bookings, deliveries, tickets).
+    """
+    source = targets_from if targets_from is not None else df
+    o = df.filter(origins).select(
+        F.col(id_col).alias("origin_id"), F.col(entity_col).alias("entity"), F.col(to_col).alias("target_id"),
+        F.struct(*[F.col(c) for c in df.columns]).alias("o"),
+    )
+    t = source.filter(F.col(from_col).isNotNull()).select(
+        F.col(id_col).alias("_t_id"), F.col(entity_col).alias("_t_entity"), F.col(from_col).alias("_t_from"),
+        F.lit(True).alias("_matched"), F.struct(*[F.col(c) for c in source.columns]).alias("t"),
+    )
+    joined = o.join(t, F.expr("target_id = _t_id AND entity = _t_entity"), "left")
+    return joined.selectExpr(
+        "origin_id", "target_id", "entity", "o", "t", "_matched",
+        *[f"{expr} AS {name}" for name, expr in R.chain_flags("_matched", "_t_from", "origin_id").items()],
+    )
+
+
 def reschedule_chains(appts: DataFrame, targets_from: DataFrame | None = None) -> DataFrame:
     """One row per slot keyed as rescheduled, saying whether its forward link holds.
 
@@ -26,32 +63,19 @@ def reschedule_chains(appts: DataFrame, targets_from: DataFrame | None = None) -
     Targets come from ``targets_from`` when given (all slots seen so far,
     while ``appts`` holds only the slots being refreshed).
     """
-    origins = appts.filter("is_confirmed_reschedule_origin").selectExpr(
-        "appointment_id",
-        "patient_id",
-        "scheduled_for AS original_scheduled_for",
-        "rescheduled_to_id AS target_appointment_id",
-    )
-    targets = (targets_from if targets_from is not None else appts).filter("is_reschedule_target").selectExpr(
-        "appointment_id AS _t_id",
-        "patient_id AS _t_patient",
-        "scheduled_for AS target_scheduled_for",
-        "canonical_status AS target_status",
-        "rescheduled_from_id AS _t_from",
-        "true AS _matched",
-    )
-    linked = origins.join(
-        targets,
-        F.expr("target_appointment_id = _t_id AND patient_id = _t_patient"),
-        "left",
+    slim = ["appointment_id", "patient_id", "scheduled_for", "canonical_status", "rescheduled_to_id",
+            "rescheduled_from_id", "is_confirmed_reschedule_origin"]
+    linked = validate_links(
+        appts.select(*slim), targets_from=(targets_from.select(*slim) if targets_from is not None else None)
     ).selectExpr(
-        "appointment_id",
-        "target_appointment_id",
-        "patient_id",
-        "original_scheduled_for",
-        "target_scheduled_for",
-        "target_status",
-        *[f"{expr} AS {name}" for name, expr in R.chain_flags("_matched", "_t_from", "appointment_id").items()],
+        "origin_id AS appointment_id",
+        "target_id AS target_appointment_id",
+        "entity AS patient_id",
+        "o.scheduled_for AS original_scheduled_for",
+        "t.scheduled_for AS target_scheduled_for",
+        "t.canonical_status AS target_status",
+        "is_chain_validated",
+        "is_broken_chain",
         "'reschedule_origin' AS chain_role",
     )
     status_only = appts.filter("has_rescheduled_status AND NOT has_rescheduled_to_link").selectExpr(

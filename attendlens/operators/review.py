@@ -95,11 +95,10 @@ def review_queue(facts: DataFrame, as_of: dt.datetime) -> DataFrame:
                 "has_rescheduled_to_link": F.col("rescheduled_to_id").isNotNull(),
                 "dq_reason": F.expr(R.dq_reason()),
                 "billing_hint": F.expr(R.billing_hint()),
-                "is_reviewed": F.lit(False),
-                "confirmed_status": F.lit(None).cast(T.StringType()),
-                "confirmed_by": F.lit(None).cast(T.StringType()),
-                "confirmed_at": F.lit(None).cast(T.TimestampNTZType()),
-                "queue_generated_at": _ts(as_of),
+                **{
+                    name: F.expr(expr)
+                    for name, expr in R.review_placeholders(f"TIMESTAMP_NTZ'{as_of:%Y-%m-%d %H:%M:%S.%f}'").items()
+                },
             }
         )
         .select(*QUEUE_COLUMNS)
