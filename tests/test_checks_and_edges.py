@@ -229,3 +229,17 @@ def test_staged_feeds_as_sql_views(spark, sf0001):
     assert names == ["t_stage_patients", "t_stage_doctors", "t_stage_appointments", "t_stage_billing", "t_fact_appointments"]
     row = spark.sql("SELECT count(*) AS n, count_if(final_status = 'flagged_dq') AS f FROM t_fact_appointments").first()
     assert row.n > 0 and row.f > 0
+
+
+def test_link_validation_works_on_other_tables(spark):
+    # Made-up support tickets for the test: 1 -> 2 is a valid hand-over, 3 -> 4
+    # points at a ticket of another customer, 5 -> 9 points nowhere.
+    tickets = spark.createDataFrame(
+        [(1, "a", 2, None), (2, "a", None, 1), (3, "b", 4, None), (4, "c", None, 3), (5, "d", 9, None)],
+        "ticket_id long, customer string, handed_to long, handed_from long",
+    )
+    rows = links.validate_links(
+        tickets, "ticket_id", "handed_to", "handed_from", "customer", origins="handed_to IS NOT NULL"
+    ).collect()
+    got = {r.origin_id: (r.is_chain_validated, r.is_broken_chain) for r in rows}
+    assert got == {1: (True, False), 3: (False, True), 5: (False, True)}
