@@ -3,10 +3,9 @@
 Both algorithms iterate joins over an edge table, never a per-node loop on
 the Spark driver:
 
-* ``connected_components`` propagates the smallest id along edges and then
-  lets every node jump to its label's label (pointer jumping), which needs
-  far fewer rounds than plain propagation on long chains; it stops as soon
-  as a round changes no label;
+* ``connected_components`` contracts components to stars around their
+  smallest node, in a number of rounds that grows with the logarithm of the
+  longest chain; it stops when a round changes no edge;
 * ``walk_paths`` follows the out-edge of a functional graph from many start
   nodes at once by repeated doubling: level k holds, for every node, where
   2^k hops lead, so a walk of up to ``max_hops`` edges needs log2(max_hops)
@@ -36,43 +35,51 @@ def _persist(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of an undirected edge list with the smallest id in its component.
 
     ``edges`` has columns ``src`` and ``dst``; self-loops are allowed. Returns
     ``node`` and ``component_id`` for every node that appears in an edge.
+
+    Alternates two star contractions until no edge changes: first every node's
+    larger neighbours move to its smallest neighbour, then its smaller ones
+    do. Components end as stars around their smallest node. The rounds needed
+    grow with the logarithm of the longest path, in whatever order ids lie on
+    it, and the number of edges never grows.
     """
-    both = (
-        edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-        .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-        .filter(F.col("a").isNotNull() & F.col("b").isNotNull())
-        .distinct()
+    known = edges.filter(F.col("src").isNotNull() & F.col("dst").isNotNull()).select("src", "dst")
+    nodes = known.select(F.col("src").alias("node")).unionByName(known.select(F.col("dst").alias("node"))).distinct()
+    stars = _persist(
+        known.filter("src <> dst").select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")).distinct()
     )
-    both = _persist(both)
-    labels = _persist(
-        both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("label"))
+    before = None
+    while (now := _edge_digest(stars)) != before:
+        before = now
+        stars = _persist(_small_star(_large_star(stars)))
+    return nodes.join(stars.select(F.col("a").alias("node"), "b"), "node", "left").select(
+        "node", F.coalesce("b", "node").alias("component_id")
     )
-    for _ in range(max_rounds):
-        # Hook: take the smallest label among the neighbours.
-        neighbour = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(
-            F.min("label").alias("n_label")
-        )
-        hooked = labels.join(neighbour, "node", "left").select(
-            "node", F.least("label", F.coalesce("n_label", "label")).alias("label")
-        )
-        # Jump: adopt the label of the current label.
-        parent = hooked.select(F.col("node").alias("label"), F.col("label").alias("p_label"))
-        jumped = hooked.join(parent, "label", "left").select(
-            "node", F.least("label", F.coalesce("p_label", "label")).alias("label")
-        )
-        jumped = _persist(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").filter(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component_id"))
+
+
+def _edge_digest(stars: DataFrame) -> tuple:
+    """Number and checksum of the edges: equal for equal edge sets."""
+    # Modulo a prime, so that the sum cannot overflow.
+    return tuple(stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b") % 2_147_483_647)).first())
+
+
+def _large_star(stars: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest of the node and all its neighbours."""
+    both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+    larger = stars.select(F.col("b").alias("a"), F.col("a").alias("b"))
+    return larger.join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+
+
+def _small_star(stars: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of these."""
+    smallest = stars.groupBy("a").agg(F.min("b").alias("m"))
+    moved = stars.join(smallest, "a").filter("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.unionByName(smallest.withColumnRenamed("m", "b")).distinct()
 
 
 def chain_components(appts: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ every executor, so work written there survives the loss of an executor.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -54,26 +53,19 @@ def build_session(
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, set from the warehouse when unset."""
+    """The cluster's shared checkpoint folder; an error where the session names none.
+
+    Only the deployment knows which storage all executors share, so no folder
+    is guessed.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     context = spark.sparkContext
     current = context.getCheckpointDir()
-    if configured:
-        if current is None:
-            context.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    if current:
-        return current.rstrip("/")
-    # Unset: put it beside the warehouse, which a deployment places on shared
-    # storage, and register it with the context so later jobs and
-    # checkpoint() agree.
-    warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
-    if warehouse.startswith("file:"):
-        warehouse = warehouse[len("file:"):]
-    root = os.path.join(warehouse, "_attendlens_checkpoints") if "://" not in warehouse else (
-        warehouse.rstrip("/") + "/_attendlens_checkpoints"
-    )
-    context.setCheckpointDir(root)
+    if configured and current is None:
+        context.setCheckpointDir(configured)
+    root = configured or current
+    if not root:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return root.rstrip("/")
 
 

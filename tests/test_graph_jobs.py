@@ -25,3 +25,29 @@ def test_graph_job_matches_expected_sql(spark, sf001, name):
 @pytest.mark.parametrize("name", sorted(GRAPH_JOBS))
 def test_graph_job_matches_expected_sql_on_odd_tables(spark, odd, name):
     assert_same_rows(GRAPH_JOBS[name](spark, odd), odd, expected_sql.statement(name))
+
+
+def test_components_of_long_paths_stay_whole(spark):
+    """Ids lie in random order on the path, so labels cannot simply run along it."""
+    import random
+
+    from attendlens.operators.graph import connected_components
+
+    ids = list(range(1500))
+    random.Random(7).shuffle(ids)
+    edges = [*zip(ids, ids[1:]), (5000, 5000), (6001, 6000), (None, 3), (6001, 6000)]
+    rows = connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()
+    found = {r["node"]: r["component_id"] for r in rows}
+    assert len(rows) == len(found) == 1503
+    assert found == {**{i: 0 for i in ids}, 5000: 5000, 6000: 6000, 6001: 6000}
+
+
+def test_components_need_few_rounds(spark, monkeypatch):
+    from attendlens.operators import graph
+
+    rounds = []
+    contract = graph._large_star
+    monkeypatch.setattr(graph, "_large_star", lambda stars: rounds.append(1) or contract(stars))
+    path = spark.range(1024).selectExpr("id AS src", "id + 1 AS dst")
+    assert graph.connected_components(path).select("component_id").distinct().count() == 1
+    assert len(rounds) <= 15
