@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from attendlens.llm import bit_sliced, licenses, line_dedup, packing, simhash, token_counts, toxicity, url_rules
 from attendlens.llm.decontamination import contaminated
+from attendlens.llm.substring_dedup import drop_repeated_bytes
 
 CONTEXT_TOKENS = 4096
 SEQUENCE_TOKENS = 2048
@@ -104,6 +105,18 @@ def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats earlier text, and a checksum of the rest."""
+    cleaned = drop_repeated_bytes(_table(spark, folder, "documents"))
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold text of the benchmark, with the items they hold."""
     return contaminated(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
