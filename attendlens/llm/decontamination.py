@@ -30,17 +30,21 @@ def _word_hashes(text_col: str) -> Column:
 def _seeds(df: DataFrame, keep: list[str], masks: tuple[str, ...]) -> DataFrame:
     """``seed`` and its place ``at`` for every window of ``words`` under every mask.
 
-    Each mask's number goes into its hashes. Windows that reach past the last
-    word have a null seed and fall away in the join.
+    Each mask's number goes into its hashes. Places are exploded, not seeds:
+    the hashes are then computed in generated code, which the higher-order
+    functions on arrays are not, and no row is built for a seed before the join.
     """
     hashed = []
     for number, mask in enumerate(masks):
-        kept = ", ".join(f"get(words, i + {place})" for place, bit in enumerate(mask) if bit == "1")
-        hashed.append(
-            f"transform(words, (w, i) -> if(i + {len(mask)} > size(words), null, xxhash64({number}, {kept})))"
-        )
-    found = df.select(*keep, F.expr("size(words)").alias("n"), F.posexplode(F.expr(f"concat({', '.join(hashed)})")))
-    return found.filter("col IS NOT NULL").select(*keep, F.col("col").alias("seed"), F.expr("int(pos % n)").alias("at"))
+        kept = ", ".join(f"get(words, at + {place})" for place, bit in enumerate(mask) if bit == "1")
+        hashed.append(f"if(at + {len(mask)} > size(words), null, xxhash64({number}, {kept}))")
+    shortest = min(map(len, masks))
+    places = f"if(size(words) < {shortest}, array(), sequence(0, size(words) - {shortest}))"
+    # The outer form keeps the optimizer from computing the words once more to drop empty arrays.
+    found = df.select(*keep, "words", F.explode_outer(F.expr(places)).alias("at"))
+    return found.select(*keep, "at", F.explode(F.expr(f"array({', '.join(hashed)})")).alias("seed")).filter(
+        "seed IS NOT NULL AND at IS NOT NULL"
+    )
 
 
 def _similarity(item: str, doc: str, shift: str, size: int) -> str:
