@@ -79,7 +79,7 @@ def _sorted_windows(rows: pd.DataFrame, window: int) -> pd.DataFrame:
     def close(equal: list[tuple]) -> None:
         first = min(equal)
         for place in equal:
-            if place is not first:
+            if place[:2] != first[:2]:  # a repeated row has its places twice
                 repeated[place[2]] = 1
         if spread[owner[first[2]]]:
             found.append((first[0], first[1], first[1] + window, xxh3_128_digest(text[first[2] : first[2] + window])))
