@@ -9,6 +9,8 @@ from attendlens.llm.columns import fresh_name
 
 DEFAULT_MAX_SHARE = 0.05
 DEFAULT_MIN_PAGES = 10
+#: Parts that each site's pages are dealt to when they meet the site's list.
+SITE_PARTS = 64
 
 
 def boilerplate_lines(
@@ -54,15 +56,22 @@ def drop_boilerplate(
     a site or a text are returned unchanged.
 
     A site's list holds at most its mean number of lines a page divided by
-    ``max_share``, so it fits in a row; pages meet it in a join whose large
-    sites adaptive execution splits.
+    ``max_share``, so it fits in a row. Each site's pages are dealt to
+    ``SITE_PARTS`` parts, each with its copy of the list, so that a site with
+    much of the corpus doesn't fill a task.
     """
     found = boilerplate_lines(docs, site_col, text_col, max_share, min_pages)
     site, listed = fresh_name("site_key", docs), fresh_name("site_lines", docs)
-    lists = found.groupBy(F.col("site").alias(site)).agg(F.collect_list("line").alias(listed))
+    part, site_part = fresh_name("part", docs), fresh_name("site_part", docs)
+    lists = (
+        found.groupBy(F.col("site").alias(site))
+        .agg(F.collect_list("line").alias(listed))
+        .withColumn(site_part, F.explode(F.expr(f"sequence(0L, {SITE_PARTS - 1}L)")))
+    )
     columns = [c for c in docs.columns if c.lower() != dropped_col.lower()]
     kept = f"filter(split(`{text_col}`, '\\n'), x -> not array_contains(`{listed}`, xxhash64(trim(x))))"
-    joined = docs.join(lists, docs[site_col] == lists[site], "left")
+    dealt = docs.withColumn(part, F.expr(f"pmod(xxhash64(`{text_col}`), {SITE_PARTS}L)"))
+    joined = dealt.join(lists, (dealt[site_col] == lists[site]) & (dealt[part] == lists[site_part]), "left")
     return joined.select(
         *[
             F.expr(f"if(`{listed}` is null, `{c}`, array_join({kept}, '\\n'))").alias(c) if c == text_col else F.col(f"`{c}`")
