@@ -30,9 +30,9 @@ Part = tuple[int, int, int]
 class WordEncoder:
     """Token ids of whole texts as bytes, remembering the ids of each word.
 
-    Serves tokenizers that never merge across a space, as those do that split
-    at white space before they merge; ``encode`` then equals the tokenizer's
-    own result for the whole text.
+    Serves tokenizers that split texts at white space, and between letters and
+    punctuation, before they merge; ``encode`` then equals the tokenizer's own
+    result for the whole text.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -48,7 +48,11 @@ class WordEncoder:
             if len(self.memo) > MEMO_WORDS:
                 self.memo = {"": b""}
                 new = set(words) - {""}
-            self._learn(list(new))
+            # A full stop or comma behind a letter is split off before any merge.
+            marked = {w for w in new if w[-1] in ".," and w[-2:-1].isalpha()}
+            if parts := (new - marked).union((w[:-1] for w in marked), ".,").difference(self.memo):
+                self._learn(list(parts))
+            self.memo.update((w, self.memo[w[:-1]] + self.memo[w[-1]]) for w in marked)
         return b"".join(map(self.memo.__getitem__, words))
 
     def _learn(self, words: list[str]) -> None:
