@@ -7,8 +7,11 @@ them without sorting the whole corpus in one place:
    windows always lie in segments of equal key (``windows.segments``). Keys
    that occur once need no further look.
 2. Segments that are equal as a whole are copies: only the first one goes on.
-3. The different segments of one key are suffix-sorted together, which brings
-   equal windows side by side; all but the earliest go.
+3. The different segments of one key are cut into parts at the same distances
+   from their smallest seed. Equal parts are copies again, and a part whose
+   middle no other has holds no repeated window.
+4. All other parts are suffix-sorted together, which brings equal windows side
+   by side; all but the earliest go.
 
 A key with very many different segments is dealt over several sorts, whose
 earliest windows are then compared by a 128-bit hash.
@@ -17,6 +20,8 @@ earliest windows are then compared by a 128-bit hash.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -31,10 +36,12 @@ DEFAULT_WINDOW = 100
 #: Different segments of one key in one sort, and bytes that are sorted at once.
 SORT_SEGMENTS = 2048
 SORT_BYTES = 1 << 16
+#: Neighbouring windows that are compared as a whole before they are sorted.
+PART_WINDOWS = 16
 
 
 def _segment_rows(docs: DataFrame, window: int, keys_only: bool) -> DataFrame:
-    """All segments: ``key``, and unless ``keys_only`` their content's hash, document, start and windows."""
+    """All segments: ``key``, and unless ``keys_only`` content hash, document, start, windows and the seed's distance."""
     id_type = docs.schema["doc"].dataType.simpleString()
     step = MAX_BUFFER - window + 1
 
@@ -47,7 +54,7 @@ def _segment_rows(docs: DataFrame, window: int, keys_only: bool) -> DataFrame:
                 data = text.encode()
                 for at in range(0, len(data) - window + 1, step):
                     part = data[at : at + MAX_BUFFER]
-                    starts, windows, keys = segments(np.frombuffer(part, "u1"), window)
+                    starts, windows, keys, seeds = segments(np.frombuffer(part, "u1"), window)
                     if keys_only:
                         found.append(pd.DataFrame({"key": keys}))
                         continue
@@ -55,20 +62,25 @@ def _segment_rows(docs: DataFrame, window: int, keys_only: bool) -> DataFrame:
                     content = [xxh3_64_intdigest(part[a:b]) for a, b in zip(starts.tolist(), ends)]
                     found.append(pd.DataFrame({
                         "key": keys, "content": np.array(content, "u8").view("i8"), "doc": doc,
-                        "start": starts + at, "windows": windows,
+                        "start": starts + at, "windows": windows, "seed": seeds,
                     }))
             if found:
                 yield pd.concat(found, ignore_index=True)
 
-    return docs.mapInPandas(split, "key long" if keys_only else f"key long, content long, doc {id_type}, start long, windows long")
+    columns = f"key long, content long, doc {id_type}, start long, windows int, seed int"
+    return docs.mapInPandas(split, "key long" if keys_only else columns)
 
 
-def _sorted_windows(rows: pd.DataFrame, window: int) -> pd.DataFrame:
+#: key, sort, sorts of the key, document, start, seed's distance, bytes
+Segment = tuple[int, int, int, object, int, int, bytes]
+
+
+def _sorted_windows(rows: list[Segment], window: int) -> pd.DataFrame:
     """Windows in ``rows`` that occur earlier in them, as runs; of keys in several sorts also the earliest, with hashes."""
     from xxhash import xxh3_128_digest
 
-    strings, docs, starts = rows["bytes"].tolist(), rows["doc"].tolist(), rows["start"].tolist()
-    spread, text = rows["sorts"].gt(1).tolist(), b"".join(strings)
+    _, _, sorts, docs, starts, _, strings = zip(*rows)
+    spread, text = [n > 1 for n in sorts], b"".join(strings)
     bases = np.cumsum([0, *map(len, strings)])
     owner = np.full(len(text) + 1, -1, "i8")
     for i, string in enumerate(strings):
@@ -101,6 +113,27 @@ def _sorted_windows(rows: pd.DataFrame, window: int) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["doc", "start", "end", "twin"])
 
 
+def _differing_parts(rows: list[Segment], window: int) -> tuple[list[Segment], list[tuple]]:
+    """Parts of one key's segments that must be sorted, and spans of those that equal an earlier part."""
+    parts: dict[tuple[int, bytes], dict[tuple[int, bytes], list[tuple]]] = {}
+    for _, _, _, doc, start, seed, data in rows:
+        last = len(data) - window
+        for part in range((seed - last) // PART_WINDOWS, seed // PART_WINDOWS + 1):
+            end = seed - part * PART_WINDOWS  # the part's last window, if the segment goes so far
+            low, high = max(0, end - PART_WINDOWS + 1), min(last, end)
+            middle = data[end : end - PART_WINDOWS + 1 + window]
+            same = parts.setdefault((part, middle), {})
+            same.setdefault((end - low, data[low : high + window]), []).append((doc, start + low))
+    left, copies = [], []
+    for same in parts.values():
+        for (_, data), places in same.items():
+            first = min(places)
+            copies += [(doc, start, start + len(data), None) for doc, start in places if (doc, start) != first]
+            if len(same) > 1:
+                left.append((*rows[0][:2], 1, *first, 0, data))
+    return left, copies
+
+
 def _differing_segments(texts: DataFrame, chosen: DataFrame, window: int) -> DataFrame:
     """Suffix-sort the chosen segments, those of one key together; ``_sorted_windows`` of all."""
     id_type = texts.schema["doc"].dataType.simpleString()
@@ -108,31 +141,35 @@ def _differing_segments(texts: DataFrame, chosen: DataFrame, window: int) -> Dat
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [
-                (s["key"], s["sort"], s["sorts"], doc, s["start"], data[s["start"] : s["start"] + s["windows"] + window - 1])
+                (s["key"], s["sort"], s["sorts"], doc, s["start"], s["seed"], data[s["start"] : s["start"] + s["windows"] + window - 1])
                 for doc, text, wanted in zip(batch["doc"], batch["text"], batch["wanted"])
                 for data in [text.encode()]
                 for s in wanted
             ]
             # Of rows that share an id but not their text, a place may lie outside.
             rows = [r for r in rows if len(r[-1]) >= window]
-            yield pd.DataFrame(rows, columns=["key", "sort", "sorts", "doc", "start", "bytes"])
+            yield pd.DataFrame(rows, columns=["key", "sort", "sorts", "doc", "start", "seed", "bytes"])
 
     def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        waiting, size = [], 0
-        for batch in batches:
-            for _, group in batch.groupby(["key", "sort"], sort=False):
-                same = waiting and tuple(waiting[-1][["key", "sort"]].iloc[-1]) == tuple(group[["key", "sort"]].iloc[0])
-                if size > SORT_BYTES and not same:
-                    yield _sorted_windows(pd.concat(waiting, ignore_index=True), window)
-                    waiting, size = [], 0
-                waiting.append(group)
-                size += group["bytes"].map(len).sum()
+        rows = (row for batch in batches for row in zip(*(batch[c].tolist() for c in batch.columns)))
+        waiting, size, copies = [], 0, []
+        for _, group in groupby(rows, key=itemgetter(0, 1)):
+            group = list(group)
+            if group[0][2] == 1:
+                group, same = _differing_parts(group, window)
+                copies += same
+            waiting += group
+            size += sum(len(row[-1]) for row in group)
+            if size > SORT_BYTES:
+                yield _sorted_windows(waiting, window)
+                waiting, size = [], 0
         if waiting:
-            yield _sorted_windows(pd.concat(waiting, ignore_index=True), window)
+            yield _sorted_windows(waiting, window)
+        yield pd.DataFrame(copies, columns=["doc", "start", "end", "twin"])
 
-    wanted = chosen.groupBy("doc").agg(F.collect_list(F.struct("key", "sort", "sorts", "start", "windows")).alias("wanted"))
+    wanted = chosen.groupBy("doc").agg(F.collect_list(F.struct("key", "sort", "sorts", "start", "windows", "seed")).alias("wanted"))
     strings = texts.join(wanted, "doc").select("doc", "text", "wanted").mapInPandas(
-        cut, f"key long, sort long, sorts long, doc {id_type}, start long, bytes binary"
+        cut, f"key long, sort long, sorts long, doc {id_type}, start long, seed int, bytes binary"
     )
     return strings.repartition("key", "sort").sortWithinPartitions("key", "sort").mapInPandas(
         sort, f"doc {id_type}, start long, end long, twin binary"
@@ -154,7 +191,7 @@ def repeated_spans(docs: DataFrame, window: int, id_col: str, text_col: str) ->
 
     repeated_keys = _segment_rows(texts, window, True).groupBy("key").count().filter("count > 1").select("key")
     candidates = written(_segment_rows(texts, window, False).join(repeated_keys, "key"), "segments")
-    place = F.struct("doc", "start", "windows")
+    place = F.struct("doc", "start", "windows", "seed")
     firsts = written(candidates.groupBy("key", "content").agg(F.min(place).alias("first")), "contents")
     copies = candidates.join(firsts, ["key", "content"]).filter("doc <> first.doc OR start <> first.start").select(
         "doc", "start", (F.col("start") + F.col("windows") + (window - 1)).alias("end")

@@ -21,15 +21,16 @@ def _seed_hashes(buffer: np.ndarray) -> np.ndarray:
     return hashes * np.uint64(0x94D049BB133111EB)
 
 
-def segments(buffer: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def segments(buffer: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows that share the place of their smallest seed hash.
 
-    Returns each run's first window, number of windows and key. The smallest
+    Returns each run's first window, number of windows, key, and the seed's
+    distance from the first window. The smallest
     seed of a window depends on its bytes alone: equal windows, wherever they
     stand, have equal keys.
     """
     if len(buffer) < window:
-        return np.zeros(0, "i8"), np.zeros(0, "i8"), np.zeros(0, "i8")
+        return (np.zeros(0, "i8"),) * 4
     hashes, seeds = _seed_hashes(buffer), window - SEED_BYTES + 1
     mask = np.uint64(MAX_BUFFER - 1)
     least = (hashes & ~mask) | np.arange(len(hashes), dtype="u8")
@@ -41,4 +42,5 @@ def segments(buffer: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, n
         least = np.minimum(least[: width - seeds], least[seeds - width :])
     places = (least & mask).astype("i8")
     first = np.concatenate([[0], np.flatnonzero(places[1:] != places[:-1]) + 1])
-    return first, np.diff(np.append(first, len(places))), hashes[places[first]].view("i8")
+    return first, np.diff(np.append(first, len(places))), hashes[places[first]].view("i8"), places[first] - first
+
