@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_GROUP_PIECES = 16_384
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 600_000
 
 #: piece number, first token within the piece, tokens
 Part = tuple[int, int, int]
