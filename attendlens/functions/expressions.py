@@ -37,15 +37,15 @@ def percent(numerator: str | Column, denominator: str | Column) -> Column:
     """
     n = col(numerator).cast(T.DecimalType(38, 0))
     d = col(denominator).cast(T.DecimalType(38, 0))
-    basis_points = F.floor((n * F.lit(20000) + d) / (d * F.lit(2)))
-    return F.when(d != 0, basis_points.cast(T.LongType()) / F.lit(100.0))
+    basis_points = F.call_function("div", n * F.lit(20000) + d, d * F.lit(2))
+    return F.when(d != 0, basis_points / F.lit(100.0))
 
 
 def basis_points(numerator: str | Column, denominator: str | Column) -> Column:
     """The rounded percentage in integer hundredths, NULL when d is 0."""
     n = col(numerator).cast(T.DecimalType(38, 0))
     d = col(denominator).cast(T.DecimalType(38, 0))
-    return F.when(d != 0, F.floor((n * F.lit(20000) + d) / (d * F.lit(2))).cast(T.LongType()))
+    return F.when(d != 0, F.call_function("div", n * F.lit(20000) + d, d * F.lit(2)))
 
 
 def ratio_pct(numerator: str | Column, denominator: str | Column) -> Column:

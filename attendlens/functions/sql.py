@@ -33,13 +33,13 @@ def pct(numerator: str, denominator: str) -> str:
     """100 * n / d rounded half up to two decimals in exact integer basis points; NULL when d is 0."""
     n = f"CAST(({numerator}) AS DECIMAL(38,0))"
     d = f"CAST(({denominator}) AS DECIMAL(38,0))"
-    return f"CASE WHEN {d} <> 0 THEN CAST(CAST(floor(({n} * 20000 + {d}) / ({d} * 2)) AS BIGINT) AS DOUBLE) / 100 END"
+    return f"CASE WHEN {d} <> 0 THEN CAST(({n} * 20000 + {d}) div ({d} * 2) AS DOUBLE) / 100 END"
 
 
 def basis_points(numerator: str, denominator: str) -> str:
     n = f"CAST(({numerator}) AS DECIMAL(38,0))"
     d = f"CAST(({denominator}) AS DECIMAL(38,0))"
-    return f"CASE WHEN {d} <> 0 THEN CAST(floor(({n} * 20000 + {d}) / ({d} * 2)) AS BIGINT) END"
+    return f"CASE WHEN {d} <> 0 THEN ({n} * 20000 + {d}) div ({d} * 2) END"
 
 
 def month_start(column: str) -> str:

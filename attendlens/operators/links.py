@@ -228,16 +228,17 @@ def reschedule_lead_shift(appts: DataFrame) -> DataFrame:
 
     A move is a confirmed origin whose forward link reaches a same-patient
     target that points back. The shift is the target's scheduled time minus
-    the origin's, in days; moves to an earlier time count separately.
+    the origin's, in days; moves to an earlier time count separately. Rows that were sent twice
+    count once.
     """
     origins = appts.filter("is_confirmed_reschedule_origin").selectExpr(
         "appointment_id", "patient_id", "location", "appointment_type", "scheduled_for AS _from_time",
         "rescheduled_to_id AS _target",
-    )
+    ).distinct()
     targets = appts.filter("is_reschedule_target").selectExpr(
         "appointment_id AS _t_id", "patient_id AS _t_patient", "rescheduled_from_id AS _t_from",
         "scheduled_for AS _to_time",
-    )
+    ).distinct()
     moves = origins.join(
         targets, F.expr("_target = _t_id AND patient_id = _t_patient AND _t_from = appointment_id"), "inner"
     ).selectExpr(

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -277,8 +277,6 @@ def top_k_per_group(
     sub-group keeps its own k best, so the final ranking per group sees at
     most ``k * salt_buckets`` rows however large the group is.
     """
-    from pyspark.sql import Window
-
     staged = df.withColumn("_order", order).withColumn(
         "_salt", F.pmod(F.xxhash64("_order", F.lit("salt")), F.lit(salt_buckets))
     )
@@ -293,11 +291,16 @@ def top_k_per_group(
 
 
 def review_audit_sample(queue: DataFrame, k: int = 20, seed: int = 7) -> DataFrame:
-    """Up to k queue rows per (location, reason), drawn uniformly by a seeded hash."""
-    order = F.xxhash64(F.lit(seed), *[F.col(c) for c in ("appointment_id", "location", "dq_reason")])
-    sample = top_k_per_group(
-        queue.select("appointment_id", "location", "dq_reason"), ["location", "dq_reason"], order, k
+    """Up to k queue rows per (location, reason), drawn uniformly by a seeded hash.
+
+    Repeated rows are numbered, so that each is drawn for itself.
+    """
+    columns = ["appointment_id", "location", "dq_reason"]
+    numbered = queue.select(columns).withColumn(
+        "_copy", F.row_number().over(Window.partitionBy(columns).orderBy("appointment_id"))
     )
+    order = F.xxhash64(F.lit(seed), *columns, "_copy")
+    sample = top_k_per_group(numbered, ["location", "dq_reason"], order, k)
     return sample.select("appointment_id", "location", "dq_reason")
 
 

@@ -19,6 +19,7 @@ from attendlens.operators import billing as billing_ops
 from attendlens.operators import checks, links, marts, review, roster
 from attendlens.operators.facts import billing_signals as billing_signals_op
 from attendlens.plans.feeds import DEFAULT_AS_OF, StagedFeeds
+from attendlens.plans.publish import replace_table
 
 # ---------------------------------------------------------------- staging
 
@@ -57,8 +58,8 @@ def reschedule_chains(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_appointments(spark: SparkSession, root: str) -> DataFrame:
-    """The slot-grain appointment fact."""
-    return StagedFeeds(spark, root).fact
+    """The slot-grain appointment fact, published as a table that each run replaces."""
+    return replace_table(StagedFeeds(spark, root).fact, "fact_appointments")
 
 
 def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -70,8 +71,8 @@ def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def no_show_by_month(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly counts and rates per location, specialty and type."""
-    return marts.no_show_by_month(StagedFeeds(spark, root).fact)
+    """Monthly counts and rates per location, specialty and type, published as a table that each run replaces."""
+    return replace_table(marts.no_show_by_month(StagedFeeds(spark, root).fact), "no_show_by_month")
 
 
 def patient_engagement(spark: SparkSession, root: str) -> DataFrame:
@@ -128,8 +129,8 @@ def clinic_rate_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def review_queue(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The daily review queue."""
-    return review.review_queue(StagedFeeds(spark, root).queue_facts, as_of)
+    """The daily review queue, published as a table that each run replaces."""
+    return replace_table(review.review_queue(StagedFeeds(spark, root).queue_facts, as_of), "review_queue")
 
 
 def confirmed_reviews(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:

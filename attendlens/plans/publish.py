@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from attendlens.operators import checks, marts, review
 from attendlens.operators.facts import FACT_COLUMNS, fact_appointments
 from attendlens.plans.feeds import DEFAULT_AS_OF, StagedFeeds
-from attendlens.session import ensure_checkpoint_dir, workspace
+from attendlens.session import ensure_checkpoint_dir, publish_folder, workspace
 from attendlens.sources import sinks
 
 MART_NAMES = (
@@ -79,14 +79,33 @@ def _row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     return out
 
 
+def replace_table(df: DataFrame, name: str, publish_root: str | None = None) -> DataFrame:
+    """Publish ``df`` as the whole of table ``name`` and return it as written.
+
+    Readers see the version before until all is written; ``sinks.read_mart``
+    finds the new one under ``publish_root``, by default
+    ``session.publish_folder(spark, name)``.
+    """
+    spark = df.sparkSession
+    publish_root = publish_root or publish_folder(spark, name)
+    run_id = sinks.new_run_id()
+    path = sinks.write_mart(df, publish_root, run_id, name)
+    sinks.commit_run(spark, publish_root, run_id, [name])
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def build_marts(
     spark: SparkSession,
     root: str,
     as_of: dt.datetime = DEFAULT_AS_OF,
     publish_root: str | None = None,
 ) -> DataFrame:
-    """Build and publish the six marts; return the rows each published mart holds."""
-    publish_root = publish_root or workspace(spark, "marts")
+    """Build and publish the six marts; return the rows each published mart holds.
+
+    The marts replace those of the run before; ``sinks.read_mart`` finds them
+    under ``publish_root``, by default ``session.publish_folder(spark, "marts")``.
+    """
+    publish_root = publish_root or publish_folder(spark, "marts")
     run_id = sinks.new_run_id()
     _, paths = _write_run(spark, StagedFeeds(spark, root), publish_root, run_id, as_of)
     sinks.commit_run(spark, publish_root, run_id, list(paths))

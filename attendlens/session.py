@@ -75,6 +75,11 @@ def workspace(spark: SparkSession, *parts: str) -> str:
     return "/".join([_checkpoint_root(spark), "attendlens", *parts, run_id])
 
 
+def publish_folder(spark: SparkSession, table: str) -> str:
+    """Where the current version of a published table is found unless a job names another folder."""
+    return "/".join([_checkpoint_root(spark), "attendlens", "published", table])
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint()`` has a shared folder to write to."""
     return _checkpoint_root(spark)

@@ -117,10 +117,6 @@ def feed_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-# Feed paths whose columns were already checked in this application.
-_CHECKED: set[tuple[str, str]] = set()
-
-
 def read_feed(
     spark: SparkSession,
     root: str,
@@ -129,19 +125,12 @@ def read_feed(
 ) -> DataFrame:
     """Read one raw feed from ``<root>/<name>.parquet`` with its declared schema.
 
-    The first read of a path in an application checks the file's own schema
-    (failing on a missing column); later reads pass the declared schema to
-    the reader, which skips schema inference. ``loaded_before`` keeps only
+    Every read checks the files' own schema and fails on a missing column, as
+    a feed may change between two reads. ``loaded_before`` keeps only
     rows loaded at or before that instant, for feeds that carry a load time;
     the filter reaches the Parquet scan.
     """
-    path = feed_path(root, name)
-    key = (spark.sparkContext.applicationId, path)
-    if key in _CHECKED:
-        df = conform(spark.read.schema(SCHEMAS[name]).parquet(path), SCHEMAS[name], name)
-    else:
-        df = conform(spark.read.parquet(path), SCHEMAS[name], name)
-        _CHECKED.add(key)
+    df = conform(spark.read.parquet(feed_path(root, name)), SCHEMAS[name], name)
     if loaded_before is not None and name in LOAD_TIME_COLUMN:
         df = df.filter(F.col(LOAD_TIME_COLUMN[name]) <= F.lit(loaded_before).cast(TS))
     return df
