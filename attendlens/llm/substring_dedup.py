@@ -10,8 +10,8 @@ them without sorting the whole corpus in one place:
 3. The different segments of one key are cut into parts at the same distances
    from their smallest seed. Equal parts are copies again, and a part whose
    middle no other has holds no repeated window.
-4. All other parts are suffix-sorted together, which brings equal windows side
-   by side; all but the earliest go.
+4. All other parts are suffix-sorted, with their middle as one symbol. This
+   brings equal windows side by side; all but the earliest go.
 
 A key with very many different segments is dealt over several sorts, whose
 earliest windows are then compared by a 128-bit hash.
@@ -22,6 +22,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -33,9 +34,9 @@ from attendlens.llm.windows import MAX_BUFFER, SEED_BYTES, segments
 from attendlens.session import workspace
 
 DEFAULT_WINDOW = 100
-#: Different segments of one key in one sort, and bytes that are sorted at once.
+#: Different segments of one key in one sort, and symbols that are enough for a sort.
 SORT_SEGMENTS = 2048
-SORT_BYTES = 1 << 16
+SORT_SYMBOLS = 1 << 12
 #: Neighbouring windows that are compared as a whole before they are sorted.
 PART_WINDOWS = 16
 
@@ -75,45 +76,66 @@ def _segment_rows(docs: DataFrame, window: int, keys_only: bool) -> DataFrame:
 Segment = tuple[int, int, int, object, int, int, bytes]
 
 
-def _sorted_windows(rows: list[Segment], window: int) -> pd.DataFrame:
-    """Windows in ``rows`` that occur earlier in them, as runs; of keys in several sorts also the earliest, with hashes."""
+class SortString(NamedTuple):
+    """Bytes from ``start`` on in a document, to sort with others.
+
+    ``shared`` of them, from ``split`` on, are sorted as one symbol: strings
+    with an equal window have equal shared bytes at the same place in it.
+    """
+
+    doc: object
+    start: int
+    data: bytes
+    spread: bool
+    split: int = 0
+    shared: int = 0
+
+
+def _sorted_windows(strings: list[SortString], window: int) -> pd.DataFrame:
+    """Windows in ``strings`` that occur earlier in them, as runs; of spread keys also the earliest, with hashes."""
     from xxhash import xxh3_128_digest
 
-    _, _, sorts, docs, starts, _, strings = zip(*rows)
-    spread, text = [n > 1 for n in sorts], b"".join(strings)
-    bases = np.cumsum([0, *map(len, strings)])
-    owner = np.full(len(text) + 1, -1, "i8")
-    for i, string in enumerate(strings):
-        owner[bases[i] : bases[i] + len(string) - window + 1] = i
-    owner, bases = owner.tolist(), bases.tolist()
-    repeated, found = bytearray(len(text) + 1), []
+    names: dict[bytes, int] = {}
+    symbols, places = [], []
+    for i, s in enumerate(strings):
+        end, last = s.split + s.shared, len(s.data) - window
+        symbols += [b + 1 for b in s.data[: s.split]]
+        if s.shared:
+            symbols.append(names.setdefault(s.data[s.split : end], 257 + len(names)))
+        symbols += [b + 1 for b in s.data[end:]]
+        # Windows start up to the shared bytes, if there are any.
+        places += [(i, at) for at in range(last + 1)]
+        places += [None] * (len(symbols) - len(places))
+    repeated, found = [bytearray(len(s.data) - window + 3) for s in strings], []
 
     def close(equal: list[tuple]) -> None:
-        first = min(equal)
+        doc, start, i, at = min(equal)
         for place in equal:
-            if place[:2] != first[:2]:  # a repeated row has its places twice
-                repeated[place[2]] = 1
-        if spread[owner[first[2]]]:
-            found.append((first[0], first[1], first[1] + window, xxh3_128_digest(text[first[2] : first[2] + window])))
+            if place[:2] != (doc, start):  # a repeated row has its places twice
+                repeated[place[2]][place[3] + 1] = 1
+        if strings[i].spread:
+            found.append((doc, start, start + window, xxh3_128_digest(strings[i].data[at : at + window])))
 
     equal, current = [], None
-    for at in suffix_order([*(b + 1 for b in text), 0]):
-        if (i := owner[at]) >= 0:
-            here = text[at : at + window]
+    for rank in suffix_order([*symbols, 0])[1:]:
+        if place := places[rank]:
+            i, at = place
+            s = strings[i]
+            here = s.data[at : at + window]
             if here != current:
                 if equal:
                     close(equal)
                 equal, current = [], here
-            equal.append((docs[i], starts[i] + at - bases[i], at))
+            equal.append((s.doc, s.start + at, i, at))
     close(equal)
-    edges = np.flatnonzero(np.diff(np.frombuffer(b"\0" + repeated + b"\0", "i1"))).tolist()
-    for a, b in zip(edges[::2], edges[1::2]):  # the last windows of a segment are no starts: runs end there
-        i = owner[a]
-        found.append((docs[i], starts[i] + a - bases[i], starts[i] + b - 1 - bases[i] + window, None))
+    for s, marks in zip(strings, repeated):
+        if 1 in marks:
+            edges = np.flatnonzero(np.diff(np.frombuffer(marks, "i1"))).tolist()
+            found += [(s.doc, s.start + a, s.start + b - 1 + window, None) for a, b in zip(edges[::2], edges[1::2])]
     return pd.DataFrame(found, columns=["doc", "start", "end", "twin"])
 
 
-def _differing_parts(rows: list[Segment], window: int) -> tuple[list[Segment], list[tuple]]:
+def _differing_parts(rows: list[Segment], window: int) -> tuple[list[SortString], list[tuple]]:
     """Parts of one key's segments that must be sorted, and spans of those that equal an earlier part."""
     parts: dict[tuple[int, bytes], dict[tuple[int, bytes], list[tuple]]] = {}
     for _, _, _, doc, start, seed, data in rows:
@@ -125,12 +147,12 @@ def _differing_parts(rows: list[Segment], window: int) -> tuple[list[Segment], l
             same = parts.setdefault((part, middle), {})
             same.setdefault((end - low, data[low : high + window]), []).append((doc, start + low))
     left, copies = [], []
-    for same in parts.values():
-        for (_, data), places in same.items():
+    for (_, middle), same in parts.items():
+        for (split, data), places in same.items():
             first = min(places)
             copies += [(doc, start, start + len(data), None) for doc, start in places if (doc, start) != first]
             if len(same) > 1:
-                left.append((*rows[0][:2], 1, *first, 0, data))
+                left.append(SortString(*first, data, False, split, len(middle)))
     return left, copies
 
 
@@ -156,11 +178,13 @@ def _differing_segments(texts: DataFrame, chosen: DataFrame, window: int) -> Dat
         for _, group in groupby(rows, key=itemgetter(0, 1)):
             group = list(group)
             if group[0][2] == 1:
-                group, same = _differing_parts(group, window)
+                strings, same = _differing_parts(group, window)
                 copies += same
-            waiting += group
-            size += sum(len(row[-1]) for row in group)
-            if size > SORT_BYTES:
+            else:
+                strings = [SortString(doc, start, data, True) for *_, doc, start, _, data in group]
+            waiting += strings
+            size += sum(len(s.data) - s.shared for s in strings)
+            if size > SORT_SYMBOLS:
                 yield _sorted_windows(waiting, window)
                 waiting, size = [], 0
         if waiting:
