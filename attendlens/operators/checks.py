@@ -8,6 +8,9 @@ small row per check, computed on the executors.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -149,6 +152,32 @@ def feed_freshness(
     return out
 
 
+@dataclass(frozen=True)
+class TableCheck:
+    """A named rule over any tables: ``failing`` takes them by name and returns the rows that break it."""
+
+    name: str
+    failing: Callable[[Mapping[str, DataFrame]], DataFrame]
+    severity: str = "error"
+
+    def __post_init__(self) -> None:
+        if self.severity not in ("error", "warn"):
+            raise ValueError(f"severity of {self.name} must be error or warn, not {self.severity}")
+
+
+def run_checks(tables: Mapping[str, DataFrame], table_checks: Sequence[TableCheck]) -> DataFrame:
+    """One report row per check: ``test_name``, ``failing_rows`` and ``severity``."""
+    if not table_checks:
+        raise ValueError("no checks to run")
+    rows = [
+        check.failing(tables).agg(F.count(F.lit(1)).alias("failing_rows")).select(
+            F.lit(check.name).alias("test_name"), "failing_rows", F.lit(check.severity).alias("severity")
+        )
+        for check in table_checks
+    ]
+    return reduce(DataFrame.unionByName, rows)
+
+
 def _duplicates(df: DataFrame, column: str, name: str) -> DataFrame:
     return check_unique(df, column).agg(F.count(F.lit(1)).alias(name))
 

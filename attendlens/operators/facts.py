@@ -6,7 +6,7 @@ chain, billing and patient-attribute joins all reuse that partitioning:
 patient attributes are looked up with slim (slot id, patient id) keys (a
 shuffle on ``patient_id`` where adaptive execution splits the walk-in
 placeholder's hot partition) and come back keyed by slot id. The provider
-roster is broadcast after a size check. Repeated keys multiply rows, as in
+roster is broadcast where Spark finds it small enough. Repeated keys multiply rows, as in
 the published definition, so the population checks can see fan-out.
 """
 
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from attendlens.functions import rules as R
 from attendlens.functions.sql import month_start
-from attendlens.operators.joins import left_join_dimension
 
 FACT_COLUMNS = [
     "appointment_id",
@@ -152,7 +151,7 @@ def appointment_facts(
         (status.appointment_id == attrs._p_slot) & F.coalesce(status.patient_id == attrs._p_patient, F.lit(False)),
         "left",
     ).drop("_p_slot", "_p_patient")
-    with_doctors = left_join_dimension(with_patients, doctor_part, "doctor_id")
+    with_doctors = with_patients.join(doctor_part, "doctor_id", "left")
     return with_doctors.selectExpr(
         "*",
         f"{month_start('scheduled_for')} AS appointment_month",

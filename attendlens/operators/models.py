@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from attendlens.functions.expressions import hours_between, month_start
+from attendlens.session import workspace
 
 RISK_TRAIN_BEFORE = dt.datetime(2024, 12, 1)
 RISK_SCORE_UNTIL = dt.datetime(2025, 1, 1)
@@ -29,14 +30,16 @@ SUGGESTED_STATUSES = ("attended", "no_show", "rescheduled", "cancelled_patient",
 
 
 def _categorical_stages(columns: list[str]) -> tuple[list, list[str]]:
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep", stringOrderType="alphabetAsc")
-        for c in columns
-    ]
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_idx" for c in columns], outputCols=[f"{c}_vec" for c in columns], handleInvalid="keep"
-    )
-    return [*indexers, encoder], [f"{c}_vec" for c in columns]
+    indices, vectors = [f"{c}_idx" for c in columns], [f"{c}_vec" for c in columns]
+    indexer = StringIndexer(inputCols=columns, outputCols=indices, handleInvalid="keep", stringOrderType="alphabetAsc")
+    return [indexer, OneHotEncoder(inputCols=indices, outputCols=vectors, handleInvalid="keep")], vectors
+
+
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table in the shared working folder, since training reads it many times."""
+    path = workspace(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _text(c: str) -> F.Column:
@@ -130,7 +133,7 @@ def no_show_features(fact: DataFrame) -> DataFrame:
 
 def no_show_risk(fact: DataFrame) -> DataFrame:
     """Train on slots before December 2024 and score December's intended slots."""
-    features = no_show_features(fact)
+    features = _written(no_show_features(fact), "no_show_features")
     categorical = ["hour_of_day", "day_of_week", "appointment_type", "location", "age_band", "sex", "insurance_plan", "specialty"]
     stages, vectors = _categorical_stages(categorical)
     assembler = VectorAssembler(
@@ -186,6 +189,7 @@ def review_outcome_suggestions(reviews: DataFrame, queue: DataFrame) -> DataFram
         F.col("rescheduled_from_id").isNotNull().cast("double").alias("has_back_link"),
         F.col("cancel_reason").isNotNull().cast("double").alias("has_cancel_reason"),
     )
+    rows = _written(rows, "review_features")
     cut = F.lit(REVIEW_TRAIN_BEFORE).cast(T.TimestampNTZType())
     train = rows.filter((F.col("confirmed_at") < cut) & F.col("confirmed_status").isin(*SUGGESTED_STATUSES))
     predict = rows.filter(F.col("confirmed_at") >= cut)
@@ -228,6 +232,7 @@ def engagement_forecast(fact: DataFrame, train_quarter: dt.datetime, score_quart
         F.count_if("is_true_no_show").alias("no_shows"),
         F.count_if(F.col("final_status").startswith("cancelled")).alias("cancellations"),
     )
+    quarterly = _written(quarterly, "patient_quarters")
 
     def snapshot(cut: dt.datetime) -> DataFrame:
         c = F.lit(cut).cast(T.TimestampNTZType())

@@ -10,6 +10,7 @@ committed runs, so a failure part-way leaves the previous marts in place.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql import types as T
 from attendlens.operators import checks, marts, review
 from attendlens.operators.facts import FACT_COLUMNS, fact_appointments
 from attendlens.plans.feeds import DEFAULT_AS_OF, StagedFeeds
-from attendlens.session import ensure_checkpoint_dir, publish_folder, workspace
+from attendlens.session import publish_folder, workspace
 from attendlens.sources import sinks
 
 MART_NAMES = (
@@ -115,12 +116,13 @@ def build_marts(
 def data_tests(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The sixteen data assertions over the built tables, one report row each.
 
-    The slot facts are checkpointed once (in the cluster's checkpoint folder)
-    and every assertion reads that copy.
+    The slot facts are written once, in the shared working folder, and every
+    assertion reads the columns it needs from there.
     """
-    ensure_checkpoint_dir(spark)
     feeds = StagedFeeds(spark, root)
-    facts = feeds.facts.checkpoint(eager=True)
+    path = workspace(spark, "checked_facts")
+    feeds.facts.write.parquet(path)
+    facts = spark.read.schema(feeds.facts.schema).parquet(path)
     frames = build_mart_frames(facts, as_of)
     return checks.data_assertions(
         feeds.patients,
@@ -138,9 +140,12 @@ def publish_if_checks_pass(
     publish_root: str,
     as_of: dt.datetime = DEFAULT_AS_OF,
     warn_only: frozenset[str] | set[str] = frozenset(),
+    own_checks: Sequence[checks.TableCheck] = (),
 ) -> tuple[bool, DataFrame]:
     """Build a run, check it, and commit only if no error-level assertion fails.
 
+    ``own_checks`` run beside the standard assertions, over the six marts and
+    the staged ``patients`` and ``doctors`` by name.
     Returns whether the run was published and the assertion report. The
     assertions read the run's written tables, so what is checked is exactly
     what would be published.
@@ -159,6 +164,9 @@ def publish_if_checks_pass(
         written["reconciliation_bridge"],
         warn_only=warn_only,
     )
+    if own_checks:
+        tables = {**written, "patients": feeds.patients, "doctors": feeds.doctors}
+        report = report.unionByName(checks.run_checks(tables, own_checks))
     failing = report.filter((F.col("severity") == "error") & (F.col("failing_rows") > 0)).limit(1).count()
     if failing:
         return False, report

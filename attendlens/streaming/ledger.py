@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from attendlens.operators import review
+from attendlens.session import ensure_checkpoint_dir
 from attendlens.sources.feeds import CONFIRMED_LEDGER, REVIEW_DECISIONS
 from attendlens.sources.sinks import read_ledger
 
@@ -36,20 +37,16 @@ def start_ledger_stream(
     """Start appending decisions landing in ``landing_dir`` to the ledger folder.
 
     ``queued_ids`` holds the ``appointment_id`` of every slot in the review
-    queue; it is a static frame joined to each micro-batch.
+    queue; it is computed once, before the stream starts. The ledger folder
+    need not exist yet.
     """
-    queued = queued_ids.select("appointment_id").distinct()
+    ensure_checkpoint_dir(spark)
+    queued = queued_ids.select("appointment_id").distinct().checkpoint(eager=True)
+    with_batch = T.StructType([*CONFIRMED_LEDGER.fields, T.StructField("batch", T.StringType())])
 
     def append(batch: DataFrame, batch_id: int) -> None:
         own = f"{BATCH_PREFIX}{batch_id:020d}"
-        existing = (
-            spark.read.schema(
-                T.StructType(list(CONFIRMED_LEDGER.fields) + [T.StructField("batch", T.StringType())])
-            )
-            .parquet(ledger_root)
-            .filter(F.col("batch") != own)
-            .select("appointment_id")
-        )
+        existing = read_ledger(spark, ledger_root, with_batch).filter(F.col("batch") != own).select("appointment_id")
         as_of = batch.agg(F.max("confirmed_at")).first()[0]
         if as_of is None:
             return

@@ -10,19 +10,17 @@ batch) and then refreshes only the slots it affects:
 * slots whose billing lines it carries.
 
 Refreshed fact rows go to an upsert log keyed by slot, so a slot's rows are
-replaced in place. The monthly mart is maintained by deltas: the refreshed
-slots' new rows are counted in, their previous rows counted out, and only the
-touched (month, location, specialty, type) keys are rewritten. All counts are
-additive, so this equals recomputing the mart from the whole fact.
-
-Each refresh takes a version from the clock before it reads the stores, so
-when two streams refresh the same slot the later refresh, which saw every
-earlier append, wins.
+replaced in place. The months that any version of these slots was in are then
+counted anew from the fact. A batch that is run again after a stop, even one
+between the two writes, therefore ends with the same mart.
+
+Refreshes of one store take turns, each with the next version, so both streams
+must run in one application and share the ``SlotFactStore``.
 """
 
 from __future__ import annotations
 
-import time
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,6 +75,7 @@ class SlotFactStore:
         self.patients = patients
         self.doctors = doctors
         self.static_billing = static_billing
+        self._refreshing = threading.Lock()
 
     # ------------------------------------------------------------ stores
     def _read_store(self, name: str, schema: T.StructType) -> DataFrame:
@@ -130,38 +129,39 @@ class SlotFactStore:
 
     # ----------------------------------------------------------- refresh
     def refresh(self, affected: DataFrame) -> None:
-        """Recompute the fact rows of the affected slot ids and the touched month keys."""
-        version = time.time_ns()
-        ids = affected.select("appointment_id").filter(F.col("appointment_id").isNotNull()).distinct()
-        ids = ids.checkpoint(eager=True)
-        all_slots = stage_appointments(self.slots())
-        slots = all_slots.join(ids, "appointment_id", "left_semi")
-        billing = stage_billing(self.billing().join(ids, "appointment_id", "left_semi"))
-        new_rows = fact_appointments(build_facts(slots, billing, self.patients, self.doctors, all_slots))
-        old_rows = self.current_fact(only=ids)
-        old_counts = _month_counts(old_rows, -1).checkpoint(eager=True)
-        changelog.write_version(new_rows, self.fact_log, version)
-        new_counts = _month_counts(
-            changelog.read_log(self.spark, self.fact_log, self.fact_schema())
-            .filter(F.col(changelog.VERSION) == version)
-            .drop(changelog.VERSION),
-            1,
+        """Recompute the fact rows of the affected slot ids, then the months they are or were in."""
+        with self._refreshing:
+            version = self._next_version()
+            ids = affected.select("appointment_id").filter(F.col("appointment_id").isNotNull()).distinct()
+            ids = ids.checkpoint(eager=True)
+            all_slots = stage_appointments(self.slots())
+            slots = all_slots.join(ids, "appointment_id", "left_semi")
+            billing = stage_billing(self.billing().join(ids, "appointment_id", "left_semi"))
+            new_rows = fact_appointments(build_facts(slots, billing, self.patients, self.doctors, all_slots))
+            changelog.write_version(new_rows, self.fact_log, version)
+            changelog.write_version(self._recount(ids), self.month_log, version)
+
+    def _next_version(self) -> int:
+        """One more than any version in the logs, also after a stop between their writes."""
+        newest = changelog.read_log(self.spark, self.fact_log, self.fact_schema()).agg(F.max(changelog.VERSION)).first()[0]
+        return (newest or 0) + 1
+
+    def _recount(self, ids: DataFrame) -> DataFrame:
+        """Month counts, from the whole fact, of every key that any version of the slots had."""
+        log = changelog.read_log(self.spark, self.fact_log, self.fact_schema())
+        touched = (
+            log.join(ids, "appointment_id", "left_semi")
+            .select(*[F.col(k).alias(f"_{k}") for k in marts.MONTH_KEYS])
+            .distinct()
+            .checkpoint(eager=True)
         )
-        keys = ["appointment_month", "location", "specialty", "appointment_type"]
-        delta = new_counts.unionByName(old_counts)
-        touched = delta.select(*keys).distinct()
-        cond = None
-        current = self.current_month_counts()
-        for k in keys:
-            term = current[k].eqNullSafe(touched[k])
-            cond = term if cond is None else cond & term
-        previous = current.join(touched, cond, "left_semi")
-        totals = (
-            previous.unionByName(delta)
-            .groupBy(*keys)
-            .agg(*[F.sum(c).cast(T.LongType()).alias(c) for c in _COUNTS])
+        same_key = F.expr(" AND ".join(f"{k} <=> _{k}" for k in marts.MONTH_KEYS))
+        members = log.join(touched, same_key, "left_semi").select("appointment_id").distinct()
+        counts = _month_counts(self.current_fact(only=members).join(touched, same_key, "left_semi"))
+        return touched.join(counts, same_key, "left").select(
+            *[F.col(f"_{k}").alias(k) for k in marts.MONTH_KEYS],
+            *[F.coalesce(c, F.lit(0)).cast(T.LongType()).alias(c) for c in _COUNTS],
         )
-        changelog.write_version(totals, self.month_log, version)
 
     # ----------------------------------------------------- batch handlers
     def on_slots(self, batch: DataFrame, batch_id: int) -> None:
@@ -178,11 +178,8 @@ class SlotFactStore:
         self.refresh(batch.select("appointment_id"))
 
 
-def _month_counts(fact: DataFrame, sign: int) -> DataFrame:
-    counts = fact.groupBy(*marts.MONTH_KEYS).agg(*marts.status_counts())
-    return counts.select(
-        *marts.MONTH_KEYS, *[(F.col(c) * F.lit(sign)).cast(T.LongType()).alias(c) for c in _COUNTS]
-    )
+def _month_counts(fact: DataFrame) -> DataFrame:
+    return fact.groupBy(*marts.MONTH_KEYS).agg(*marts.status_counts())
 
 
 def monthly_rates(counts: DataFrame) -> DataFrame:

@@ -10,7 +10,9 @@ import datetime as dt
 import math
 
 import duckdb
+import pytest
 
+from attendlens.operators import checks
 from attendlens.plans import expected_sql, jobs
 from attendlens.plans.publish import MART_NAMES, publish_if_checks_pass, run_checks_publish_guard
 from attendlens.sources import sinks
@@ -75,9 +77,9 @@ def test_guard_keeps_previous_marts_when_an_assertion_fails(spark, sf001, scratc
     rows = {r.mart: r for r in run_checks_publish_guard(spark, sf001).collect()}
     assert set(rows) == set(MART_NAMES)
     assert all(r.readers_consistent for r in rows.values())
-    if any(r.failed_error_checks > 0 for r in rows.values()):
-        assert not any(r.published for r in rows.values())
-        assert all(r.rows_before == r.rows_after for r in rows.values())
+    # The feed repeats slot ids, so an assertion always fails on it.
+    assert all(r.failed_error_checks > 0 and not r.published for r in rows.values())
+    assert all(r.rows_before == r.rows_after for r in rows.values())
 
 
 def test_guard_publishes_when_nothing_fails_at_error_level(spark, sf0001, scratch_dir):
@@ -86,3 +88,19 @@ def test_guard_publishes_when_nothing_fails_at_error_level(spark, sf0001, scratc
     assert published
     assert sinks.read_mart(spark, scratch_dir, "reconciliation_bridge").count() == 1
     assert {r.severity for r in report.collect() if r.test_name in failing} <= {"warn"}
+
+
+@pytest.mark.parametrize("severity", ["error", "warn"])
+def test_own_checks_block_publishing_at_error_level_only(spark, sf0001, scratch_dir, severity):
+    own = [
+        checks.TableCheck("no_marts_row", lambda tables: tables["reconciliation_bridge"], severity),
+        checks.TableCheck("nothing_wrong", lambda tables: tables["doctors"].limit(0)),
+    ]
+    published, report = publish_if_checks_pass(
+        spark, sf0001, scratch_dir, warn_only=set(checks.ASSERTIONS), own_checks=own
+    )
+    assert published == (severity == "warn")
+    found = {r.test_name: (r.failing_rows, r.severity) for r in report.collect()}
+    assert found["no_marts_row"] == (1, severity) and found["nothing_wrong"] == (0, "error")
+    assert len(found) == len(checks.ASSERTIONS) + 2
+    assert (sinks.current_run(spark, scratch_dir) is not None) == published
