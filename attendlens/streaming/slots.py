@@ -21,6 +21,7 @@ must run in one application and share the ``SlotFactStore``.
 from __future__ import annotations
 
 import threading
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,6 +106,7 @@ class SlotFactStore:
     def month_log(self) -> str:
         return f"{self.root}/month_counts"
 
+    @cached_property
     def fact_schema(self) -> T.StructType:
         return fact_appointments(
             build_facts(
@@ -117,7 +119,7 @@ class SlotFactStore:
 
     def current_fact(self, only: DataFrame | None = None) -> DataFrame:
         """The maintained fact, or only the rows of the slot ids in ``only``."""
-        return changelog.current(self.spark, self.fact_log, self.fact_schema(), ["appointment_id"], only)
+        return changelog.current(self.spark, self.fact_log, self.fact_schema, ["appointment_id"], only)
 
     def current_month_counts(self) -> DataFrame:
         return changelog.current(
@@ -143,12 +145,12 @@ class SlotFactStore:
 
     def _next_version(self) -> int:
         """One more than any version in the logs, also after a stop between their writes."""
-        newest = changelog.read_log(self.spark, self.fact_log, self.fact_schema()).agg(F.max(changelog.VERSION)).first()[0]
+        newest = changelog.read_log(self.spark, self.fact_log, self.fact_schema).agg(F.max(changelog.VERSION)).first()[0]
         return (newest or 0) + 1
 
     def _recount(self, ids: DataFrame) -> DataFrame:
         """Month counts, from the whole fact, of every key that any version of the slots had."""
-        log = changelog.read_log(self.spark, self.fact_log, self.fact_schema())
+        log = changelog.read_log(self.spark, self.fact_log, self.fact_schema)
         touched = (
             log.join(ids, "appointment_id", "left_semi")
             .select(*[F.col(k).alias(f"_{k}") for k in marts.MONTH_KEYS])
