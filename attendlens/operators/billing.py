@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from attendlens.functions.expressions import count_where, month_start
+from attendlens.functions.expressions import clean_lower, count_where, month_start
 
 
 def late_claim_postings(billing: DataFrame) -> DataFrame:
@@ -48,3 +50,38 @@ def billing_status_conflicts(fact: DataFrame) -> DataFrame:
         fact.select("appointment_id", "location", "final_status", "total_billed", conflict.alias("conflict"))
         .filter(F.col("conflict").isNotNull())
     )
+
+
+def missing_charges(
+    appts: DataFrame, billing: DataFrame, as_of: dt.datetime, min_age_days: int = 90
+) -> DataFrame:
+    """Attended visits without an office-visit charge ``min_age_days`` later, with the usual amount.
+
+    ``appts`` are staged slots, ``billing`` the feed's own lines. A charge on
+    any submission of the same visit will do. The expected amount is the mean
+    office-visit charge of attended slots of that type.
+    """
+    details = ["patient_id", "doctor_id", "location", "appointment_type", "scheduled_for"]
+    office_visits = billing.distinct().filter(clean_lower("line_type") == "office_visit").select(
+        "appointment_id", "billed_amount"
+    )
+    charged = (
+        appts.select("appointment_id", *details)
+        .join(office_visits, "appointment_id", "left_semi")
+        .select(*[F.col(c).alias(f"charged_{c}") for c in details])
+        .distinct()
+    )
+    attended = appts.filter("canonical_status = 'attended'")
+    cutoff = F.lit(as_of - dt.timedelta(days=min_age_days)).cast("timestamp_ntz")
+    unbilled = (
+        attended.filter(F.col("scheduled_for") <= cutoff)
+        .select("appointment_id", *details)
+        .distinct()
+        .join(charged, [F.col(c).eqNullSafe(F.col(f"charged_{c}")) for c in details], "left_anti")
+    )
+    amounts = (
+        office_visits.join(attended.select("appointment_id", "appointment_type").distinct(), "appointment_id")
+        .groupBy(F.col("appointment_type").alias("billed_type"))
+        .agg(F.expr("CAST(sum(billed_amount) AS DOUBLE) / count(billed_amount) AS expected_amount"))
+    )
+    return unbilled.join(amounts, F.col("appointment_type").eqNullSafe(F.col("billed_type")), "left").drop("billed_type")

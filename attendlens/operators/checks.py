@@ -154,11 +154,15 @@ def feed_freshness(
 
 @dataclass(frozen=True)
 class TableCheck:
-    """A named rule over any tables: ``failing`` takes them by name and returns the rows that break it."""
+    """A named rule over any tables: ``failing`` takes them by name and returns the rows that break it.
+
+    ``table`` names the table that the rule guards, where tables are published one by one.
+    """
 
     name: str
     failing: Callable[[Mapping[str, DataFrame]], DataFrame]
     severity: str = "error"
+    table: str | None = None
 
     def __post_init__(self) -> None:
         if self.severity not in ("error", "warn"):
@@ -178,6 +182,35 @@ def run_checks(tables: Mapping[str, DataFrame], table_checks: Sequence[TableChec
     return reduce(DataFrame.unionByName, rows)
 
 
+#: Rules for the feeds that clinics and reviewers key by hand.
+FEED_CHECKS = (
+    TableCheck(
+        "ledger_slot_unique", lambda t: check_unique(t["confirmed_ledger"], "appointment_id"), "error", "confirmed_ledger"
+    ),
+    TableCheck(
+        "ledger_times_ordered", lambda t: t["confirmed_ledger"].filter("confirmed_at > appended_at"), "error",
+        "confirmed_ledger",
+    ),
+    TableCheck(
+        "billing_slot_known",
+        lambda t: check_relationship(t["billing_lines"], "appointment_id", t["appointments"], "appointment_id"),
+        "warn", "billing_lines",
+    ),
+    TableCheck(
+        "billing_amount_set", lambda t: check_not_null(t["billing_lines"], "billed_amount"), "warn", "billing_lines"
+    ),
+    TableCheck(
+        "decision_slot_known",
+        lambda t: check_relationship(t["review_decisions"], "appointment_id", t["appointments"], "appointment_id"),
+        "error", "review_decisions",
+    ),
+    TableCheck(
+        "decision_status_set", lambda t: check_not_null(t["review_decisions"], "confirmed_status"), "warn",
+        "review_decisions",
+    ),
+)
+
+
 def _duplicates(df: DataFrame, column: str, name: str) -> DataFrame:
     return check_unique(df, column).agg(F.count(F.lit(1)).alias(name))
 
@@ -217,16 +250,19 @@ def data_assertions(
     Each table is scanned once for all of its row-level rules (one fused
     aggregation), plus once per uniqueness rule; the one-row results are
     combined and unpivoted, so only sixteen numbers ever leave the executors.
-    Assertions named in ``warn_only`` are reported with severity 'warn'.
+    Assertions named in ``warn_only`` are reported with severity 'warn'. In a
+    fact that marks human-confirmed rows, the two rules on how a keyed status
+    and its link go together pass over those: there, a reviewer decided.
     """
+    keyed = "NOT is_human_confirmed" if "is_human_confirmed" in fact.columns else "true"
     accepted = ", ".join(f"'{v}'" for v in P.CANONICAL_STATUSES)
     fact_rules = fact.agg(
         F.expr("count_if(appointment_id IS NULL) AS fact_id_not_null"),
         F.expr("count_if(patient_id IS NULL) AS fact_patient_not_null"),
         F.expr("count_if(final_status IS NULL) AS fact_status_not_null"),
         F.expr(f"count_if(final_status IS NOT NULL AND final_status NOT IN ({accepted})) AS fact_status_accepted"),
-        F.expr("count_if(is_confirmed_reschedule_origin AND is_intended_visit) AS origins_not_intended"),
-        F.expr("count_if(is_true_no_show AND rescheduled_to_id IS NOT NULL) AS no_show_unlinked"),
+        F.expr(f"count_if({keyed} AND is_confirmed_reschedule_origin AND is_intended_visit) AS origins_not_intended"),
+        F.expr(f"count_if({keyed} AND is_true_no_show AND rescheduled_to_id IS NOT NULL) AS no_show_unlinked"),
     )
     parts = [
         _duplicates(patients, "patient_id", "patients_id_unique"),

@@ -74,6 +74,16 @@ CONFIRMED_COLUMNS = [
     "queue_generated_at",
 ]
 
+CONFIRMATION_COLUMNS = [
+    "appointment_id",
+    "patient_id",
+    "appointment_month",
+    "final_status",
+    "is_true_no_show",
+    "is_intended_visit",
+    "is_human_confirmed",
+]
+
 LEDGER_COLUMNS = ["appointment_id", "confirmed_status", "confirmed_by", "confirmed_at", "appended_at"]
 
 
@@ -184,15 +194,7 @@ def corrected_fact(fact: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def apply_confirmations(fact: DataFrame, ledger: DataFrame) -> DataFrame:
     """Confirmed flagged slots take the reviewer's status and re-enter the rates."""
-    return corrected_fact(fact, ledger).select(
-        "appointment_id",
-        "patient_id",
-        "appointment_month",
-        "final_status",
-        "is_true_no_show",
-        "is_intended_visit",
-        "is_human_confirmed",
-    )
+    return corrected_fact(fact, ledger).select(*CONFIRMATION_COLUMNS)
 
 
 def open_queue(queue: DataFrame, ledger: DataFrame, as_of: dt.datetime) -> DataFrame:

@@ -47,6 +47,13 @@ def patient_roster_dedup(patients: DataFrame) -> DataFrame:
     )
 
 
+def latest_provider_records(doctors: DataFrame) -> DataFrame:
+    """One record per provider: the one hired last, of those the last by name and the other columns."""
+    others = [c for c in doctors.columns if c not in ("doctor_id", "hired_at")]
+    latest = doctors.groupBy("doctor_id").agg(F.max(F.struct("hired_at", *others)).alias("latest"))
+    return latest.select("doctor_id", "latest.*").select(doctors.columns)
+
+
 def inactive_provider_activity(doctors: DataFrame, appts: DataFrame) -> DataFrame:
     """Slot volume of providers flagged inactive, one row per such roster row.
 

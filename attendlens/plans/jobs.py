@@ -2,21 +2,22 @@
 and returns the job's result as a lazy DataFrame.
 
 ``feed_root`` holds one Parquet dataset per feed: ``patients``, ``doctors``,
-``appointments``, ``billing_lines``, ``review_decisions`` and
-``confirmed_ledger`` (``<feed_root>/<name>.parquet``). Jobs that depend on
+``appointments``, ``billing_lines``, ``review_decisions``,
+``confirmed_ledger`` and ``provider_slots`` (``<feed_root>/<name>.parquet``). Jobs that depend on
 the run time take ``as_of`` (default: the 06:00 daily run after the last load).
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attendlens.functions import policy as P
 from attendlens.operators import billing as billing_ops
-from attendlens.operators import checks, links, marts, review, roster
+from attendlens.operators import capacity, checks, extract, links, marts, returns, review, roster
 from attendlens.operators.facts import billing_signals as billing_signals_op
 from attendlens.plans.feeds import DEFAULT_AS_OF, StagedFeeds
 from attendlens.plans.publish import replace_table
@@ -465,3 +466,49 @@ def policy_rate_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Per month: naive, implemented true, written-policy and human-confirmed rates."""
     feeds = StagedFeeds(spark, root)
     return marts.policy_rate_comparison(feeds.fact, feeds.ledger)
+
+
+def publish_checked_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Check the ledger, billing lines and decisions, and publish those without an error; one row per check."""
+    from attendlens.plans import publish
+
+    feeds = StagedFeeds(spark, root)
+    tables = {name: feeds.raw(name) for name in ("confirmed_ledger", "billing_lines", "review_decisions")}
+    return publish.publish_checked_tables(tables, checks.FEED_CHECKS, {"appointments": feeds.raw("appointments")})
+
+
+def provider_utilisation(spark: SparkSession, root: str) -> DataFrame:
+    """Offered, booked, attended and open hours per provider and week, to find idle providers and empty chairs."""
+    feeds = StagedFeeds(spark, root)
+    return capacity.provider_utilisation(feeds.raw("provider_slots"), feeds.raw("appointments"), feeds.raw("doctors"))
+
+
+def overbooking_plan(spark: SparkSession, root: str, max_risk: float = 0.05) -> DataFrame:
+    """Extra patients that each clinic session can book at little risk of overcrowding."""
+    return capacity.overbooking_plan(StagedFeeds(spark, root).appointments, max_risk)
+
+
+def patient_return_rates(
+    spark: SparkSession, root: str, data_end: dt.datetime = dt.datetime(2025, 1, 1)
+) -> DataFrame:
+    """How often patients attend again after a missed visit, beside those who attended."""
+    feeds = StagedFeeds(spark, root)
+    return returns.patient_return_rates(feeds.appointments, feeds.patients, data_end)
+
+
+def missing_charges(
+    spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, min_age_days: int = 90
+) -> DataFrame:
+    """Attended visits that were never charged, with the amount to expect."""
+    feeds = StagedFeeds(spark, root)
+    return billing_ops.missing_charges(feeds.appointments, feeds.raw("billing_lines"), as_of, min_age_days)
+
+
+def research_extract(
+    spark: SparkSession, root: str, secret: bytes | None = None, min_patients: int = 11
+) -> DataFrame:
+    """De-identified visits to share; without a ``secret``, codes can't be linked to those of other extracts."""
+    feeds = StagedFeeds(spark, root)
+    return extract.research_extract(
+        feeds.appointments, feeds.patients, secret or secrets.token_bytes(32), min_patients
+    )

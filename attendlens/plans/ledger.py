@@ -41,13 +41,16 @@ def append_decisions(
 ) -> DataFrame:
     """Append this run's new decisions to the ledger and return the appended rows."""
     feeds = StagedFeeds(spark, feed_root)
+    return append_for_queue(review.review_queue(feeds.queue_facts, as_of), feeds.decisions, ledger_root, as_of)
+
+
+def append_for_queue(queue: DataFrame, decisions: DataFrame, ledger_root: str, as_of: dt.datetime) -> DataFrame:
+    """Append the decisions on queued slots that the ledger lacks; returns the appended rows."""
+    spark = queue.sparkSession
     ledger = read_ledger(spark, ledger_root)
-    queue = review.review_queue(feeds.queue_facts, as_of)
-    chosen = review.choose_decisions(feeds.decisions, queue, as_of)
-    additions = review.ledger_additions(chosen, ledger, as_of)
+    additions = review.ledger_additions(review.choose_decisions(decisions, queue, as_of), ledger, as_of)
     previous_rows = ledger.count()
     path = sinks.append_ledger_batch(additions, ledger_root, sinks.new_run_id(as_of))
-    current = read_ledger(spark, ledger_root)
-    if current.count() < previous_rows:
+    if read_ledger(spark, ledger_root).count() < previous_rows:
         raise LedgerShrunk(f"ledger under {ledger_root} holds fewer rows than before this run")
     return spark.read.schema(CONFIRMED_LEDGER).parquet(path)

@@ -10,7 +10,7 @@ committed runs, so a failure part-way leaves the previous marts in place.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,14 +51,20 @@ def build_mart_frames(facts: DataFrame, as_of: dt.datetime) -> dict[str, DataFra
     return {"fact_appointments": fact, **derived_marts(fact, as_of)}
 
 
-def _write_run(spark: SparkSession, feeds: StagedFeeds, publish_root: str, run_id: str, as_of: dt.datetime):
+def write_run(
+    fact: DataFrame, publish_root: str, run_id: str, derive: Callable[[DataFrame], dict[str, DataFrame]]
+) -> tuple[DataFrame, dict[str, str]]:
+    """Write the slot fact and the marts that ``derive`` makes of it, without committing them.
+
+    Returns the written fact and every mart's path.
+    """
     # The slot fact is computed once and written as the run's first mart; the
     # other five marts are derived from that written table.
-    fact_path = sinks.write_mart(feeds.fact, publish_root, run_id, "fact_appointments", "appointment_month")
+    fact_path = sinks.write_mart(fact, publish_root, run_id, "fact_appointments", "appointment_month")
     # Read back with the fact's own schema, so the month folders come back as
     # TIMESTAMP_NTZ rather than an inferred zoned timestamp.
-    fact = spark.read.schema(feeds.fact.schema).parquet(fact_path).select(*FACT_COLUMNS)
-    frames = derived_marts(fact, as_of)
+    fact = fact.sparkSession.read.schema(fact.schema).parquet(fact_path).select(*fact.columns)
+    frames = derive(fact)
     # The five writes are independent jobs over the same table; running them
     # from a small thread pool overlaps their scheduling and commit work.
     with ThreadPoolExecutor(max_workers=len(frames)) as pool:
@@ -108,7 +114,7 @@ def build_marts(
     """
     publish_root = publish_root or publish_folder(spark, "marts")
     run_id = sinks.new_run_id()
-    _, paths = _write_run(spark, StagedFeeds(spark, root), publish_root, run_id, as_of)
+    _, paths = write_run(StagedFeeds(spark, root).fact, publish_root, run_id, lambda fact: derived_marts(fact, as_of))
     sinks.commit_run(spark, publish_root, run_id, list(paths))
     return _row_counts(spark, paths)
 
@@ -152,7 +158,21 @@ def publish_if_checks_pass(
     """
     feeds = StagedFeeds(spark, root)
     run_id = sinks.new_run_id()
-    fact, paths = _write_run(spark, feeds, publish_root, run_id, as_of)
+    fact, paths = write_run(feeds.fact, publish_root, run_id, lambda fact: derived_marts(fact, as_of))
+    return commit_if_checks_pass(feeds, fact, paths, publish_root, run_id, warn_only, own_checks)
+
+
+def commit_if_checks_pass(
+    feeds: StagedFeeds,
+    fact: DataFrame,
+    paths: dict[str, str],
+    publish_root: str,
+    run_id: str,
+    warn_only: frozenset[str] | set[str] = frozenset(),
+    own_checks: Sequence[checks.TableCheck] = (),
+) -> tuple[bool, DataFrame]:
+    """Check what ``write_run`` wrote; make it current only if no error-level check fails."""
+    spark = feeds.spark
     written = {name: spark.read.parquet(path) for name, path in paths.items() if name != "fact_appointments"}
     written["fact_appointments"] = fact
     report = checks.data_assertions(
@@ -174,6 +194,46 @@ def publish_if_checks_pass(
     return True, report
 
 
+def publish_checked_tables(
+    tables: Mapping[str, DataFrame],
+    table_checks: Sequence[checks.TableCheck],
+    lookups: Mapping[str, DataFrame] | None = None,
+    publish_root: str | None = None,
+) -> DataFrame:
+    """Publish each of ``tables`` unless one of its own error-level checks fails.
+
+    Checks may also read ``lookups``, which aren't published. Each table is
+    written in full and checked as written; if it passes, it replaces its
+    version before, else readers keep that one. ``sinks.read_mart`` finds it
+    under ``<publish_root>/<name>``, by default ``session.publish_folder(spark, name)``.
+    Returns a row per check with its outcome: pass, or its severity.
+    """
+    if unknown := {c.table for c in table_checks} - set(tables):
+        raise ValueError(f"checks guard tables that are not published: {unknown}")
+    spark = next(iter(tables.values())).sparkSession
+    roots = {name: f"{publish_root}/{name}" if publish_root else publish_folder(spark, name) for name in tables}
+    run_id = sinks.new_run_id()
+    written = {
+        name: spark.read.schema(df.schema).parquet(sinks.write_mart(df, roots[name], run_id, name))
+        for name, df in tables.items()
+    }
+    failing = {
+        r["test_name"]: r["failing_rows"]
+        for r in (checks.run_checks({**(lookups or {}), **written}, table_checks).collect() if table_checks else ())
+    }
+    blocked = {c.table for c in table_checks if c.severity == "error" and failing[c.name]}
+    for name in tables:
+        if name not in blocked:
+            sinks.commit_run(spark, roots[name], run_id, [name])
+    return spark.createDataFrame(
+        [
+            (c.name, c.table, c.severity, failing[c.name], c.severity if failing[c.name] else "pass", c.table not in blocked)
+            for c in table_checks
+        ],
+        "check_name string, table_name string, severity string, failing_rows long, outcome string, is_published boolean",
+    )
+
+
 def run_checks_publish_guard(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Show the publish guard at work on the given feeds.
 

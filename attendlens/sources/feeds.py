@@ -81,6 +81,15 @@ CONFIRMED_LEDGER = T.StructType([
     T.StructField("appended_at", TS),
 ])
 
+PROVIDER_SLOTS = T.StructType([
+    T.StructField("place_id", T.LongType()),
+    T.StructField("doctor_id", T.LongType()),
+    T.StructField("location", T.StringType()),
+    T.StructField("starts_at", TS),
+    T.StructField("length_minutes", T.IntegerType()),
+    T.StructField("appointment_id", T.LongType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "patients": PATIENTS,
     "doctors": DOCTORS,
@@ -88,6 +97,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "billing_lines": BILLING_LINES,
     "review_decisions": REVIEW_DECISIONS,
     "confirmed_ledger": CONFIRMED_LEDGER,
+    "provider_slots": PROVIDER_SLOTS,
 }
 
 # Feeds carrying a load time, for restating marts as of an earlier load.

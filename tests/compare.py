@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-FEEDS = ("patients", "doctors", "appointments", "billing_lines", "review_decisions", "confirmed_ledger")
+FEEDS = ("patients", "doctors", "appointments", "billing_lines", "review_decisions", "confirmed_ledger", "provider_slots")
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:

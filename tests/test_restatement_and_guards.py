@@ -14,7 +14,7 @@ import pytest
 
 from attendlens.operators import checks
 from attendlens.plans import expected_sql, jobs
-from attendlens.plans.publish import MART_NAMES, publish_if_checks_pass, run_checks_publish_guard
+from attendlens.plans.publish import MART_NAMES, publish_checked_tables, publish_if_checks_pass, run_checks_publish_guard
 from attendlens.sources import sinks
 from tests.compare import FEEDS
 
@@ -104,3 +104,29 @@ def test_own_checks_block_publishing_at_error_level_only(spark, sf0001, scratch_
     assert found["no_marts_row"] == (1, severity) and found["nothing_wrong"] == (0, "error")
     assert len(found) == len(checks.ASSERTIONS) + 2
     assert (sinks.current_run(spark, scratch_dir) is not None) == published
+
+
+def test_tables_are_published_one_by_one(spark, scratch_dir):
+    def publish(*ledger_ids):
+        tables = {
+            "ledger": spark.createDataFrame([(i,) for i in ledger_ids], "slot long"),
+            "lines": spark.createDataFrame([(1, None), (2, 5), (2, 5)], "slot long, amount long"),
+        }
+        known = {"slots": spark.createDataFrame([(1,), (None,)], "slot long")}
+        own = [
+            checks.TableCheck("unique", lambda t: checks.check_unique(t["ledger"], "slot"), "error", "ledger"),
+            checks.TableCheck("known", lambda t: checks.check_relationship(t["lines"], "slot", t["slots"], "slot"), "warn", "lines"),
+            checks.TableCheck("set", lambda t: checks.check_not_null(t["ledger"], "slot"), "warn", "ledger"),
+        ]
+        rows = publish_checked_tables(tables, own, known, scratch_dir).collect()
+        kept = [r.slot for r in sinks.read_mart(spark, f"{scratch_dir}/ledger", "ledger").collect()]
+        return {tuple(r) for r in rows}, sorted(kept, key=str)
+
+    lines = ("known", "lines", "warn", 2, "warn", True)
+    assert publish(1, 2, None) == (
+        {("unique", "ledger", "error", 0, "pass", True), ("set", "ledger", "warn", 1, "warn", True), lines}, [1, 2, None]
+    )
+    assert publish(3, 3, 3, 4, None, None) == (
+        {("unique", "ledger", "error", 1, "error", False), ("set", "ledger", "warn", 2, "warn", False), lines}, [1, 2, None]
+    )
+    assert publish(9)[1] == [9]
