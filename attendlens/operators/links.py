@@ -64,9 +64,12 @@ def reschedule_chains(appts: DataFrame, targets_from: DataFrame | None = None) -
     while ``appts`` holds only the slots being refreshed).
     """
     slim = ["appointment_id", "patient_id", "scheduled_for", "canonical_status", "rescheduled_to_id",
-            "rescheduled_from_id", "is_confirmed_reschedule_origin"]
-    linked = validate_links(
-        appts.select(*slim), targets_from=(targets_from.select(*slim) if targets_from is not None else None)
+            "rescheduled_from_id", "has_rescheduled_status"]
+    # Slots without a forward link match nothing, so one pass serves both roles.
+    return validate_links(
+        appts.select(*slim),
+        origins="has_rescheduled_status",
+        targets_from=(targets_from.select(*slim) if targets_from is not None else None),
     ).selectExpr(
         "origin_id AS appointment_id",
         "target_id AS target_appointment_id",
@@ -76,85 +79,67 @@ def reschedule_chains(appts: DataFrame, targets_from: DataFrame | None = None) -
         "t.canonical_status AS target_status",
         "is_chain_validated",
         "is_broken_chain",
-        "'reschedule_origin' AS chain_role",
+        "if(target_id IS NULL, 'status_only_mismatch', 'reschedule_origin') AS chain_role",
     )
-    status_only = appts.filter("has_rescheduled_status AND NOT has_rescheduled_to_link").selectExpr(
-        "appointment_id",
-        "CAST(NULL AS BIGINT) AS target_appointment_id",
-        "patient_id",
-        "scheduled_for AS original_scheduled_for",
-        "CAST(NULL AS TIMESTAMP_NTZ) AS target_scheduled_for",
-        "CAST(NULL AS STRING) AS target_status",
-        "false AS is_chain_validated",
-        "true AS is_broken_chain",
-        "'status_only_mismatch' AS chain_role",
-    )
-    return linked.unionByName(status_only)
 
 
 def classify_links(appts: DataFrame) -> DataFrame:
-    """Every forward and backward link with its class, in one pass.
+    """Forward (``fwd``) and backward (``bwd``) links with their class and how many rows hold them (``n``).
 
     A link is dangling when its id matches no slot, cross-patient when it
     matches only slots of another (or no) patient, non-reciprocal when a
     same-patient slot matches but none points back, and valid otherwise.
-    Targets are summarised per (linking slot, patient, target id, direction)
-    before they meet the links again, so a target id repeated many times
-    never multiplies the linking rows and each link lands in exactly one class.
+    Equal links are counted before they meet their targets and each is
+    classed once, so neither repeated rows nor repeated targets multiply.
+    Every location and status has one more row, without a direction.
     """
-    links = appts.filter("rescheduled_to_id IS NOT NULL").selectExpr(
-        "location", "raw_status", "appointment_id", "patient_id", "rescheduled_to_id AS _target", "'fwd' AS dir"
-    ).unionByName(
-        appts.filter("rescheduled_from_id IS NOT NULL").selectExpr(
-            "location", "raw_status", "appointment_id", "patient_id", "rescheduled_from_id AS _target", "'bwd' AS dir"
+    links = (
+        appts.selectExpr(
+            "location", "raw_status",
+            """stack(3, 'fwd', appointment_id, patient_id, rescheduled_to_id,
+                'bwd', appointment_id, patient_id, rescheduled_from_id,
+                NULL, NULL, NULL, NULL) AS (dir, appointment_id, patient_id, _target)""",
         )
+        .filter("dir IS NULL OR _target IS NOT NULL")
+        .groupBy("location", "raw_status", "dir", "appointment_id", "patient_id", "_target")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
     targets = appts.selectExpr(
         "appointment_id AS _t_id", "patient_id AS _t_patient", "rescheduled_to_id AS _t_to", "rescheduled_from_id AS _t_from"
     )
-    link_keys = links.select("appointment_id", "patient_id", "_target", "dir").distinct()
-    same_patient = (
-        link_keys.join(targets, F.expr("_target = _t_id AND patient_id = _t_patient"), "inner")
-        .groupBy("appointment_id", "patient_id", "_target", "dir")
+    return (
+        links.join(targets, F.expr("_target = _t_id"), "left")
+        .groupBy(*links.columns)
         .agg(
+            F.expr("count(_t_id) > 0 AS _exists"),
+            F.expr("coalesce(bool_or(patient_id = _t_patient), false) AS _same_patient"),
             F.expr(
-                "bool_or(CASE WHEN dir = 'fwd' THEN _t_from = appointment_id ELSE _t_to = appointment_id END) "
+                "coalesce(bool_or(patient_id = _t_patient AND if(dir = 'fwd', _t_from, _t_to) = appointment_id), false) "
                 "AS _reciprocal"
-            )
+            ),
         )
-        .withColumn("_same_patient", F.lit(True))
-    )
-    existing = targets.select(F.col("_t_id").alias("_target")).distinct().withColumn("_exists", F.lit(True))
-    return (
-        links.join(existing, "_target", "left")
-        .join(same_patient, ["appointment_id", "patient_id", "_target", "dir"], "left")
         .selectExpr(
             "location",
             "raw_status",
             "dir",
-            "CASE WHEN _exists IS NULL THEN 'dangling' "
-            "WHEN _same_patient IS NULL THEN 'cross_patient' "
-            "WHEN NOT coalesce(_reciprocal, false) THEN 'non_reciprocal' "
-            "ELSE 'valid' END AS cls",
+            "n",
+            "CASE WHEN NOT _exists THEN 'dangling' WHEN NOT _same_patient THEN 'cross_patient' "
+            "WHEN NOT _reciprocal THEN 'non_reciprocal' ELSE 'valid' END AS cls",
         )
     )
 
 
 def link_integrity(appts: DataFrame) -> DataFrame:
-    """Forward and backward link reliability per location and keyed status."""
-    # Every (location, status) present gets a row, with zeros where it has no
-    # link: the key rows enter the same aggregation with no direction.
-    keys = appts.selectExpr("location", "raw_status", "CAST(NULL AS STRING) AS dir", "CAST(NULL AS STRING) AS cls")
+    """Forward and backward link reliability per location and keyed status, zeros where there are no links."""
     counts = []
-    for direction in ("fwd", "bwd"):
-        prefix = direction
-        total = "forward_links" if direction == "fwd" else "backward_links"
-        counts.append(F.expr(f"count_if(dir = '{direction}') AS {total}"))
+    for direction, total in (("fwd", "forward_links"), ("bwd", "backward_links")):
+        counts.append(F.expr(f"coalesce(sum(n) FILTER (WHERE dir = '{direction}'), 0) AS {total}"))
         for cls in ("valid", "dangling", "cross_patient", "non_reciprocal"):
-            counts.append(F.expr(f"count_if(dir = '{direction}' AND cls = '{cls}') AS {prefix}_{cls}"))
+            counts.append(
+                F.expr(f"coalesce(sum(n) FILTER (WHERE dir = '{direction}' AND cls = '{cls}'), 0) AS {direction}_{cls}")
+            )
     return (
         classify_links(appts)
-        .unionByName(keys)
         .groupBy("location", "raw_status")
         .agg(*counts)
         .selectExpr("*", f"{pct_sql('fwd_valid + bwd_valid', 'forward_links + backward_links')} AS valid_link_pct")

@@ -115,19 +115,21 @@ def review_queue(facts: DataFrame, as_of: dt.datetime) -> DataFrame:
     )
 
 
-def choose_decisions(decisions: DataFrame, queue: DataFrame, as_of: dt.datetime) -> DataFrame:
+def choose_decisions(decisions: DataFrame, queue: DataFrame | None, as_of: dt.datetime) -> DataFrame:
     """Earliest valid decision per queued slot entered at or before ``as_of``.
 
+    Without a ``queue``, any slot's: for callers that join the queue themselves.
+
     Valid means the status, trimmed of spaces and lower-cased, is a decision
     status. Ties on time go to the smallest reviewer name, then status.
     """
-    queued = queue.select("appointment_id").distinct()
     candidates = (
         decisions.filter(F.col("confirmed_at") <= _ts(as_of))
         .withColumn("_status", clean_lower("confirmed_status"))
         .filter(F.col("_status").isin(*P.DECISION_STATUSES))
-        .join(queued, "appointment_id", "left_semi")
     )
+    if queue is not None:
+        candidates = candidates.join(queue.select("appointment_id").distinct(), "appointment_id", "left_semi")
     best = candidates.groupBy("appointment_id").agg(
         F.min(F.struct("confirmed_at", "confirmed_by", "_status")).alias("_best")
     )

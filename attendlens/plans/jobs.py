@@ -138,7 +138,7 @@ def confirmed_reviews(spark: SparkSession, root: str, as_of: dt.datetime = DEFAU
     """Queue rows with their chosen reviewer decision."""
     feeds = StagedFeeds(spark, root)
     queue = review.review_queue(feeds.queue_facts, as_of)
-    return review.confirmed_reviews(queue, review.choose_decisions(feeds.decisions, queue, as_of))
+    return review.confirmed_reviews(queue, review.choose_decisions(feeds.decisions, None, as_of))
 
 
 def ledger_append(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -425,7 +425,7 @@ def review_outcome_model(spark: SparkSession, root: str, as_of: dt.datetime = DE
 
     feeds = StagedFeeds(spark, root)
     queue = review.review_queue(feeds.queue_facts, as_of)
-    reviews = review.confirmed_reviews(queue, review.choose_decisions(feeds.decisions, queue, as_of))
+    reviews = review.confirmed_reviews(queue, review.choose_decisions(feeds.decisions, None, as_of))
     return models.review_outcome_suggestions(reviews, queue)
 
 

@@ -124,3 +124,9 @@ def test_hot_patient_partition_is_split(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("name, most", [("reschedule_chains", 2), ("apply_confirmations", 4), ("link_integrity", 2), ("confirmed_reviews", 4)])
+def test_slots_are_scanned_few_times(spark, sf001, name, most):
+    scans = [line for line in plan_text(getattr(jobs, name)(spark, sf001)).splitlines() if line.startswith("Location:")]
+    assert 0 < sum("appointments.parquet" in line for line in scans) <= most
