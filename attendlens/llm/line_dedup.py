@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from attendlens.llm.columns import fresh_name
 
 DEFAULT_MAX_SHARE = 0.05
-DEFAULT_MIN_PAGES = 10
+#: Two pages with a common line may be copies of each other, which would both lose their text.
+DEFAULT_MIN_PAGES = 3
 #: Parts that each site's pages are dealt to when they meet the site's list.
 SITE_PARTS = 64
 

@@ -72,6 +72,21 @@ def test_line_dedup_by_site_share(spark):
             assert (row["text"], row["n"]) == ("\n".join(kept), text.count("Menu"))
 
 
+def test_small_and_large_sites_lose_the_same_lines(spark):
+    # Of each site's pages, 15% have the menu and 5% the note; the pair of copies is on a site of its own.
+    rows = [
+        (site, "\n".join(["Menu"] * (i % 20 < 3) + ["Note"] * (i % 20 == 5) + [f"own {i}"]))
+        for site, pages in (("small", 20), ("large", 400)) for i in range(pages)
+    ] + [("pair", "Menu\nsame")] * 2
+    cleaned = line_dedup.drop_boilerplate(spark.createDataFrame(rows, "source string, text string")).collect()
+    left = {site: {line for r in cleaned if r["source"] == site for line in r["text"].split("\n")} for site, _ in rows}
+    assert left == {
+        "small": {f"own {i}" for i in range(20)} | {"Note"},
+        "large": {f"own {i}" for i in range(400)} | {"Note"},
+        "pair": {"Menu", "same"},
+    }
+
+
 def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
 
