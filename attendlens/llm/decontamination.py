@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MASKS = ("11101011", "1100100101011")
+#: Wherever two of ``MIN_WORDS`` neighbouring words are replaced, one of these fits beside them.
+MASKS = ("11101011", "11001111", "1100100101011")
 MIN_WORDS = 13
 MIN_SIMILARITY = 0.8
 #: Seeds that every executor can hold: at 20 bytes a row, about 40 MB.
@@ -70,11 +71,13 @@ def contaminated(
 
     A pair is returned if ``min_words`` neighbouring words of the item (all of
     a shorter item) stand in the document with at most a share of
-    1 - ``min_similarity`` replaced. Columns: the two ids, ``first_word`` (where
-    the item's first word falls in the document; below 0 if it is cut off) and
-    ``similarity``, of the best such place. Items shorter than the longest mask
-    are too short to tell and match nothing, nor do null texts; documents or
-    items without an id are passed over, and repeated rows give one pair.
+    1 - ``min_similarity`` replaced. Limits looser than the default ones need
+    other ``masks``: only places where a seed is left whole are compared.
+    Columns: the two ids, ``first_word`` (where the item's first word falls in
+    the document; below 0 if it is cut off) and ``similarity``, of the best
+    such place. Items shorter than the longest mask are too short to tell and
+    match nothing, nor do null texts; documents or items without an id are
+    passed over, and repeated rows give one pair.
 
     The benchmark's seeds are counted: up to ``BROADCAST_SEEDS`` go to every
     executor, so that no document word is shuffled; beyond, both sides are.

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -244,6 +245,17 @@ def test_leaks_tolerate_replaced_words(spark):
     assert contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size, replaced", [(13, 2), (15, 3), (16, 3)])
+def test_leaks_are_found_wherever_words_are_replaced(spark, size, replaced):
+    item = [f"w{i}" for i in range(size)]
+    ways = list(combinations(range(size), replaced))
+    docs = documents(spark, [" ".join("other" if i in way else w for i, w in enumerate(item)) for way in ways])
+    benchmark = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    # At most two of some 13 neighbouring words are replaced.
+    expected = {n for n, way in enumerate(ways) if any(sum(at <= i < at + 13 for i in way) <= 2 for at in range(size - 12))}
+    assert {r["doc_id"] for r in contaminated(docs, benchmark).collect()} == expected
+
+
 def test_url_rules_equal_trying_every_rule(spark):
     rules = [url_rules.UrlRule(*r) for r in (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"))]
     urls = [
