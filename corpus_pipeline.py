@@ -34,12 +34,18 @@ def drop_site_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_key``, which sorts by id and tells different texts of one id apart."""
+    return docs.withColumn("row_key", F.struct("doc_id", F.md5("text").alias("text_hash")))
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group of near copies."""
-    groups = near_duplicates(docs.filter("doc_id IS NOT NULL"), shingle_words=3, max_distance=2)
-    first = groups.select(F.col("component_id").alias("doc_id")).distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.filter("doc_id IS NULL"))
+    keyed = with_row_key(docs.filter("doc_id IS NOT NULL"))
+    groups = near_duplicates(keyed, shingle_words=3, max_distance=2, id_col="row_key")
+    first = groups.select(F.col("component_id").alias("row_key")).distinct()
+    kept = keyed.join(first, "row_key", "left_semi").dropDuplicates(["row_key"])
+    return kept.select(docs.columns).unionByName(docs.filter("doc_id IS NULL"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

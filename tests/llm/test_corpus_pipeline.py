@@ -2,9 +2,19 @@
 
 from __future__ import annotations
 
+import random
+
 import corpus_pipeline
 
 
+def random_text(seed, words=60):
+    return " ".join(random.Random(seed).choices([f"w{i}" for i in range(500)], k=words))
+
+
+def documents(spark, rows):
+    return spark.createDataFrame(rows, "doc_id long, text string")
+
+
 def test_stages_on_the_small_tables(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     counts, columns = [docs.count()], docs.columns
@@ -16,3 +26,10 @@ def test_stages_on_the_small_tables(spark, sf001):
     assert all_ > civil == cleaned > single > clean > 0.7 * all_
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, sf001)
     assert packed.select("doc_id").distinct().count() == clean
+
+
+def test_different_texts_of_one_id_are_judged_apart(spark):
+    a, b, c = map(random_text, range(3))
+    docs = documents(spark, [(1, a), (2, a), (2, b), (2, b), (3, b), (3, c), (4, None), (4, None), (5, "")])
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert sorted(map(tuple, kept.collect()), key=str) == [(1, a), (2, b), (3, c), (4, None)]
