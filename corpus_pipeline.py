@@ -3,7 +3,8 @@
 ``STAGES`` lists the steps in order. Each takes (spark, docs, folder of the
 input tables) and returns a DataFrame, which is written as Parquet and read
 again as the next step's ``docs``; all but the last keep the columns of
-``documents``. Documents without an id pass the steps that compare documents.
+``documents``. Documents without an id, or with a repeated one, are compared
+like all others.
 """
 
 from __future__ import annotations
@@ -35,23 +36,25 @@ def drop_site_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def with_row_key(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``row_key``, which sorts by id and tells different texts of one id apart."""
-    return docs.withColumn("row_key", F.struct("doc_id", F.md5("text").alias("text_hash")))
+    """``docs`` with ``row_key``: the id and a hash of the text, never null, rows without an id last."""
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.md5("text").alias("text_hash"))
+    return docs.withColumn("row_key", key)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    keyed = with_row_key(docs.filter("doc_id IS NOT NULL"))
+    """The document with the smallest id of each group of near copies; one without an id only if none has one."""
+    keyed = with_row_key(docs)
     groups = near_duplicates(keyed, shingle_words=3, max_distance=2, id_col="row_key")
     first = groups.select(F.col("component_id").alias("row_key")).distinct()
-    kept = keyed.join(first, "row_key", "left_semi").dropDuplicates(["row_key"])
-    return kept.select(docs.columns).unionByName(docs.filter("doc_id IS NULL"))
+    # Copies without an id share a key: dropped before the join, they don't fill one of its tasks.
+    return keyed.dropDuplicates(["row_key"]).join(first, "row_key", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    leaks = contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_key(docs)
+    leaks = contaminated(keyed, spark.read.parquet(f"{folder}/benchmark.parquet"), id_col="row_key")
+    return keyed.join(leaks.select("row_key").distinct(), "row_key", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

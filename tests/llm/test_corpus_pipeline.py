@@ -33,3 +33,15 @@ def test_different_texts_of_one_id_are_judged_apart(spark):
     docs = documents(spark, [(1, a), (2, a), (2, b), (2, b), (3, b), (3, c), (4, None), (4, None), (5, "")])
     kept = corpus_pipeline.drop_near_copies(spark, docs, "")
     assert sorted(map(tuple, kept.collect()), key=str) == [(1, a), (2, b), (3, c), (4, None)]
+
+
+def test_documents_without_an_id_are_compared(spark, tmp_path):
+    a, b, c, leak = map(random_text, range(4))
+    spark.createDataFrame([(0, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = documents(spark, [(None, a), (7, a), (None, b), (None, b), (None, c), (None, f"{c} {leak}"), (8, leak), (8, c)])
+    single = corpus_pipeline.drop_near_copies(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, single.collect()), key=str) == sorted(
+        [(7, a), (None, b), (None, f"{c} {leak}"), (8, leak), (8, c)], key=str
+    )
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, single, str(tmp_path))
+    assert sorted(map(tuple, clean.collect()), key=str) == sorted([(7, a), (None, b), (8, c)], key=str)
