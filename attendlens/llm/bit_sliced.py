@@ -10,16 +10,12 @@ of the list are chosen by id.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Rows of an index block, and queries that meet a block at once: both bound a task's memory.
-BLOCK_ROWS = 32_768
-BLOCK_QUERIES = 128
+from attendlens.llm.vector_blocks import quantised, search_blocks
 
 
 class _Sum:
@@ -131,61 +127,30 @@ def exact_top_k(
     lengths than the query's are not compared with it. Rows that share an
     id count once, as the smallest vector. Scores must fit 64-bit integers.
 
-    Vectors are dealt at random into blocks of about ``BLOCK_ROWS``; queries,
-    in blocks too, visit every block. Each block returns its own top ``k``, so
-    only those meet to be ranked.
+    Vectors are dealt at random into blocks, each indexed once, and every query
+    visits every block. Each block returns its own top ``k``, so only those
+    meet to be ranked.
     """
-    quantised = f"transform(`{vector_col}`, x -> cast(floor({scale} * cast(x AS double)) AS long))"
-    usable = f"""`{id_col}` IS NOT NULL AND `{vector_col}` IS NOT NULL AND size(`{vector_col}`) > 0 AND
-        forall(`{vector_col}`, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('Infinity'))"""
-
-    def prepared(df: DataFrame) -> DataFrame:
-        return (
-            df.filter(F.expr(f"coalesce({usable}, false)"))
-            .groupBy(F.col(id_col).alias("id"))
-            .agg(F.min(F.expr(quantised)).alias("v"))
-        )
-
-    blocks = max(1, -(-vectors.count() // BLOCK_ROWS))
-    query_blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
-    rows = prepared(vectors).withColumn("block", F.expr(f"pmod(xxhash64(id), {blocks})"))
-    asked = prepared(queries).withColumn("asked", F.expr(f"pmod(xxhash64(id, 1), {query_blocks})"))
-
-    def index(batch: pd.DataFrame) -> pd.DataFrame:
-        batch = batch.sort_values("id")
-        return pd.DataFrame({
-            "block": batch["block"].iloc[:1], "dims": batch["dims"].iloc[:1],
-            "ids": [batch["id"].to_numpy("<i8").tobytes()],
-            "v": [np.stack(batch["v"]).astype("<i8").tobytes()],
-        })
-
-    def gathered(name: str) -> str:
-        return f"{name} long, dims int, ids binary, v binary"
-
-    indexed = rows.withColumn("dims", F.size("v")).groupBy("block", "dims").applyInPandas(index, gathered("block"))
-    together = (
-        asked.withColumn("dims", F.size("v")).withColumnRenamed("asked", "block").groupBy("block", "dims")
-        .applyInPandas(index, gathered("block"))
-        .select(F.col("dims"), F.col("ids").alias("q_ids"), F.col("v").alias("q_v"),
-                F.explode(F.expr(f"sequence(0L, {blocks - 1}L)")).alias("block"))
-    )
+    rows = quantised(vectors, scale, id_col, vector_col)
+    asked = quantised(queries, scale, id_col, vector_col).groupBy("id").agg(F.min("v").alias("v"))
+
+    def build(block: pd.DataFrame) -> dict[int, BitSlicedIndex]:
+        block = block.drop_duplicates("id")
+        return {
+            dims: BitSlicedIndex(part["id"].to_numpy("i8"), np.stack(part["v"]).astype("i8"))
+            for dims, part in block.groupby(block["v"].map(len))
+        }
+
+    def search(indexes: dict[int, BitSlicedIndex], batch: pd.DataFrame) -> pd.DataFrame:
+        found = [
+            (query, row, score)
+            for query, weights in zip(batch["id"].tolist(), batch["v"])
+            if len(weights) in indexes
+            for row, score in indexes[len(weights)].top(np.asarray(weights, "i8"), k, query)
+        ]
+        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for dims, ids, v, q_ids, q_v in batch[["dims", "ids", "v", "q_ids", "q_v"]].itertuples(index=False):
-                block = BitSlicedIndex(np.frombuffer(ids, "<i8"), np.frombuffer(v, "<i8").reshape(-1, dims))
-                found = [
-                    (query, row, score)
-                    for query, weights in zip(
-                        np.frombuffer(q_ids, "<i8").tolist(), np.frombuffer(q_v, "<i8").reshape(-1, dims)
-                    )
-                    for row, score in block.top(weights, k, query)
-                ]
-                yield pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
-
-    best = indexed.join(together, ["block", "dims"]).repartition("block", F.xxhash64("q_ids")).mapInPandas(
-        search, "query_id long, vec_id long, score long"
-    )
+    best = search_blocks(rows, asked, build, search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score"

@@ -7,9 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attendlens.llm import bit_sliced, licenses, line_dedup, packing, simhash, token_counts, toxicity, url_rules
+from attendlens.llm import bit_sliced, licenses, line_dedup, packing, simhash, token_counts, toxicity, url_rules, warc
 from attendlens.llm.decontamination import contaminated
 from attendlens.llm.substring_dedup import drop_repeated_bytes
+from attendlens.session import workspace
 
 CONTEXT_TOKENS = 4096
 SEQUENCE_TOKENS = 2048
@@ -127,3 +128,18 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return url_rules.judge_urls(_table(spark, folder, "pages"), SITE_RULES).select(
         "page_id", "host", "path", "rule", "verdict", "general_rule"
     )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page without repeated payloads, and return what a reader finds in the archive."""
+    archive = f"{workspace(spark, 'web_archive')}/records"
+    warc.write_archive(_table(spark, folder, "pages"), archive, compression="gzip")
+    # A response's digest is taken from the payload that was read, not from what its header says.
+    digest = F.when(F.col("record_type") == "response", warc.sha1_base32("payload")).otherwise(F.col("payload_digest"))
+    return warc.read_archive(spark, archive).select(
+        F.col("record_id").cast("long").alias("page_id"),
+        "payload_bytes",
+        digest.alias("payload_digest"),
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )
