@@ -42,7 +42,8 @@ def test_runs_equal_brute_force(block, times, rest):
 
 
 def test_runs_of_very_long_loops():
-    block = [random.Random(5).randrange(50) for _ in range(9_000)]
+    draw = random.Random(5)
+    block = [draw.randrange(50) for _ in range(9_000)]
     assert runs_of(block * 4, 18_000) == [(0, 36_000, 9_000)]
     assert runs_of([0] * 30_000) == [(0, 30_000, 1)]
 
