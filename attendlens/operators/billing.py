@@ -52,6 +52,19 @@ def billing_status_conflicts(fact: DataFrame) -> DataFrame:
     )
 
 
+def usual_charges(appts: DataFrame, billing: DataFrame) -> DataFrame:
+    """``expected_amount``: the mean office-visit charge of attended slots per type (``billed_type``)."""
+    office_visits = billing.distinct().filter(clean_lower("line_type") == "office_visit").select(
+        "appointment_id", "billed_amount"
+    )
+    attended = appts.filter("canonical_status = 'attended'").select("appointment_id", "appointment_type").distinct()
+    return (
+        office_visits.join(attended, "appointment_id")
+        .groupBy(F.col("appointment_type").alias("billed_type"))
+        .agg(F.expr("CAST(sum(billed_amount) AS DOUBLE) / count(billed_amount) AS expected_amount"))
+    )
+
+
 def missing_charges(
     appts: DataFrame, billing: DataFrame, as_of: dt.datetime, min_age_days: int = 90
 ) -> DataFrame:
@@ -79,9 +92,31 @@ def missing_charges(
         .distinct()
         .join(charged, [F.col(c).eqNullSafe(F.col(f"charged_{c}")) for c in details], "left_anti")
     )
-    amounts = (
-        office_visits.join(attended.select("appointment_id", "appointment_type").distinct(), "appointment_id")
-        .groupBy(F.col("appointment_type").alias("billed_type"))
-        .agg(F.expr("CAST(sum(billed_amount) AS DOUBLE) / count(billed_amount) AS expected_amount"))
-    )
+    amounts = usual_charges(appts, billing)
     return unbilled.join(amounts, F.col("appointment_type").eqNullSafe(F.col("billed_type")), "left").drop("billed_type")
+
+
+def missed_visit_cost(slots: DataFrame, places: DataFrame, billing: DataFrame, charges: DataFrame) -> DataFrame:
+    """What missed visits cost per clinic and month: idle hours and lost charges, less the fees charged.
+
+    ``slots`` are staged slots, one row per visit; ``charges`` is ``usual_charges``. Places and
+    fees are added up per slot before they meet the visits.
+    """
+    idle = places.distinct().groupBy("appointment_id").agg(F.sum("length_minutes").alias("minutes"))
+    fees = billing.distinct().filter(clean_lower("line_type") == "no_show_fee").groupBy("appointment_id").agg(
+        F.sum("billed_amount").alias("fees")
+    )
+    costs = (
+        slots.filter("canonical_status = 'no_show' AND rescheduled_to_id IS NULL")
+        .join(idle, "appointment_id", "left")
+        .join(fees, "appointment_id", "left")
+        .join(charges, F.col("appointment_type").eqNullSafe(F.col("billed_type")), "left")
+        .groupBy(clean_lower("location").alias("clinic"), month_start("scheduled_for").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("missed_visits"),
+            F.expr("coalesce(sum(minutes), 0) / 60D AS idle_hours"),
+            F.expr("coalesce(sum(expected_amount), 0D) AS expected_charges"),
+            F.expr("CAST(coalesce(sum(fees), 0) AS DECIMAL(28, 2)) AS fees_charged"),
+        )
+    )
+    return costs.withColumn("net_loss", F.expr("expected_charges - CAST(fees_charged AS DOUBLE)"))

@@ -5,10 +5,10 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from attendlens.functions.expressions import clean_lower, week_start
+from attendlens.functions.expressions import clean_lower, epoch_micros, week_start
 
 
 def settled_visits(appts: DataFrame) -> DataFrame:
@@ -106,3 +106,45 @@ def overbooking_plan(appts: DataFrame, max_risk: float = 0.05) -> DataFrame:
         "clinic", "day_of_week", "half_day", "visits", "show_rate", "typical_bookings",
         extra("typical_bookings", "show_rate").alias("extra_bookings"),
     )
+
+
+DAY = 86_400_000_000
+
+
+def provider_overlaps(places: DataFrame) -> DataFrame:
+    """Places that share time with others of the same provider, and how many of those are booked.
+
+    No pair is formed. The places that overlap one are those that start before
+    it ends, less those that end by its start, less itself. So running counts
+    of starts and ends are enough. They run within a day and are carried on
+    from day to day, so a provider's whole schedule never has to pass one task.
+    """
+    spans = places.distinct().filter("doctor_id IS NOT NULL AND length_minutes > 0 AND starts_at IS NOT NULL").select(
+        "place_id", "doctor_id", "starts_at", F.expr("int(appointment_id IS NOT NULL) AS booked"),
+        epoch_micros("starts_at").alias("start"), "length_minutes",
+    ).withColumn("end", F.expr("start + length_minutes * 60000000L"))
+    events = spans.select(
+        "doctor_id", F.inline(F.expr("array(struct(start AS at, 1 AS s, booked AS sb, 0 AS e, 0 AS eb),"
+                                     " struct(end AS at, 0 AS s, 0 AS sb, 1 AS e, booked AS eb))"))
+    ).groupBy("doctor_id", "at").agg(*[F.sum(c).alias(c) for c in ("s", "sb", "e", "eb")]).withColumn(
+        "day", F.expr(f"at div {DAY}")
+    )
+    earlier_days = Window.partitionBy("doctor_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = events.groupBy("doctor_id", "day").agg(*[F.sum(c).alias(c) for c in ("s", "sb", "e", "eb")]).select(
+        "doctor_id", "day", *[F.coalesce(F.sum(c).over(earlier_days), F.lit(0)).alias(f"{c}_past") for c in ("s", "sb", "e", "eb")]
+    )
+    that_day = Window.partitionBy("doctor_id", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    running = events.select(
+        "doctor_id", "day", "at", *[F.sum(c).over(that_day).alias(c) for c in ("e", "eb")],
+        *[(F.sum(c).over(that_day) - F.col(c)).alias(c) for c in ("s", "sb")],
+    ).join(days, ["doctor_id", "day"])
+    begun = running.selectExpr("doctor_id", "at AS end", "s + s_past AS begun", "sb + sb_past AS begun_booked")
+    over = running.selectExpr("doctor_id", "at AS start", "e + e_past AS over", "eb + eb_past AS over_booked")
+    return (
+        spans.join(begun, ["doctor_id", "end"]).join(over, ["doctor_id", "start"])
+        .selectExpr(
+            "place_id", "doctor_id", "starts_at", "begun - over - 1 AS overlapping_places",
+            "begun_booked - over_booked - booked AS overlapping_booked",
+        )
+        .filter("overlapping_places > 0")
+    )

@@ -182,6 +182,17 @@ def run_checks(tables: Mapping[str, DataFrame], table_checks: Sequence[TableChec
     return reduce(DataFrame.unionByName, rows)
 
 
+def failing_counts(tables: Mapping[str, DataFrame], table_checks: Sequence[TableCheck]) -> list[int]:
+    """How many rows break each check, in the checks' order; checks may share a name."""
+    if not table_checks:
+        return []
+    numbered = [
+        check.failing(tables).agg(F.count(F.lit(1)).alias("failing_rows")).select(F.lit(i).alias("i"), "failing_rows")
+        for i, check in enumerate(table_checks)
+    ]
+    return [r["failing_rows"] for r in sorted(reduce(DataFrame.unionByName, numbered).collect())]
+
+
 #: Rules for the feeds that clinics and reviewers key by hand.
 FEED_CHECKS = (
     TableCheck(

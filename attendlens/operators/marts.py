@@ -59,9 +59,12 @@ def no_show_by_month(fact: DataFrame, ordered: bool = True) -> DataFrame:
         f"{S.pct('rescheduled_count', 'total_appointments')} AS reschedule_rate_pct",
         f"{S.pct('cancelled_patient_count + cancelled_clinic_count', 'total_appointments')} AS cancellation_rate_pct",
     )
-    if ordered:
-        out = out.orderBy(F.asc_nulls_last("appointment_month"), F.asc_nulls_last("location"))
-    return out
+    return in_report_order(out) if ordered else out
+
+
+def in_report_order(by_month: DataFrame) -> DataFrame:
+    """The monthly mart by month, then location. A table read from several files must be ordered again."""
+    return by_month.orderBy(F.asc_nulls_last("appointment_month"), F.asc_nulls_last("location"))
 
 
 PATIENT_KEYS = ["patient_id", "home_location", "insurance_plan", "age_band", "sex"]

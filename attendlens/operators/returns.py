@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from attendlens.functions.expressions import epoch_micros, percent
 from attendlens.operators.capacity import settled_visits
+from attendlens.operators.roster import walk_in_records
 
 DAY = 86_400_000_000
 HORIZONS = (30, 90, 180)
@@ -33,9 +34,7 @@ def patient_return_rates(
         Window.unboundedPreceding, -1
     )
     later_days = Window.partitionBy("patient_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
-    walk_ins = patients.filter("sex = 'U' AND birth_year IS NULL AND home_location IS NULL").select(
-        "patient_id", F.lit(True).alias("is_walk_in")
-    ).distinct()
+    walk_ins = walk_in_records(patients).withColumn("is_walk_in", F.lit(True))
     days = (
         visits.groupBy("patient_id", "day").agg(F.min(attended).alias("first"))
         .withColumn("next_day_at", F.min("first").over(later_days))
@@ -58,3 +57,33 @@ def patient_return_rates(
         .filter("observed_visits > 0")
         .withColumn("returned_pct", percent("returned_visits", "observed_visits"))
     )
+
+
+#: Statuses by which a patient gives up a slot.
+GIVEN_UP = ("cancelled_patient", "cancelled_unknown", "rescheduled")
+
+
+def booking_loops(slots: DataFrame, walk_ins: DataFrame, min_slots: int = 3) -> DataFrame:
+    """Unbroken runs of at least ``min_slots`` slots that a patient booked and gave up, and the status that ended each.
+
+    ``slots`` are staged slots, one row each. Slots that the clinic cancelled say
+    nothing about the patient and are passed over. A patient's slots are walked in
+    order of time; the record that walk-ins share, which holds a good part of all slots, isn't one patient.
+    """
+    given_up = F.col("canonical_status").isin(*GIVEN_UP)
+    in_order = Window.partitionBy("patient_id").orderBy("scheduled_for", "appointment_id")
+    return (
+        slots.filter("patient_id IS NOT NULL AND scheduled_for IS NOT NULL AND canonical_status <> 'cancelled_clinic'")
+        .join(walk_ins, "patient_id", "left_anti")
+        .withColumn("run", F.count_if(~given_up).over(in_order))
+        .withColumn("next_status", F.lead("canonical_status").over(in_order))
+        .filter(given_up)
+        .withColumn("slot", F.struct("scheduled_for", "appointment_id", "next_status"))
+        .groupBy("patient_id", "run")
+        .agg(F.min("slot").alias("first"), F.max("slot").alias("last"), F.count(F.lit(1)).alias("slots"))
+        .filter(F.col("slots") >= min_slots)
+        .select(
+            "patient_id", F.col("first.appointment_id").alias("first_appointment_id"),
+            F.col("last.appointment_id").alias("last_appointment_id"), "slots", F.col("last.next_status").alias("ended_by"),
+        )
+    )

@@ -80,3 +80,8 @@ def surrogate_keys(appts: DataFrame) -> DataFrame:
     return appts.select("appointment_id").distinct().select(
         "appointment_id", surrogate_key("appointment_id").alias("appointment_sk")
     )
+
+
+def walk_in_records(patients: DataFrame) -> DataFrame:
+    """Ids of the placeholder records that unregistered walk-ins share."""
+    return patients.filter("sex = 'U' AND birth_year IS NULL AND home_location IS NULL").select("patient_id").distinct()

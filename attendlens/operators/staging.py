@@ -1,16 +1,19 @@
 """Row-for-row clean-up of the four raw feeds.
 
 Staging never drops or merges rows: repeated rows and ids stay, so the
-checks downstream can see them. Every function is a single projection of
-the rules in ``attendlens.functions.rules``.
+checks downstream can see them. Every ``stage`` function is a single projection of
+the rules in ``attendlens.functions.rules``. Jobs that need one row per slot
+take ``latest_slots`` first.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from attendlens.functions import policy as P
 from attendlens.functions import rules as R
+from attendlens.functions.expressions import epoch_micros
 
 
 def stage_patients(raw: DataFrame, reference_year: int = P.AGE_REFERENCE_YEAR) -> DataFrame:
@@ -39,8 +42,28 @@ def stage_doctors(raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_appointments(raw: DataFrame) -> DataFrame:
-    """Clean the status, add the canonical status and the four reschedule flags."""
+def latest_slots(raw: DataFrame) -> DataFrame:
+    """The last loaded row of each slot; slots whose last load holds differing rows are left out.
+
+    The greatest and the least of a slot's last rows are found in one
+    aggregation: they are equal if the rows don't differ.
+    """
+    details = [c for c in raw.columns if c not in ("appointment_id", "loaded_at")]
+    row = f"struct({', '.join(details)})"
+    return (
+        raw.withColumn("at", F.coalesce(epoch_micros("loaded_at"), F.lit(-(1 << 62))))
+        .groupBy("appointment_id")
+        .agg(
+            F.expr(f"max(struct(at, {row} AS row, loaded_at))").alias("last"),
+            F.expr(f"min(struct(-at AS at, {row} AS row))").alias("other"),
+        )
+        .filter("last.row <=> other.row")
+        .select("appointment_id", "last.row.*", "last.loaded_at")
+    )
+
+
+def stage_appointments(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Clean the status, add the canonical status and the four reschedule flags; ``keep`` more of the feed's columns."""
     cleaned = raw.selectExpr(
         "appointment_id",
         "patient_id",
@@ -55,6 +78,7 @@ def stage_appointments(raw: DataFrame) -> DataFrame:
         "rescheduled_to_id",
         "rescheduled_from_id",
         f"{R.normalize_text('status', 'lower', trim=True)} AS raw_status",
+        *keep,
     )
     return cleaned.selectExpr(
         "*",

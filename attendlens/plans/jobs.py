@@ -1,5 +1,5 @@
 """Jobs: each takes ``(spark, feed_root)``, reads the feeds under that folder
-and returns the job's result as a lazy DataFrame.
+and returns the job's result as a DataFrame. Jobs that publish a table write it when called.
 
 ``feed_root`` holds one Parquet dataset per feed: ``patients``, ``doctors``,
 ``appointments``, ``billing_lines``, ``review_decisions``,
@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 
 from attendlens.functions import policy as P
 from attendlens.operators import billing as billing_ops
-from attendlens.operators import capacity, checks, extract, links, marts, returns, review, roster
+from attendlens.operators import backfill, capacity, checks, extract, links, marts, rate_changes, returns, review, roster
+from attendlens.operators import shared_patients as shared
 from attendlens.operators.facts import billing_signals as billing_signals_op
 from attendlens.plans.feeds import DEFAULT_AS_OF, StagedFeeds
+from attendlens.operators.staging import latest_slots, stage_appointments as stage_slots
 from attendlens.plans.publish import replace_table
+from attendlens.session import workspace
 
 # ---------------------------------------------------------------- staging
 
@@ -73,7 +76,8 @@ def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def no_show_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Monthly counts and rates per location, specialty and type, published as a table that each run replaces."""
-    return replace_table(marts.no_show_by_month(StagedFeeds(spark, root).fact), "no_show_by_month")
+    by_month = marts.no_show_by_month(StagedFeeds(spark, root).fact)
+    return marts.in_report_order(replace_table(by_month, "no_show_by_month"))
 
 
 def patient_engagement(spark: SparkSession, root: str) -> DataFrame:
@@ -180,7 +184,7 @@ def review_audit_sample(
     spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, k: int = 20, seed: int = 7
 ) -> DataFrame:
     """Stratified sample of queued slots for a second review."""
-    return review.review_audit_sample(review_queue(spark, root, as_of), k, seed)
+    return review.review_audit_sample(review.review_queue(StagedFeeds(spark, root).queue_facts, as_of), k, seed)
 
 
 # ------------------------------------------------------------------ links
@@ -512,3 +516,66 @@ def research_extract(
     return extract.research_extract(
         feeds.appointments, feeds.patients, secret or secrets.token_bytes(32), min_patients
     )
+
+
+def _one_row_per_slot(feeds: StagedFeeds, with_copies: bool = False) -> DataFrame:
+    """Each slot as last loaded, staged; double submissions only ``with_copies``."""
+    slots = stage_slots(latest_slots(feeds.raw("appointments")), keep=("loaded_at",))
+    if with_copies:
+        return slots
+    copies = links.duplicate_slots(feeds.appointments).filter(~F.col("is_keeper")).select("appointment_id")
+    return slots.join(copies, "appointment_id", "left_anti")
+
+
+def backfill_assignments(spark: SparkSession, root: str) -> DataFrame:
+    """Chairs set free by cancellations and moves, with the waiting visit that could take each."""
+    feeds = StagedFeeds(spark, root)
+    return backfill.backfill_assignments(_one_row_per_slot(feeds), roster.walk_in_records(feeds.patients))
+
+
+def booking_loops(spark: SparkSession, root: str, min_slots: int = 3) -> DataFrame:
+    """Patients who keep booking and giving up slots, run by run."""
+    feeds = StagedFeeds(spark, root)
+    slots = _one_row_per_slot(feeds, with_copies=True)
+    return returns.booking_loops(slots, roster.walk_in_records(feeds.patients), min_slots)
+
+
+def missed_visit_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Idle hours, lost charges and no-show fees of missed visits per clinic and month."""
+    feeds = StagedFeeds(spark, root)
+    billing = feeds.raw("billing_lines")
+    charges = billing_ops.usual_charges(feeds.appointments, billing)
+    return billing_ops.missed_visit_cost(_one_row_per_slot(feeds), feeds.raw("provider_slots"), billing, charges)
+
+
+def provider_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """Places on a provider's schedule that overlap others in time."""
+    return capacity.provider_overlaps(StagedFeeds(spark, root).raw("provider_slots"))
+
+
+def rate_shift_shares(
+    spark: SparkSession,
+    root: str,
+    before: rate_changes.Period = (dt.datetime(2023, 1, 1), dt.datetime(2024, 1, 1)),
+    after: rate_changes.Period = (dt.datetime(2024, 1, 1), dt.datetime(2025, 1, 1)),
+) -> DataFrame:
+    """The change of the no-show rate between two periods, split among the visits' mix and behaviour."""
+    return rate_changes.rate_shift_shares(StagedFeeds(spark, root).fact, before, after)
+
+
+def rate_change_points(spark: SparkSession, root: str, penalty: float | None = None) -> DataFrame:
+    """Spans of weeks in which each clinic keyed its statuses in one way."""
+    slots = stage_slots(StagedFeeds(spark, root).raw("appointments"), keep=("status",))
+    return rate_changes.rate_change_points(slots, penalty)
+
+
+def shared_patients(
+    spark: SparkSession,
+    root: str,
+    first_month: dt.datetime = dt.datetime(2023, 1, 1),
+    last_month: dt.datetime = dt.datetime(2024, 12, 1),
+) -> DataFrame:
+    """Patients that clinics share, answered from monthly summaries stored in the working folder."""
+    folder = workspace(spark, "patient_summaries")
+    shared.patient_summaries(StagedFeeds(spark, root).appointments).write.parquet(folder)
+    return shared.shared_patients(spark.read.parquet(folder), first_month, last_month)

@@ -217,18 +217,15 @@ def publish_checked_tables(
         name: spark.read.schema(df.schema).parquet(sinks.write_mart(df, roots[name], run_id, name))
         for name, df in tables.items()
     }
-    failing = {
-        r["test_name"]: r["failing_rows"]
-        for r in (checks.run_checks({**(lookups or {}), **written}, table_checks).collect() if table_checks else ())
-    }
-    blocked = {c.table for c in table_checks if c.severity == "error" and failing[c.name]}
+    failing = checks.failing_counts({**(lookups or {}), **written}, table_checks)
+    blocked = {c.table for c, n in zip(table_checks, failing) if c.severity == "error" and n}
     for name in tables:
         if name not in blocked:
             sinks.commit_run(spark, roots[name], run_id, [name])
     return spark.createDataFrame(
         [
-            (c.name, c.table, c.severity, failing[c.name], c.severity if failing[c.name] else "pass", c.table not in blocked)
-            for c in table_checks
+            (c.name, c.table, c.severity, n, c.severity if n else "pass", c.table not in blocked)
+            for c, n in zip(table_checks, failing)
         ],
         "check_name string, table_name string, severity string, failing_rows long, outcome string, is_published boolean",
     )

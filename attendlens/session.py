@@ -76,8 +76,13 @@ def workspace(spark: SparkSession, *parts: str) -> str:
 
 
 def publish_folder(spark: SparkSession, table: str) -> str:
-    """Where the current version of a published table is found unless a job names another folder."""
-    return "/".join([_checkpoint_root(spark), "attendlens", "published", table])
+    """Where the current version of a published table is found unless a job names another folder.
+
+    That is below ``spark.attendlens.publish.dir`` or else the warehouse, not
+    below the checkpoint folder, which may be emptied between runs.
+    """
+    root = spark.conf.get("spark.attendlens.publish.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    return "/".join([root.rstrip("/"), "attendlens", table])
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

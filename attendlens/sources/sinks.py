@@ -57,23 +57,55 @@ def write_mart(
     return path
 
 
+COMMITS = T.StructType(
+    [
+        T.StructField("run_id", T.StringType()),
+        T.StructField("marts", T.StringType()),
+        T.StructField("number", T.LongType()),
+        T.StructField("committed_at", T.TimestampType()),
+    ]
+)
+
+
+def committed_runs(spark: SparkSession, root: str) -> list[str]:
+    """The committed run ids, newest first.
+
+    Each commit has a higher number than those it could see, so the order
+    doesn't depend on the clocks of the hosts that published.
+    """
+    try:
+        commits = spark.read.schema(COMMITS).parquet(_commits_path(root))
+    except AnalysisException:
+        return []
+    # One row per publish: as many as there have been daily runs.
+    rows = commits.collect()
+    rows.sort(key=lambda r: (r["number"] or 0, r["committed_at"], r["run_id"]), reverse=True)
+    return [r["run_id"] for r in rows]
+
+
 def commit_run(spark: SparkSession, root: str, run_id: str, marts: list[str]) -> None:
     """Append the commit row that makes a run's marts the current ones."""
-    row = spark.createDataFrame(
-        [(run_id, ",".join(marts))],
-        T.StructType([T.StructField("run_id", T.StringType()), T.StructField("marts", T.StringType())]),
-    ).withColumn("committed_at", F.current_timestamp())
-    row.coalesce(1).write.mode("append").parquet(_commits_path(root))
+    number = len(committed_runs(spark, root)) + 1
+    row = spark.createDataFrame([(run_id, ",".join(marts), number)], T.StructType(COMMITS.fields[:3]))
+    row.withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(_commits_path(root))
 
 
 def current_run(spark: SparkSession, root: str) -> str | None:
     """The newest committed run id, or None before the first commit."""
-    try:
-        commits = spark.read.parquet(_commits_path(root))
-    except AnalysisException:
-        return None
-    row = commits.agg(F.max_by("run_id", F.struct("committed_at", "run_id")).alias("run_id")).first()
-    return None if row is None else row["run_id"]
+    return next(iter(committed_runs(spark, root)), None)
+
+
+def superseded_folders(spark: SparkSession, root: str, keep: int = 2) -> list[str]:
+    """Folders of committed runs older than the ``keep`` newest ones, for the storage's own clean-up.
+
+    Each daily run writes its marts anew, so without a clean-up a published
+    table grows by its whole size a day. Nothing is deleted here. Keep at least
+    two runs: readers that started before the last commit still read the one
+    before it.
+    """
+    if keep < 1:
+        raise ValueError("the current run must be kept")
+    return [f"{root.rstrip('/')}/runs/{run_id}" for run_id in committed_runs(spark, root)[keep:]]
 
 
 def read_mart(spark: SparkSession, root: str, mart: str, schema: T.StructType | None = None) -> DataFrame:
