@@ -19,9 +19,14 @@ from pyspark.sql.utils import AnalysisException
 VERSION = "version"
 
 
-def write_version(rows: DataFrame, output_dir: str, version: int) -> None:
+def version_folder(output_dir: str, version: int) -> str:
+    return f"{output_dir.rstrip('/')}/{VERSION}={version:020d}"
+
+
+def write_version(rows: DataFrame, output_dir: str, version: int, partition_by: str | None = None) -> None:
     """Write one version of changed rows (idempotent for the same version)."""
-    rows.write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/{VERSION}={version:020d}")
+    writer = rows.write.mode("overwrite")
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(version_folder(output_dir, version))
 
 
 def read_log(spark: SparkSession, output_dir: str, schema: T.StructType) -> DataFrame:
@@ -50,10 +55,15 @@ def current(
     log = read_log(spark, output_dir, schema)
     if only is not None:
         log = log.join(only.select(*keys).distinct(), keys, "left_semi")
+    return newest_rows(log, keys).select(*schema.fieldNames())
+
+
+def newest_rows(log: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the rows of ``log`` with the newest version."""
     newest = log.groupBy(*keys).agg(F.max(VERSION).alias("_newest"))
     cond = None
     for k in keys:
         term = log[k].eqNullSafe(newest[k])
         cond = term if cond is None else cond & term
     cond = cond & (log[VERSION] == newest["_newest"])
-    return log.join(newest, cond, "left_semi").select(*schema.fieldNames())
+    return log.join(newest, cond, "left_semi")

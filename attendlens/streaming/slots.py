@@ -9,10 +9,15 @@ batch) and then refreshes only the slots it affects:
   validate an earlier origin);
 * slots whose billing lines it carries.
 
+All tables are filed by ranges of slot ids, and a refresh reads only the ranges
+that it needs. Ids are given out as slots are booked, so a day's load meets
+recent ranges and the rest of the history isn't touched.
+
 Refreshed fact rows go to an upsert log keyed by slot, so a slot's rows are
-replaced in place. The months that any version of these slots was in are then
-counted anew from the fact. A batch that is run again after a stop, even one
-between the two writes, therefore ends with the same mart.
+replaced in place. The monthly counts are those of the version before, less the
+slots' former rows, plus their new ones. A refresh counts once its version is
+committed; what a stopped one left behind is overwritten by the next, so a
+batch that is run again ends with the same mart.
 
 Refreshes of one store take turns, each with the next version, so both streams
 must run in one application and share the ``SlotFactStore``.
@@ -23,7 +28,7 @@ from __future__ import annotations
 import threading
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -57,6 +62,12 @@ MONTH_COUNTS_SCHEMA = T.StructType(
 )
 
 
+#: Slot ids in one range: about 200 MB of raw slots.
+IDS_PER_RANGE = 2_000_000
+RANGE = "id_range"
+COMMIT_SCHEMA = T.StructType([T.StructField("committed", T.LongType())])
+
+
 class SlotFactStore:
     """Stores and logs behind the incremental slot fact."""
 
@@ -67,6 +78,7 @@ class SlotFactStore:
         patients: DataFrame,
         doctors: DataFrame,
         static_billing: DataFrame | None = None,
+        ids_per_range: int = IDS_PER_RANGE,
     ):
         from attendlens.session import ensure_checkpoint_dir
 
@@ -76,26 +88,34 @@ class SlotFactStore:
         self.patients = patients
         self.doctors = doctors
         self.static_billing = static_billing
+        self.ids_per_range = ids_per_range
         self._refreshing = threading.Lock()
 
     # ------------------------------------------------------------ stores
-    def _read_store(self, name: str, schema: T.StructType) -> DataFrame:
-        full = T.StructType(list(schema.fields) + [T.StructField("batch", T.StringType())])
+    def _range_of(self, id_col: str) -> Column:
+        return F.expr(f"{id_col} div {self.ids_per_range}")
+
+    def _stored(self, name: str, schema: T.StructType, ids: DataFrame, id_col: str = "appointment_id") -> DataFrame:
+        """The stored rows whose ``id_col`` is one of ``ids``, from the files of their ranges alone."""
+        full = T.StructType([*schema.fields, T.StructField("batch", T.StringType()), T.StructField(RANGE, T.LongType())])
+        wanted = ids.select(F.col(ids.columns[0]).alias(id_col))
+        # One number per range of ids, however many ids there are.
+        ranges = [r[0] for r in wanted.select(self._range_of(id_col)).distinct().collect()]
         try:
-            return self.spark.read.schema(full).parquet(f"{self.root}/{name}").select(*schema.fieldNames())
+            rows = self.spark.read.schema(full).parquet(f"{self.root}/{name}")
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
+        return rows.filter(F.col(RANGE).isin(ranges)).join(wanted, id_col, "left_semi").select(*schema.fieldNames())
 
-    def slots(self) -> DataFrame:
-        return self._read_store("slots", APPOINTMENTS)
+    def _store(self, name: str, rows: DataFrame, batch_id: int, id_col: str = "appointment_id") -> None:
+        rows.withColumn(RANGE, self._range_of(id_col)).write.mode("overwrite").partitionBy(RANGE).parquet(
+            f"{self.root}/{name}/batch={batch_id:020d}"
+        )
 
-    def billing(self) -> DataFrame:
+    def _billing(self, ids: DataFrame) -> DataFrame:
         if self.static_billing is not None:
-            return self.static_billing
-        return self._read_store("billing", BILLING_LINES)
-
-    def _store(self, name: str, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.root}/{name}/batch={batch_id:020d}")
+            return self.static_billing.join(ids, "appointment_id", "left_semi")
+        return self._stored("billing", BILLING_LINES, ids)
 
     # -------------------------------------------------------------- logs
     @property
@@ -117,62 +137,68 @@ class SlotFactStore:
             )
         ).schema
 
-    def current_fact(self, only: DataFrame | None = None) -> DataFrame:
-        """The maintained fact, or only the rows of the slot ids in ``only``."""
-        return changelog.current(self.spark, self.fact_log, self.fact_schema, ["appointment_id"], only)
+    def _version(self) -> int:
+        """The newest committed version, 0 before the first. There is one small row per version."""
+        commits = changelog.read_log(self.spark, f"{self.root}/commits", COMMIT_SCHEMA)
+        return commits.agg(F.max("committed")).first()[0] or 0
+
+    def current_fact(self) -> DataFrame:
+        """The maintained fact."""
+        log = changelog.read_log(self.spark, self.fact_log, self.fact_schema).filter(F.col(changelog.VERSION) <= self._version())
+        return changelog.newest_rows(log, ["appointment_id"]).select(*self.fact_schema.fieldNames())
 
     def current_month_counts(self) -> DataFrame:
-        return changelog.current(
-            self.spark,
-            self.month_log,
-            MONTH_COUNTS_SCHEMA,
-            ["appointment_month", "location", "specialty", "appointment_type"],
-        ).filter(F.col("total_appointments") > 0)
+        return self._month_counts_at(self._version()).filter(F.col("total_appointments") > 0)
+
+    def _month_counts_at(self, version: int) -> DataFrame:
+        if not version:
+            return self.spark.createDataFrame([], MONTH_COUNTS_SCHEMA)
+        return self.spark.read.schema(MONTH_COUNTS_SCHEMA).parquet(changelog.version_folder(self.month_log, version))
 
     # ----------------------------------------------------------- refresh
     def refresh(self, affected: DataFrame) -> None:
-        """Recompute the fact rows of the affected slot ids, then the months they are or were in."""
+        """Recompute the fact rows of the affected slot ids, and move their counts between months."""
         with self._refreshing:
-            version = self._next_version()
+            known = self._version()
             ids = affected.select("appointment_id").filter(F.col("appointment_id").isNotNull()).distinct()
             ids = ids.checkpoint(eager=True)
-            all_slots = stage_appointments(self.slots())
-            slots = all_slots.join(ids, "appointment_id", "left_semi")
-            billing = stage_billing(self.billing().join(ids, "appointment_id", "left_semi"))
-            new_rows = fact_appointments(build_facts(slots, billing, self.patients, self.doctors, all_slots))
-            changelog.write_version(new_rows, self.fact_log, version)
-            changelog.write_version(self._recount(ids), self.month_log, version)
-
-    def _next_version(self) -> int:
-        """One more than any version in the logs, also after a stop between their writes."""
-        newest = changelog.read_log(self.spark, self.fact_log, self.fact_schema).agg(F.max(changelog.VERSION)).first()[0]
-        return (newest or 0) + 1
-
-    def _recount(self, ids: DataFrame) -> DataFrame:
-        """Month counts, from the whole fact, of every key that any version of the slots had."""
-        log = changelog.read_log(self.spark, self.fact_log, self.fact_schema)
-        touched = (
-            log.join(ids, "appointment_id", "left_semi")
-            .select(*[F.col(k).alias(f"_{k}") for k in marts.MONTH_KEYS])
-            .distinct()
-            .checkpoint(eager=True)
-        )
-        same_key = F.expr(" AND ".join(f"{k} <=> _{k}" for k in marts.MONTH_KEYS))
-        members = log.join(touched, same_key, "left_semi").select("appointment_id").distinct()
-        counts = _month_counts(self.current_fact(only=members).join(touched, same_key, "left_semi"))
-        return touched.join(counts, same_key, "left").select(
-            *[F.col(f"_{k}").alias(k) for k in marts.MONTH_KEYS],
-            *[F.coalesce(c, F.lit(0)).cast(T.LongType()).alias(c) for c in _COUNTS],
+            raw = self._stored("slots", APPOINTMENTS, ids)
+            target_ids = raw.select("rescheduled_to_id").filter("rescheduled_to_id IS NOT NULL").distinct()
+            targets = self._stored("slots", APPOINTMENTS, target_ids)
+            new_rows = fact_appointments(
+                build_facts(
+                    stage_appointments(raw), stage_billing(self._billing(ids)), self.patients, self.doctors,
+                    stage_appointments(targets),
+                )
+            )
+            changelog.write_version(new_rows.withColumn(RANGE, self._range_of("appointment_id")), self.fact_log, known + 1, RANGE)
+            changelog.write_version(self._moved_counts(ids, known), self.month_log, known + 1)
+            commit = self.spark.createDataFrame([(known + 1,)], COMMIT_SCHEMA).coalesce(1)
+            changelog.write_version(commit, f"{self.root}/commits", known + 1)
+
+    def _moved_counts(self, ids: DataFrame, known: int) -> DataFrame:
+        """The month counts of version ``known``, less the slots' rows in it, plus those just written."""
+        columns = T.StructType([*self.fact_schema.fields, T.StructField(RANGE, T.LongType())])
+        ranges = [r[0] for r in ids.select(self._range_of("appointment_id")).distinct().collect()]
+        log = changelog.read_log(self.spark, self.fact_log, columns).filter(F.col(RANGE).isin(ranges))
+        log = log.join(ids, "appointment_id", "left_semi")
+        former = changelog.newest_rows(log.filter(F.col(changelog.VERSION) <= known), ["appointment_id"])
+        new = log.filter(F.col(changelog.VERSION) == known + 1)
+        gone = _month_counts(former).select(*marts.MONTH_KEYS, *[(-F.col(c)).alias(c) for c in _COUNTS])
+        return (
+            self._month_counts_at(known).unionByName(_month_counts(new)).unionByName(gone)
+            .groupBy(*marts.MONTH_KEYS)
+            .agg(*[F.sum(c).alias(c) for c in _COUNTS])
         )
 
     # ----------------------------------------------------- batch handlers
     def on_slots(self, batch: DataFrame, batch_id: int) -> None:
         self._store("slots", batch, batch_id)
-        stored = self._read_store("slots", APPOINTMENTS)
+        links = batch.select("appointment_id", "rescheduled_to_id")
+        # Forward links are filed by the slot that they name, which may arrive later.
+        self._store("links", links.filter("rescheduled_to_id IS NOT NULL"), batch_id, "rescheduled_to_id")
         arrived = batch.select("appointment_id")
-        origins = stored.join(
-            arrived.select(F.col("appointment_id").alias("rescheduled_to_id")), "rescheduled_to_id", "left_semi"
-        ).select("appointment_id")
+        origins = self._stored("links", links.schema, arrived, "rescheduled_to_id").select("appointment_id")
         self.refresh(arrived.unionByName(origins))
 
     def on_billing(self, batch: DataFrame, batch_id: int) -> None:

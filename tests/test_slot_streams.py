@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from attendlens.operators import marts
@@ -9,20 +11,21 @@ from attendlens.plans.feeds import StagedFeeds
 from attendlens.sources.feeds import read_feed
 from attendlens.streaming import changelog
 from attendlens.streaming.ledger import ledger_rows, start_ledger_stream
-from attendlens.streaming.slots import SlotFactStore, monthly_rates
+from attendlens.streaming.slots import RANGE, SlotFactStore, monthly_rates
 
 
 def test_a_batch_repeated_after_a_stop_between_its_writes(spark, sf0001, scratch_dir, monkeypatch):
     feeds = StagedFeeds(spark, sf0001)
-    store = SlotFactStore(spark, scratch_dir, feeds.patients, feeds.doctors, read_feed(spark, sf0001, "billing_lines"))
+    billing = read_feed(spark, sf0001, "billing_lines")
+    store = SlotFactStore(spark, scratch_dir, feeds.patients, feeds.doctors, billing, ids_per_range=700)
     slots = read_feed(spark, sf0001, "appointments").filter("appointment_id IS NOT NULL")
     store.on_slots(slots.filter("appointment_id % 2 = 0"), 0)
     write = changelog.write_version
 
-    def stop_before_months(rows, folder, version):
+    def stop_before_months(rows, folder, *others):
         if folder == store.month_log:
             raise InterruptedError
-        write(rows, folder, version)
+        write(rows, folder, *others)
 
     later = slots.filter("appointment_id % 2 = 1")
     with monkeypatch.context() as patch:
@@ -36,6 +39,26 @@ def test_a_batch_repeated_after_a_stop_between_its_writes(spark, sf0001, scratch
     assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
 
 
+def test_a_batch_reads_nothing_of_other_ranges(spark, sf0001, scratch_dir):
+    feeds = StagedFeeds(spark, sf0001)
+    billing = read_feed(spark, sf0001, "billing_lines")
+    # With one record per patient and provider, each slot has one fact row.
+    once = feeds.patients.dropDuplicates(["patient_id"]), feeds.doctors.dropDuplicates(["doctor_id"])
+    store = SlotFactStore(spark, scratch_dir, *once, ids_per_range=100)
+    slots = read_feed(spark, sf0001, "appointments").filter("rescheduled_to_id IS NULL AND rescheduled_from_id IS NULL")
+    first = slots.agg({"appointment_id": "min"}).first()[0] // 100
+    of_range = "appointment_id div 100 = {}"
+    for n in range(3):
+        store.on_slots(slots.filter(of_range.format(first + n)), n)
+        store.on_billing(billing.filter(of_range.format(first + n)), n)
+    for file in Path(scratch_dir).glob(f"*/*/{RANGE}=*/*.parquet"):
+        file.write_bytes(b"cannot be read")
+    store.on_slots(slots.filter(of_range.format(first + 3)), 3)
+    store.on_billing(billing.filter(of_range.format(first + 3)), 3)
+    counted = store.current_month_counts().agg({"total_appointments": "sum"}).first()[0]
+    assert counted == slots.filter(f"appointment_id div 100 BETWEEN {first} AND {first + 3}").count()
+
+
 def test_ledger_stream_starts_without_a_ledger(spark, sf0001, scratch_dir):
     decisions = read_feed(spark, sf0001, "review_decisions")
     decisions.write.parquet(f"{scratch_dir}/landing")
