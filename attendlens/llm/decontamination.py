@@ -28,8 +28,8 @@ def _word_hashes(text_col: str) -> Column:
     )
 
 
-def _seeds(df: DataFrame, keep: list[str], masks: tuple[str, ...]) -> DataFrame:
-    """``seed`` and its place ``at`` for every window of ``words`` under every mask.
+def _seeds(df: DataFrame, keep: list[str], masks: list[str], where: list[str] | None = None) -> DataFrame:
+    """``seed`` and its place ``at`` for every window of ``words`` under every mask, or under those whose ``where`` holds.
 
     Each mask's number goes into its hashes. Places are exploded, not seeds:
     the hashes are then computed in generated code, which the higher-order
@@ -38,7 +38,8 @@ def _seeds(df: DataFrame, keep: list[str], masks: tuple[str, ...]) -> DataFrame:
     hashed = []
     for number, mask in enumerate(masks):
         kept = ", ".join(f"get(words, at + {place})" for place, bit in enumerate(mask) if bit == "1")
-        hashed.append(f"if(at + {len(mask)} > size(words), null, xxhash64({number}, {kept}))")
+        fits = f"at + {len(mask)} <= size(words)" + (f" AND {where[number]}" if where else "")
+        hashed.append(f"if({fits}, xxhash64({number}, {kept}), null)")
     shortest = min(map(len, masks))
     places = f"if(size(words) < {shortest}, array(), sequence(0, size(words) - {shortest}))"
     # The outer form keeps the optimizer from computing the words once more to drop empty arrays.
@@ -75,9 +76,10 @@ def contaminated(
     other ``masks``: only places where a seed is left whole are compared.
     Columns: the two ids, ``first_word`` (where the item's first word falls in
     the document; below 0 if it is cut off) and ``similarity``, of the best
-    such place. Items shorter than the longest mask are too short to tell and
-    match nothing, nor do null texts; documents or items without an id are
-    passed over, and repeated rows give one pair.
+    such place. Items shorter than the longest mask match word for word: a mask
+    of their own length covers them. Texts without words match nothing, nor do
+    null ones; documents or items without an id are passed over, and repeated
+    rows give one pair.
 
     The benchmark's seeds are counted: up to ``BROADCAST_SEEDS`` go to every
     executor, so that no document word is shuffled; beyond, both sides are.
@@ -85,17 +87,22 @@ def contaminated(
     items = (
         benchmark.filter(F.col(item_col).isNotNull())
         .select(F.col(item_col).alias("item"), _word_hashes(text_col).alias("words"))
-        .filter(F.size("words") >= max(map(len, masks)))
+        .filter("size(words) > 0")
         .distinct()
     )
-    item_seeds = _seeds(items, ["item"], masks).withColumnRenamed("at", "item_at").distinct()
+    longest = max(map(len, masks))
+    # At most one length for each word of the longest mask.
+    short = sorted(r[0] for r in items.select(F.size("words")).filter(F.size("words") < longest).distinct().collect())
+    seeded = [*masks, *("1" * n for n in short)]
+    where = [*[f"size(words) >= {longest}"] * len(masks), *(f"size(words) = {n}" for n in short)]
+    item_seeds = _seeds(items, ["item"], seeded, where).withColumnRenamed("at", "item_at").distinct()
     if item_seeds.count() <= BROADCAST_SEEDS:
         item_seeds = F.broadcast(item_seeds)
     texts = docs.filter(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("doc"), _word_hashes(text_col).alias("words")
     )
     places = (
-        _seeds(texts, ["doc"], masks)
+        _seeds(texts, ["doc"], seeded)
         .join(item_seeds, "seed")
         .select("doc", "item", (F.col("at") - F.col("item_at")).alias("shift"))
         .distinct()

@@ -11,11 +11,13 @@ sequence needs padding.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,12 +29,22 @@ MEMO_WORDS = 600_000
 Part = tuple[int, int, int]
 
 
+def _splits_words(config: dict) -> bool:
+    """Whether a tokenizer first cuts texts into words, none of which holds white space or a letter beside a stop."""
+    first = config.get("pre_tokenizer") or {}
+    first = (first.get("pretokenizers") or [{}])[0] if first.get("type") == "Sequence" else first
+    if (first.get("type"), first.get("behavior"), first.get("invert")) != ("Split", "Removed", True):
+        return False
+    pattern = first["pattern"].get("Regex")
+    return pattern is not None and regex.findall(pattern, "ab. \n\t\u00a0é,  x") == ["ab", ".", "é", ",", "x"]
+
+
 class WordEncoder:
-    """Token ids of whole texts as bytes, remembering the ids of each word.
+    """Token ids of whole texts as bytes, equal to the tokenizer's own.
 
-    Serves tokenizers that split texts at white space, and between letters and
-    punctuation, before they merge; ``encode`` then equals the tokenizer's own
-    result for the whole text.
+    Where the tokenizer splits texts at white space, and between letters and
+    punctuation, before it merges, the ids of each word are remembered. Other
+    tokenizers encode each text as a whole, which takes longer.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -40,9 +52,12 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.by_words = _splits_words(json.loads(self.tokenizer.to_str()))
         self.memo: dict[str, bytes] = {"": b""}
 
     def encode(self, text: str | None) -> bytes:
+        if not self.by_words:
+            return np.array(self.tokenizer.encode(text or "", add_special_tokens=False).ids, self.dtype).tobytes()
         words = (text or "").replace("\n", " ").split(" ")
         if new := set(words).difference(self.memo):
             if len(self.memo) > MEMO_WORDS:

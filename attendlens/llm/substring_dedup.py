@@ -168,8 +168,6 @@ def _differing_segments(texts: DataFrame, chosen: DataFrame, window: int) -> Dat
                 for data in [text.encode()]
                 for s in wanted
             ]
-            # Of rows that share an id but not their text, a place may lie outside.
-            rows = [r for r in rows if len(r[-1]) >= window]
             yield pd.DataFrame(rows, columns=["key", "sort", "sorts", "doc", "start", "seed", "bytes"])
 
     def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -232,6 +230,17 @@ def repeated_spans(docs: DataFrame, window: int, id_col: str, text_col: str) ->
     return copies.unionByName(found.filter("twin IS NULL").select(spans)).unionByName(later.select(spans))
 
 
+def _told_apart(texts: DataFrame) -> DataFrame:
+    """``texts`` (``id``, ``text``) with ``doc``: the id, or a number in the order of ids where different texts share one."""
+    hashed = texts.withColumn("hash", F.md5("text"))
+    named = hashed.filter("id IS NOT NULL AND text IS NOT NULL").select("id", "hash")
+    if named.groupBy("id").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).filter("a <> b").isEmpty():
+        return texts.withColumn("doc", F.col("id"))
+    folder = workspace(texts.sparkSession, "numbered_texts")
+    named.distinct().orderBy("id", "hash").withColumn("doc", F.monotonically_increasing_id()).write.parquet(folder)
+    return hashed.join(texts.sparkSession.read.parquet(folder), ["id", "hash"], "left").drop("hash")
+
+
 def drop_repeated_bytes(
     docs: DataFrame, window: int = DEFAULT_WINDOW, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -243,9 +252,11 @@ def drop_repeated_bytes(
     bytes, apart from each other and ascending) and ``kept`` (the other bytes;
     a cut may fall inside a character). One row per input row. Null texts count
     as empty; rows without an id stay whole and remove nothing. Rows that share
-    an id and a text count as one document.
+    an id and a text count as one document; different texts that share an id are
+    documents of their own, in the order of their MD5.
     """
-    found = repeated_spans(docs, window, id_col, text_col).groupBy("doc").agg(
+    texts = _told_apart(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
+    found = repeated_spans(texts, window, "doc", "text").groupBy("doc").agg(
         F.collect_list(F.struct("start", "end")).alias("found")
     )
     id_type = docs.schema[id_col].dataType.simpleString()
@@ -266,8 +277,7 @@ def drop_repeated_bytes(
                 rows.append((doc, len(data), merged, b"".join(kept) + data[at:]))
             yield pd.DataFrame(rows, columns=["id", "n_bytes", "spans", "kept"])
 
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    joined = texts.join(found, texts["id"] == found["doc"], "left").select("id", "text", "found")
+    joined = texts.join(found, "doc", "left").select("id", "text", "found")
     return joined.mapInPandas(
         remove, f"id {id_type}, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
     ).withColumnRenamed("id", id_col)

@@ -1,7 +1,9 @@
 """URL filtering by pattern rules, looked up through their rarest token.
 
 A rule is ``host/path``: it fits URLs on that host and on all its subdomains
-whose path starts with the rule's path; ``*`` stands for any characters. Each
+whose path starts with the rule's path; ``*`` stands for any characters, and
+``$`` at the end for the path's end. A host of ``*`` alone also stands for the
+folders before the rule's path. Each
 rule is filed under one literal token that every URL it fits must contain, the
 one that the fewest URLs have. A URL fetches the rules filed under its own
 tokens, and only their regular expressions run.
@@ -22,8 +24,13 @@ ALLOW, BLOCK = "allow", "block"
 _TOKEN = re.compile(r"[0-9A-Za-z]+")
 
 #: Pages that hold no prose to learn from: account, shop and search pages, and feeds.
-GENERAL_RULES = tuple(
-    f"*/{page}/" for page in ("login", "signup", "register", "cart", "checkout", "search", "wp-admin", "feed")
+UNWANTED_PAGES = ("login", "signup", "register", "cart", "checkout", "search", "wp-admin", "feed")
+#: Words of host names that stand for gambling, adult content and advertising.
+UNWANTED_HOSTS = ("casino", "bets", "betting", "poker", "porn", "xxx", "ads", "adserver")
+GENERAL_RULES = (
+    *(f"*/{page}{end}" for page in UNWANTED_PAGES for end in ("/", "$")),
+    # The word may be a label of the host, or be joined to others by hyphens.
+    *(f"{before}{word}{after}/" for word in UNWANTED_HOSTS for before in ("", "*-") for after in (".*", "-*")),
 )
 
 
@@ -35,8 +42,9 @@ class UrlRule:
     def regex(self) -> str:
         """Matches the start of host and path, joined, of each URL that the rule fits."""
         host, _, path = self.pattern.partition("/")
-        host, path = (".*".join(map(re.escape, part.split("*"))) for part in (host, path))
-        return rf"(?:[^/]*\.)?{host}/{path}"
+        host = ".*" if host == "*" else "[^/]*".join(map(re.escape, host.split("*")))
+        path = ".*".join(map(re.escape, path.removesuffix("$").split("*")))
+        return rf"(?:[^/]*\.)?{host}/{path}" + (r"\Z" if self.pattern.endswith("$") else "")
 
     def tokens(self) -> list[str]:
         """Whole tokens that every fitting URL has: neither a ``*`` nor an open end touches them."""
@@ -104,9 +112,9 @@ def judge_urls(
         own, general = RuleIndex(rules, url_counts), RuleIndex(general_rules, url_counts)
         for batch in batches:
             found = []
-            for address in zip(batch["host"], batch["path"]):
-                rule = own.longest(*address)
-                fallback = None if rule else general.longest(*address)
+            for host, path in zip(batch["host"], batch["path"]):
+                rule = own.longest(host, path)
+                fallback = None if rule else general.longest(host, path or "/")
                 decided = rule or fallback
                 found.append((
                     rule and rule.pattern, decided.verdict if decided else default, fallback and fallback.pattern

@@ -88,10 +88,11 @@ def test_small_and_large_sites_lose_the_same_lines(spark):
     }
 
 
-def test_packing_round_trip(spark):
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_packing_round_trip(spark, name):
     from tokenizers import Tokenizer
 
-    file, capacity = tokenizer_file("word_bpe_49k.json"), 64
+    file, capacity = tokenizer_file(name), 64
     tokenizer = Tokenizer.from_file(file)
     rows = packing.pack_documents(documents(spark, ODD_TEXTS[:-1]), file, 1, capacity, group_pieces=7).collect()
     docs, sequences = {}, {}
@@ -229,6 +230,16 @@ def test_repeated_bytes_equal_brute_force(spark, monkeypatch, segments_a_sort):
     assert {r["doc_id"]: (r["n_bytes"], hashlib.sha256(r["kept"]).digest()) for r in rows if r["doc_id"] is not None} == expected
 
 
+def test_texts_that_share_an_id_keep_what_is_theirs(spark):
+    draw = random.Random(9)
+    a, b, c = ("".join(draw.choices("abcdefgh ", k=300)) for _ in range(3))
+    rows = [(1, a), (1, b), (1, b), (2, c), (2, c + a), (3, b), (None, a)]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, doc string")
+    kept = [(r["doc_id"], bytes(r["kept"]).decode()) for r in substring_dedup.drop_repeated_bytes(docs).collect()]
+    # Whichever text of id 2 comes first, its own part stays and the other has nothing new.
+    assert sorted(kept, key=str) == sorted([(1, a), (1, b), (1, b), (2, c), (2, ""), (3, ""), (None, a)], key=str)
+
+
 def test_leaks_tolerate_replaced_words(spark):
     draw = random.Random(6)
     words = ["w%d" % i for i in range(400)]
@@ -241,10 +252,17 @@ def test_leaks_tolerate_replaced_words(spark):
     ])
     benchmark = spark.createDataFrame([*enumerate(map(" ".join, items)), (8, None), (None, "x"), (9, "")], "item_id long, text string")
     found = {(r["doc_id"], r["item_id"]): r["first_word"] for r in contaminated(docs, benchmark).collect()}
-    assert found == {(0, 0): 30, (1, 2): 30, (2, 3): -20, (42, 1): 0, (42, 0): 20}
+    assert found == {(0, 0): 30, (1, 2): 30, (2, 3): -20, (3, 4): 30, (42, 1): 0, (42, 0): 20}
     assert contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_items_match_word_for_word(spark):
+    docs = documents(spark, ["one two three four five", "one TWO, three", "two three", "one two four", "three", "x one two three"])
+    benchmark = spark.createDataFrame([(0, "One two three"), (1, "three"), (2, "four five six")], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in contaminated(docs, benchmark).collect()}
+    assert found == {(0, 0), (1, 0), (5, 0), (0, 1), (1, 1), (2, 1), (4, 1), (5, 1)}
+
+
 @pytest.mark.parametrize("size, replaced", [(13, 2), (15, 3), (16, 3)])
 def test_leaks_are_found_wherever_words_are_replaced(spark, size, replaced):
     item = [f"w{i}" for i in range(size)]
@@ -275,3 +293,18 @@ def test_url_rules_equal_trying_every_rule(spark):
         best = max(fits, key=lambda r: len(r.pattern), default=None)
         assert (row["host"], row["path"], row["rule"]) == (host, path, best and best.pattern), url
         assert row["verdict"] == (best.verdict if best else "block" if "login" in path else "allow")
+
+
+def test_general_url_rules(spark):
+    blocked = [
+        "http://m.casino-win.example.com/en/a", "http://free-bets.example.org", "https://casino.example/x", "http://a.b/login",
+        "http://a.b/en/login?next=/", "http://a.b/login/reset", "http://m.ads-track.example.com/", "http://my-poker-club.example/",
+    ]
+    allowed = [
+        "http://a.b/login-help", "http://casinos.example.com/", "http://a.b/casino-win/", "http://alphabets.example.com/",
+        "http://a.b/research", "http://loads.example.com/", "http://a.b", None,
+    ]
+    pages = spark.createDataFrame([*enumerate(blocked + allowed)], "page_id long, url string")
+    verdicts = {r["page_id"]: r["verdict"] for r in url_rules.judge_urls(pages, ()).collect()}
+    assert [verdicts[i] for i in range(len(verdicts))] == ["block"] * len(blocked) + ["allow"] * len(allowed)
+    assert url_rules.judge_urls(pages.limit(0), ()).count() == 0
