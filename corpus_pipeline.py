@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attendlens.llm import queries
+from attendlens.llm.columns import fresh_name
 from attendlens.llm.decontamination import contaminated
 from attendlens.llm.line_dedup import drop_boilerplate
 from attendlens.llm.packing import pack_documents
@@ -31,30 +32,31 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_site_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the lines that their source repeats on many pages."""
-    cleaned = drop_boilerplate(docs, dropped_col="lines_dropped").drop("lines_dropped")
+    cleaned = drop_boilerplate(docs, dropped_col=fresh_name("lines_dropped", docs))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
-def with_row_key(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``row_key``: the id and a hash of the text, never null, rows without an id last."""
+def with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a key, and its name: the id and a hash of the text, never null, rows without an id last."""
+    name = fresh_name("row_key", docs)
     key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.md5("text").alias("text_hash"))
-    return docs.withColumn("row_key", key)
+    return docs.withColumn(name, key), name
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group of near copies; one without an id only if none has one."""
-    keyed = with_row_key(docs)
-    groups = near_duplicates(keyed, shingle_words=3, max_distance=2, id_col="row_key")
-    first = groups.select(F.col("component_id").alias("row_key")).distinct()
+    keyed, key = with_row_key(docs)
+    groups = near_duplicates(keyed, shingle_words=3, max_distance=2, id_col=key)
+    first = groups.select(F.col("component_id").alias(key)).distinct()
     # Copies without an id share a key: dropped before the join, they don't fill one of its tasks.
-    return keyed.dropDuplicates(["row_key"]).join(first, "row_key", "left_semi").select(docs.columns)
+    return keyed.dropDuplicates([key]).join(first, key, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    keyed = with_row_key(docs)
-    leaks = contaminated(keyed, spark.read.parquet(f"{folder}/benchmark.parquet"), id_col="row_key")
-    return keyed.join(leaks.select("row_key").distinct(), "row_key", "left_anti").select(docs.columns)
+    keyed, key = with_row_key(docs)
+    leaks = contaminated(keyed, spark.read.parquet(f"{folder}/benchmark.parquet"), id_col=key)
+    return keyed.join(leaks.select(key).distinct(), key, "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
