@@ -45,3 +45,15 @@ def test_documents_without_an_id_are_compared(spark, tmp_path):
     )
     clean = corpus_pipeline.drop_benchmark_leaks(spark, single, str(tmp_path))
     assert sorted(map(tuple, clean.collect()), key=str) == sorted([(7, a), (None, b), (8, c)], key=str)
+
+
+def test_columns_named_as_the_stages_name_theirs(spark, tmp_path):
+    a, b = map(random_text, range(2))
+    spark.createDataFrame([(0, b)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame(
+        [(1, a, "s", 0, 7, "k"), (2, a, "s", 0, 8, "l"), (3, b, "s", 0, 9, "m")],
+        "doc_id long, text string, source string, n_chars long, lines_dropped int, row_key string",
+    )
+    for stage in (corpus_pipeline.drop_site_lines, corpus_pipeline.drop_near_copies, corpus_pipeline.drop_benchmark_leaks):
+        docs = stage(spark, docs, str(tmp_path))
+    assert [tuple(r) for r in docs.collect()] == [(1, a, "s", len(a), 7, "k")]
