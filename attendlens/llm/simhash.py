@@ -78,7 +78,9 @@ def linked_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
         for n in range(max_distance // 2 + 1)
         for flipped in combinations(range(BITS), n)
     ]
-    variants = prints.select(
+    # Each row becomes 65 or more: few and small partitions are dealt out before that.
+    parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    variants = prints.repartition(parts, "fingerprint").select(
         "fingerprint", F.explode(F.array(*map(F.lit, masks))).alias("mask")
     ).select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("variant"))
     smallest = F.min("fingerprint").over(Window.partitionBy("variant"))
