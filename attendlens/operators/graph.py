@@ -5,7 +5,7 @@ the Spark driver:
 
 * ``connected_components`` contracts components to stars around their
   smallest node, in a number of rounds that grows with the logarithm of the
-  longest chain; it stops when a round changes no edge;
+  longest chain; it stops once every component is a star;
 * ``walk_paths`` follows the out-edge of a functional graph from many start
   nodes at once by repeated doubling: level k holds, for every node, where
   2^k hops lead, so a walk of up to ``max_hops`` edges needs log2(max_hops)
@@ -41,30 +41,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has columns ``src`` and ``dst``; self-loops are allowed. Returns
     ``node`` and ``component_id`` for every node that appears in an edge.
 
-    Alternates two star contractions until no edge changes: first every node's
-    larger neighbours move to its smallest neighbour, then its smaller ones
-    do. Components end as stars around their smallest node. The rounds needed
+    Alternates two star contractions: first every node's larger neighbours move
+    to its smallest neighbour, then its smaller ones do. Components end as
+    stars around their smallest node. The rounds needed
     grow with the logarithm of the longest path, in whatever order ids lie on
     it, and the number of edges never grows.
     """
-    known = edges.filter(F.col("src").isNotNull() & F.col("dst").isNotNull()).select("src", "dst")
+    known = _persist(edges.filter("src IS NOT NULL AND dst IS NOT NULL").select("src", "dst"))
     nodes = known.select(F.col("src").alias("node")).unionByName(known.select(F.col("dst").alias("node"))).distinct()
-    stars = _persist(
-        known.filter("src <> dst").select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")).distinct()
-    )
-    before = None
-    while (now := _edge_digest(stars)) != before:
-        before = now
+    stars = known.filter("src <> dst").select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")).distinct()
+    while not _are_stars(stars):
         stars = _persist(_small_star(_large_star(stars)))
     return nodes.join(stars.select(F.col("a").alias("node"), "b"), "node", "left").select(
         "node", F.coalesce("b", "node").alias("component_id")
     )
 
 
-def _edge_digest(stars: DataFrame) -> tuple:
-    """Number and checksum of the edges: equal for equal edge sets."""
-    # Modulo a prime, so that the sum cannot overflow.
-    return tuple(stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b") % 2_147_483_647)).first())
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has edges to larger nodes alone, or a single one to a smaller node."""
+    ends = edges.select(F.inline(F.expr("array(struct(a AS node, 1 AS up, 0 AS down), struct(b AS node, 0 AS up, 1 AS down))")))
+    ups = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return ups.filter("up > 1 OR (up = 1 AND down = 1)").isEmpty()
 
 
 def _large_star(stars: DataFrame) -> DataFrame:
