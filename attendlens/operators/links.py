@@ -8,11 +8,11 @@ step is a hash-partitioned shuffle join rather than a per-row lookup.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from attendlens.functions.expressions import count_where, month_start, percent
+from attendlens.functions.expressions import clean_lower, count_where, month_start, percent
 from attendlens.functions import rules as R
 from attendlens.functions.sql import pct as pct_sql
 
@@ -236,3 +236,50 @@ def reschedule_lead_shift(appts: DataFrame) -> DataFrame:
         F.expr("max(shift_days) AS max_shift_days"),
         F.expr("count_if(shift_days < 0) AS moved_earlier"),
     )
+
+
+#: Canonical statuses that a moved visit may carry.
+MAY_HAVE_MOVED = ("no_show", "rescheduled", "flagged_dq")
+
+
+def relink_moves(slots: DataFrame, walk_ins: DataFrame, load_lag_hours: int = 30) -> DataFrame:
+    """Where visits that look missed or unclear were moved to: by their links, and without them.
+
+    ``slots`` are staged slots, one row each, with ``loaded_at``. A move books the
+    new slot before the old one is due, for the same clinic and type, and the old
+    slot comes again with the next daily load, at most ``load_lag_hours`` later. So the
+    proposal is a slot of the patient that was booked in the hours before the
+    old slot's last load. With several, the same provider goes first, then the slot booked last;
+    a pair counts if each is the other's first choice, so no slot is proposed twice.
+    """
+    slots = slots.filter("patient_id IS NOT NULL").join(walk_ins, "patient_id", "left_anti")
+    visits = slots.filter(F.col("canonical_status").isin(*MAY_HAVE_MOVED))
+    linked = slots.filter("appointment_id <> rescheduled_from_id").selectExpr(
+        "rescheduled_from_id AS appointment_id", "patient_id", "appointment_id AS rescheduled_to_id",
+        "appointment_id AS linked_target_id",
+    )
+    same = ["patient_id", "clinic", "appointment_type", "booked_on"]
+    old = visits.withColumn("clinic", clean_lower("location")).withColumn(
+        "since", F.expr(f"loaded_at - INTERVAL {load_lag_hours} HOURS")
+    ).select(
+        "appointment_id", "doctor_id", "scheduled_for", "since", "loaded_at", *same[:3],
+        F.explode(F.expr("sequence(CAST(since AS DATE), CAST(loaded_at AS DATE))")).alias("booked_on"),
+    )
+    new = slots.select(
+        F.col("appointment_id").alias("new_id"), F.col("doctor_id").alias("new_doctor"), "booked_at", "patient_id",
+        clean_lower("location").alias("clinic"), "appointment_type", F.col("booked_at").cast("date").alias("booked_on"),
+    )
+    proposed = (
+        old.join(new, same)
+        .filter("new_id <> appointment_id AND booked_at >= since AND booked_at <= loaded_at AND booked_at < scheduled_for")
+        .withColumn("wait", F.expr("struct(NOT (doctor_id <=> new_doctor), loaded_at - booked_at)"))
+        .withColumn("first_new", F.min(F.struct("wait", "new_id")).over(Window.partitionBy("appointment_id")))
+        .withColumn("first_old", F.min(F.struct("wait", "appointment_id")).over(Window.partitionBy("new_id")))
+        .filter("first_new.new_id = new_id AND first_old.appointment_id = appointment_id")
+        .select("appointment_id", F.col("new_id").alias("proposed_target_id"))
+    )
+    return (
+        visits.join(linked, ["appointment_id", "patient_id", "rescheduled_to_id"], "left")
+        .join(proposed, "appointment_id", "left")
+        .select("appointment_id", "linked_target_id", "proposed_target_id")
+    )

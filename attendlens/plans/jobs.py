@@ -19,6 +19,7 @@ from attendlens.functions import policy as P
 from attendlens.operators import billing as billing_ops
 from attendlens.operators import backfill, capacity, checks, extract, links, marts, rate_changes, returns, review, roster
 from attendlens.operators import shared_patients as shared
+from attendlens.operators import steady_rates as steady, subgroups
 from attendlens.operators.facts import billing_signals as billing_signals_op
 from attendlens.plans.feeds import DEFAULT_AS_OF, StagedFeeds
 from attendlens.operators.staging import latest_slots, stage_appointments as stage_slots
@@ -579,3 +580,19 @@ def shared_patients(
     folder = workspace(spark, "patient_summaries")
     shared.patient_summaries(StagedFeeds(spark, root).appointments).write.parquet(folder)
     return shared.shared_patients(spark.read.parquet(folder), first_month, last_month)
+
+
+def relink_moves(spark: SparkSession, root: str) -> DataFrame:
+    """The slots that moved visits went to, also where their links are missing or wrong."""
+    feeds = StagedFeeds(spark, root)
+    return links.relink_moves(_one_row_per_slot(feeds, with_copies=True), roster.walk_in_records(feeds.patients))
+
+
+def steady_rates(spark: SparkSession, root: str) -> DataFrame:
+    """No-show rates of providers and patients, allowing for how few visits many have."""
+    return steady.steady_rates(StagedFeeds(spark, root).appointments)
+
+
+def no_show_subgroups(spark: SparkSession, root: str, top_k: int = 20) -> DataFrame:
+    """Combinations of patient and visit attributes with the most no-shows beyond the average."""
+    return subgroups.no_show_subgroups(StagedFeeds(spark, root).fact, top_k)
