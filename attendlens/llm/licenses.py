@@ -1,17 +1,17 @@
 """Licence notices in texts, found through a positional index of their rarest words.
 
-Every template is filed under its words that the fewest documents have. Where a
-text holds such a word, the template is laid over the text so that both words
-meet, and votes from several words on one placement add up. A placement counts
-if enough of the template's words stand at their places and the template's key
-phrase does without a gap.
+Every template has a key phrase that a text must hold word for word. For a text
+with all words of a key phrase, the places of those that the fewest documents
+have are looked up. Each place says where the phrase would start; only starts on which these words
+agree are compared word by word. Then enough of the template's words must stand around the phrase, in order.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from difflib import SequenceMatcher
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -30,72 +30,105 @@ def words_of(text: str | None) -> list[bytes]:
 
 @dataclass(frozen=True)
 class Template:
-    """``key`` must stand in the text as it is; of ``text``, the share ``Finder.min_share``."""
+    """``key``, a part of ``text``, must stand in a text as it is; of all words of ``text``, the share ``Finder.min_share``."""
 
     label: str
     text: str
     key: str
 
 
-#: Short notices by which texts and files commonly name their licence.
+_GNU_BEFORE = "you can redistribute it and or modify it under the terms of the "
+_GNU_KEY = "{} as published by the free software foundation either version {}"
+_GNU_AFTER = " of the license or at your option any later version"
+
+#: Notices by which texts and files commonly name their licence.
 NOTICES = (
     Template("apache-2", "licensed under the apache license version 2 0", "apache license version 2"),
     Template("mit", "released under the mit license", "mit license"),
-    Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software",
-             "permission is hereby granted free of charge"),
-    Template("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
-    Template("gpl-3", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
-    Template("gpl-2", "licensed under the gnu general public license version 2", "gnu general public license version 2"),
+    Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+             "documentation files the software to deal in the software without restriction including without limitation the "
+             "rights to use copy modify merge publish distribute sublicense and or sell copies of the software",
+             "free of charge to any person obtaining a copy"),
+    Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
+             "granted provided that the above copyright notice and this permission notice appear in all copies",
+             "for any purpose with or without fee is hereby granted"),
+    Template("bsl-1", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software "
+             "and accompanying documentation covered by this license", "free of charge to any person or organization"),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
              "redistribution and use in source and binary forms"),
+    Template("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
+    Template("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
+    Template("gpl-2", "licensed under the gnu general public license version 2", "gnu general public license version 2"),
+    Template("gpl-3", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
+    *(
+        Template(f"{short}-{version[0]}", _GNU_BEFORE + _GNU_KEY.format(name, version) + _GNU_AFTER, _GNU_KEY.format(name, version))
+        for short, name, version in (
+            ("gpl", "gnu general public license", "2"), ("gpl", "gnu general public license", "3"),
+            ("lgpl", "gnu lesser general public license", "2 1"), ("lgpl", "gnu lesser general public license", "3"),
+            ("agpl", "gnu affero general public license", "3"),
+        )
+    ),
     Template("mpl-2", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
+    Template("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
 )
 
 
 class Finder:
-    """Finds phrases, which must stand word for word, and notices, which may deviate."""
+    """Finds phrases, which must stand word for word, and notices, which may deviate outside their key phrase."""
 
     def __init__(
         self, phrases: dict[str, str], notices: Iterable[Template], doc_counts: dict[bytes, int],
         rare_words: int = 3, min_share: float = 0.6,
     ):
         self.min_share = min_share
-        self.templates = [(label, words_of(p), words_of(p), True) for p, label in phrases.items()]
-        self.templates += [(t.label, words_of(t.text), words_of(t.key), False) for t in notices]
-        self.index: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
-        for number, (_, words, key, exact) in enumerate(self.templates):
-            # Anchors of a phrase, or of a notice's key phrase, can't be missing from a match.
-            rarest = sorted(set(key), key=lambda w: (doc_counts.get(w, 0), w))[: 1 if exact else rare_words]
-            for place, word in enumerate(words):
-                if word in rarest:
-                    self.index[word].append((number, place))
+        templates = [(label, words_of(p), words_of(p), True) for p, label in phrases.items()]
+        templates += [(t.label, words_of(t.text), words_of(t.key), False) for t in notices]
+        self.templates = [
+            (*template, frozenset(template[2]), sorted(set(template[2]), key=lambda w: (doc_counts.get(w, 0), w))[:rare_words])
+            for template in templates if template[2]
+        ]
+        self.vocabulary = frozenset().union(*(t[4] for t in self.templates))
 
     def find(self, words: list[bytes]) -> tuple[list[int], set[str], set[str], float]:
         """Starts of all phrases, their labels, all labels, and the best share of a template's words."""
-        votes: Counter[tuple[int, int]] = Counter()
-        rare = self.index.keys()
-        if not rare & set(words):
-            return [], set(), set(), 0.0
-        for at, word in enumerate(words):
-            if word in rare:
-                votes.update((number, at - place) for number, place in self.index[word])
+        held = self.vocabulary.intersection(words)
+        possible = [t for t in self.templates if t[4] <= held]
+        places: dict[bytes, list[int]] = {word: [] for t in possible for word in t[5]}
+        if possible:
+            for at, word in enumerate(words):
+                if word in places:
+                    places[word].append(at)
         starts, exact_labels, labels, best = [], set(), set(), 0.0
-        for number, start in votes:
-            label, wanted, key, exact = self.templates[number]
-            there = [0 <= start + i < len(words) and words[start + i] == w for i, w in enumerate(wanted)]
-            share = sum(there) / len(wanted)
-            if exact:
-                if all(there):
-                    starts.append(start)
-                    exact_labels.add(label)
-                    best = 1.0
-            elif share >= self.min_share:
-                near = words[max(0, start) : start + len(wanted)]
-                if any(near[i : i + len(key)] == key for i in range(len(near) - len(key) + 1)):
+        for label, wanted, key, exact, _, rarest in possible:
+            agreed = set.intersection(*(
+                {at - offset for at in places[word] for offset, w in enumerate(key) if w == word} for word in rarest
+            ))
+            found = [at for at in agreed if at >= 0 and words[at : at + len(key)] == key]
+            if exact and found:
+                starts += found
+                exact_labels.add(label)
+                best = 1.0
+            elif not exact:
+                share = max((self.share_around(words, at, wanted, key) for at in found), default=0.0)
+                if share >= self.min_share:
                     labels.add(label)
                     best = max(best, share)
         return sorted(starts), exact_labels, labels | exact_labels, best
 
+    @staticmethod
+    def share_around(words: list[bytes], at: int, wanted: list[bytes], key: list[bytes]) -> float:
+        """The share of a notice's words that stand in order around its key phrase; an eighth as many may come between."""
+        offset = next(i for i in range(len(wanted)) if wanted[i : i + len(key)] == key)
+        more = len(wanted) // 8
+        before = words[max(0, at - offset - more) : at]
+        after = words[at + len(key) : at + len(wanted) - offset + more]
+        matched = sum(
+            block.size
+            for there, part in ((before, wanted[:offset]), (after, wanted[offset + len(key) :]))
+            for block in SequenceMatcher(None, there, part, autojunk=False).get_matching_blocks()
+        )
+        return (len(key) + matched) / len(wanted)
+
 
 def word_document_counts(docs: DataFrame, words: Iterable[bytes], text_col: str = "text") -> dict[bytes, int]:
     """In how many texts each of ``words`` occurs, over all texts."""

@@ -202,6 +202,31 @@ def test_license_phrases_equal_a_scan_of_all_places(spark):
         assert set(row["phrase_labels"]) <= set(row["labels"]) and 0 <= row["score"] <= 1
 
 
+def test_license_notices_may_deviate_outside_their_key_phrase():
+    def labels(text, counts=None):
+        return licenses.Finder({}, licenses.NOTICES, counts or {}).find(licenses.words_of(text))[2]
+
+    for notice in licenses.NOTICES:
+        assert notice.key in notice.text
+        assert notice.label in labels(f"Some code. {notice.text.upper()}! More code.")
+        assert not labels(notice.text.replace(notice.key, " ".join(reversed(notice.key.split()))))
+    assert labels("Licensed, as agreed, under Apache License, Version 2.0") == {"apache-2"}
+    assert labels("The words mit and license, or an mit license, aren't a notice") == set()
+    gnu = "redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software "
+    assert labels(gnu + "Foundation; either version 2.1 of the License, or (at your option) any later version.") == {"lgpl-2"}
+    # Which words are rare decides what is looked up, not what is found.
+    text = "the the license mit the mit license released under the mit license"
+    assert labels(text) == labels(text, {b"mit": 9, b"license": 1, b"the": 5}) == {"mit"}
+
+
+def test_license_scan_of_an_empty_table_and_a_long_text(spark):
+    long = "mit the license under " * 100_000 + "under the mit license"
+    docs = documents(spark, [long])
+    rows = licenses.scan_licenses(docs, {"under the mit license": "mit"}).filter("doc_id = 0").collect()
+    assert all(r["phrase_starts"] == [400_000] and r["score"] == 1 for r in rows) and len(rows) == 2
+    assert licenses.scan_licenses(docs.limit(0), {"under the mit license": "mit"}).collect() == []
+
+
 def test_suffix_order_equals_sorting():
     draw = random.Random(1)
     for _ in range(500):
