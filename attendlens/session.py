@@ -30,6 +30,8 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Stream joins keep their state in one store a partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
