@@ -1,10 +1,10 @@
 """Alert on moved visits whose new slot never arrives.
 
 A slot keyed as rescheduled should soon be followed by the slot that replaces it.
-The feed is joined with itself as a stream: moves wait in the join's state for a
-slot of the same patient that either link names, and the watermark releases those
-still alone once their time is over. Links are matched by patient and slot id, so the walk-in
-record, which many slots share, is spread like any other patient.
+Each load's slots are kept beside the stream's checkpoint, with the few columns that
+links need. Once a later load than a move's ``alert_at`` was read, the move is looked up
+once among the slots loaded till then: so a micro-batch judges only the moves whose time ended with it,
+and what waits lies in files, not in memory.
 """
 
 from __future__ import annotations
@@ -26,63 +26,23 @@ ALERT_SCHEMA = T.StructType(
         T.StructField("alert_at", T.TimestampNTZType()),
     ]
 )
+_LINK_COLUMNS = ["appointment_id", "patient_id", "scheduled_for", "rescheduled_to_id", "rescheduled_from_id", "loaded_at"]
+LINK_SCHEMA = T.StructType([*[APPOINTMENTS[c] for c in _LINK_COLUMNS], T.StructField("is_move", T.BooleanType())])
 
 
-def _instant(column: str) -> str:
-    """A zone-less time as the timestamp that watermarks need, the same in every session time zone."""
-    return f"timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {column}))"
+def unanswered_moves(moves: DataFrame, slots: DataFrame) -> DataFrame:
+    """Those of ``moves`` that no other slot of the same patient answers by their ``alert_at``.
 
-
-def unanswered_links(slots: DataFrame, wait_days: int) -> DataFrame:
-    """Links of moved slots that no slot answered within ``wait_days``, as a stream.
-
-    A move has one link, from its own id to the slot that names it as its origin, and a second
-    one if it names its new slot. ``links`` says how many; both are released by the same micro-batch.
+    A slot answers a move that names it, or that it names as its origin. NULL never matches.
     """
-    alert_at = f"loaded_at + INTERVAL {int(wait_days)} DAYS"
-    # Rows come in load order, so only rows of the newest load can still follow: one millisecond keeps these in time.
-    deadlines = (
-        slots.withColumn("alert_at", F.expr(alert_at))
-        .withColumn("due", F.expr(_instant("alert_at")))
-        .withWatermark("due", f"{int(wait_days)} days 1 millisecond")
-    )
-    arrivals = slots.withColumn("arrived", F.expr(_instant("loaded_at"))).withWatermark("arrived", "1 millisecond")
-    own = "named_struct('named_by', 'new slot', 'slot_id', appointment_id)"
-    named = "named_struct('named_by', 'moved slot', 'slot_id', rescheduled_to_id)"
-    # Other rows go only after the explode: all must reach the watermark, or it would wait for the next move.
-    moves = (
-        deadlines.withColumn(
-            "ways",
-            F.expr(
-                f"CASE WHEN {clean_lower('status')} = 'rescheduled' THEN "
-                f"IF(rescheduled_to_id <> appointment_id, array({own}, {named}), array({own})) END"
-            ),
-        )
-        .select(
-            "appointment_id", "patient_id", "scheduled_for", "rescheduled_to_id", "alert_at", "due",
-            F.size("ways").alias("links"), F.explode_outer("ways").alias("way"),
-        )
-        .filter("way IS NOT NULL")
-        .select("*", "way.*")
-        .drop("way")
-    )
-    arrived = (
-        arrivals.select(
-            F.col("patient_id").alias("new_patient_id"), "arrived",
-            F.explode(
-                F.expr(
-                    "array(named_struct('named_by', 'moved slot', 'slot_id', appointment_id), named_struct("
-                    "'named_by', 'new slot', 'slot_id', nullif(rescheduled_from_id, appointment_id)))"
-                )
-            ).alias("way"),
-        )
-        .filter("new_patient_id IS NOT NULL AND way.slot_id IS NOT NULL")
-        .selectExpr("new_patient_id", "arrived", "way.named_by AS new_named_by", "way.slot_id AS new_slot_id")
-    )
-    answered = F.expr(
-        "patient_id = new_patient_id AND named_by = new_named_by AND slot_id = new_slot_id AND arrived <= due"
-    )
-    return moves.join(arrived, answered, "left_outer").filter("arrived IS NULL")
+    arrived = slots.select(
+        F.col("appointment_id").alias("new_id"), F.col("patient_id").alias("new_patient_id"),
+        F.col("rescheduled_from_id").alias("origin_id"), F.col("loaded_at").alias("arrived_at"),
+    ).filter("new_patient_id IS NOT NULL")
+    in_time = "patient_id = new_patient_id AND appointment_id <> new_id AND arrived_at <= alert_at"
+    return moves.join(
+        arrived.filter("origin_id IS NOT NULL"), F.expr(f"appointment_id = origin_id AND {in_time}"), "left_anti"
+    ).join(arrived, F.expr(f"rescheduled_to_id = new_id AND {in_time}"), "left_anti")
 
 
 def start_stalled_move_alerts(
@@ -91,23 +51,30 @@ def start_stalled_move_alerts(
     """Raise an alert per moved slot whose new slot hasn't arrived ``wait_days`` after the move was loaded.
 
     Slots land in ``landing_dir`` in load order. An alert is raised as soon as a later load than its
-    ``alert_at`` was read, and isn't withdrawn. Each micro-batch writes its alerts to a folder of
-    its own and overwrites it when repeated, so a restart raises none twice. A move without a patient always stalls.
+    ``alert_at`` was read, and isn't withdrawn. Each micro-batch writes its slots and its alerts to folders of
+    its own and overwrites them when repeated, so a restart raises none twice. A move without a patient always stalls.
     """
+    store = f"{checkpoint_dir.rstrip('/')}/slots"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        move = ["appointment_id", "patient_id", "scheduled_for", "rescheduled_to_id", "alert_at", "links"]
-        stalled = batch.select(*move, "named_by").distinct().groupBy(*move).count().filter("count = links")
-        changelog.write_version(stalled.select(*ALERT_SCHEMA.fieldNames()), output_dir, batch_id)
+        is_move = F.expr(f"{clean_lower('status')} = 'rescheduled'").alias("is_move")
+        changelog.write_version(batch.select(*_LINK_COLUMNS, is_move), store, batch_id)
+        slots = changelog.read_log(spark, store, LINK_SCHEMA)
+        newest, before = slots.agg(
+            F.max("loaded_at"), F.max(F.when(F.col(changelog.VERSION) < batch_id, F.col("loaded_at")))
+        ).first()
+        moves = (
+            slots.filter("is_move")
+            .withColumn("alert_at", F.expr(f"loaded_at + INTERVAL {int(wait_days)} DAYS"))
+            .filter(F.col("alert_at") < F.lit(newest).cast("timestamp_ntz"))
+        )
+        if before is not None:
+            moves = moves.filter(F.col("alert_at") >= F.lit(before).cast("timestamp_ntz"))
+        moves = moves.select("appointment_id", "patient_id", "scheduled_for", "rescheduled_to_id", "alert_at").distinct()
+        changelog.write_version(unanswered_moves(moves, slots).select(*ALERT_SCHEMA.fieldNames()), output_dir, batch_id)
 
     slots = spark.readStream.schema(APPOINTMENTS).parquet(landing_dir)
-    return (
-        unanswered_links(slots, wait_days)
-        .writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(publish)
-        .start()
-    )
+    return slots.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(publish).start()
 
 
 def raised_alerts(spark: SparkSession, output_dir: str) -> DataFrame:

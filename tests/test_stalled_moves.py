@@ -51,3 +51,13 @@ def test_moves_stall_unless_a_link_is_answered_in_time(spark, scratch_dir):
     # Slot 10 is due on the day of the newest load, so not yet late.
     assert found == [[], [], [], [1, 4, 5, 6, 8]]
     assert {r.alert_at for r in raised_alerts(spark, folders[2]).collect()} == {FIRST + dt.timedelta(days=10)}
+
+
+def test_waiting_moves_take_no_memory(spark, scratch_dir):
+    folders = [f"{scratch_dir}/{name}" for name in ("landing", "checkpoint", "alerts")]
+    spark.createDataFrame(BATCHES[0], APPOINTMENTS).write.parquet(folders[0])
+    query = start_stalled_move_alerts(spark, *folders, wait_days=10)
+    query.processAllAvailable()
+    query.stop()
+    read = [p for p in query.recentProgress if p["numInputRows"]]
+    assert read and all(not p["stateOperators"] for p in read)
