@@ -9,6 +9,7 @@ from itertools import combinations
 
 import pytest
 
+from attendlens.operators import subgroups
 from attendlens.operators.subgroups import ATTRIBUTES, no_show_subgroups
 from attendlens.plans import jobs
 
@@ -72,3 +73,13 @@ def test_nothing_beyond_the_average(spark):
     row = ("North", "skin", "visit", None, "F", None, 1, 9, True, True)
     assert no_show_subgroups(spark.createDataFrame([row], FACT)).collect() == []
     assert no_show_subgroups(spark.createDataFrame([], FACT)).collect() == []
+
+
+def test_alike_visits_are_counted_before_groups_are_formed(spark, monkeypatch):
+    formed = []
+    monkeypatch.setattr(subgroups, "_all_groups", lambda rows, form=subgroups._all_groups: formed.append(rows.count()) or form(rows))
+    visits = [("North", "skin", "visit", None, "F", None, 1, 9, True, i % 2 == 0) for i in range(40)]
+    visits += [("South", "skin", "visit", None, "F", None, 1, 9, True, False) for _ in range(40)]
+    got = no_show_subgroups(spark.createDataFrame(visits, FACT)).collect()
+    assert formed == [2]
+    assert [(r.clinic, r.intended_visits, r.true_no_shows, r.excess) for r in got] == [("north", 40, 20, 10.0)]
