@@ -25,6 +25,8 @@ from pyspark.sql import types as T
 from attendlens.functions.expressions import count_where, percent
 
 DEFAULT_MAX_HOPS = 20
+#: Narrow rows that one task sorts or groups, about 100 MB in memory.
+ROWS_PER_TASK = 1_000_000
 
 
 def _persist(df: DataFrame) -> DataFrame:
@@ -35,6 +37,15 @@ def _persist(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _spread(df: DataFrame, rows: int, key: str) -> DataFrame:
+    """``df`` dealt out by ``key`` in as many parts as ``rows`` rows need.
+
+    A few bytes a row are little to send but take many times that in memory,
+    so parts of the usual size in bytes would hold too many rows for a task.
+    """
+    return df if rows <= ROWS_PER_TASK else df.repartition(-(-rows // ROWS_PER_TASK), key)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of an undirected edge list with the smallest id in its component.
 
@@ -48,10 +59,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     it, and the number of edges never grows.
     """
     known = _persist(edges.filter("src IS NOT NULL AND dst IS NOT NULL").select("src", "dst"))
-    nodes = known.select(F.col("src").alias("node")).unionByName(known.select(F.col("dst").alias("node"))).distinct()
-    stars = known.filter("src <> dst").select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b")).distinct()
+    ends = known.select(F.col("src").alias("node")).unionByName(known.select(F.col("dst").alias("node")))
+    links = known.count()
+    nodes = _spread(ends, 2 * links, "node").distinct()
+    stars = known.filter("src <> dst").select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
+    stars = _persist(_spread(stars, links, "a").distinct())
     while not _are_stars(stars):
-        stars = _persist(_small_star(_large_star(stars)))
+        # No round has more edges than there were links.
+        stars = _persist(_small_star(_spread(_large_star(stars), links, "a")))
     return nodes.join(stars.select(F.col("a").alias("node"), "b"), "node", "left").select(
         "node", F.coalesce("b", "node").alias("component_id")
     )
@@ -66,7 +81,7 @@ def _are_stars(edges: DataFrame) -> bool:
 
 def _large_star(stars: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest of the node and all its neighbours."""
-    both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = _spread(stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b"))), 2 * stars.count(), "a")
     smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
     larger = stars.select(F.col("b").alias("a"), F.col("a").alias("b"))
     return larger.join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
@@ -86,11 +101,12 @@ def chain_components(appts: DataFrame) -> DataFrame:
     id of the component and its size. Links to ids that do not exist are
     ignored.
     """
-    ids = appts.select(F.col("appointment_id").alias("id")).distinct()
+    slots = appts.count()
+    ids = _spread(appts.select(F.col("appointment_id").alias("id")), slots, "id")
     links = appts.select(F.col("appointment_id").alias("src"), F.col("rescheduled_to_id").alias("dst")).unionByName(
         appts.select(F.col("appointment_id").alias("src"), F.col("rescheduled_from_id").alias("dst"))
     ).filter(F.col("dst").isNotNull())
-    edges = links.join(ids, links.dst == ids.id, "left_semi").distinct()
+    edges = _spread(links, slots, "dst").join(ids, F.expr("dst = id"), "left_semi").distinct()
     labels = connected_components(edges)
     sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
     return (

@@ -51,3 +51,17 @@ def test_components_need_few_rounds(spark, monkeypatch):
     path = spark.range(1024).selectExpr("id AS src", "id + 1 AS dst")
     assert graph.connected_components(path).select("component_id").distinct().count() == 1
     assert len(rounds) <= 15
+
+
+def test_many_links_are_dealt_over_more_tasks(spark, monkeypatch):
+    """Each task groups a bounded number of ids, however few bytes they take."""
+    from attendlens.operators import graph
+
+    monkeypatch.setattr(graph, "ROWS_PER_TASK", 100)
+    parts = []
+    persist = graph._persist
+    monkeypatch.setattr(graph, "_persist", lambda df: parts.append(df.rdd.getNumPartitions()) or persist(df))
+    pairs = spark.range(2000).selectExpr("id AS appointment_id", "id ^ 1 AS rescheduled_to_id", "NULL::long AS rescheduled_from_id")
+    found = graph.chain_components(pairs)
+    assert {tuple(r) for r in found.collect()} == {(i, i // 2 * 2, 2) for i in range(2000)}
+    assert min(parts) >= 20
