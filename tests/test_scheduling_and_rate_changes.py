@@ -79,6 +79,24 @@ def test_refused_visits_move_on_over_months(spark):
     assert found(backfill_assignments(slots.limit(0), nobody)) == {}
 
 
+def test_slots_are_computed_once_for_chairs_and_visits(spark):
+    at = dt.datetime(2024, 3, 1)
+    rows = [
+        (i, i, 1, "visit", at + dt.timedelta(days=i + 1), at, at, status, status, None)
+        for i, status in enumerate(["cancelled", "attended", "attended"])
+    ]
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    slots = spark.createDataFrame(rows, SLOTS).mapInPandas(counted, SLOTS)
+    assert found(backfill_assignments(slots, spark.createDataFrame([], "patient_id long"))) == {0: (1, 1, 1.0)}
+    assert computed.value == len(rows)
+
+
 def spans_by_hand(counts, penalty):
     """The cheapest of all ways to cut."""
     def cost(part):
