@@ -26,6 +26,8 @@ from attendlens.session import workspace
 RISK_TRAIN_BEFORE = dt.datetime(2024, 12, 1)
 RISK_SCORE_UNTIL = dt.datetime(2025, 1, 1)
 REVIEW_TRAIN_BEFORE = dt.datetime(2024, 7, 1)
+#: Slots whose features one training task holds in memory, about 50 MB.
+SLOTS_PER_TASK = 250_000
 SUGGESTED_STATUSES = ("attended", "no_show", "rescheduled", "cancelled_patient", "cancelled_clinic")
 
 
@@ -131,6 +133,15 @@ def no_show_features(fact: DataFrame) -> DataFrame:
     )
 
 
+def _dealt_for_training(rows: DataFrame, per_task: int = SLOTS_PER_TASK) -> DataFrame:
+    """``rows`` in as many parts as they need.
+
+    Training keeps every part in memory as vectors, many times the size of the file that it was read from.
+    """
+    parts = -(-rows.count() // per_task)
+    return rows if parts <= rows.rdd.getNumPartitions() else rows.repartition(parts)
+
+
 def no_show_risk(fact: DataFrame) -> DataFrame:
     """Train on slots before December 2024 and score December's intended slots."""
     features = _written(no_show_features(fact), "no_show_features")
@@ -148,7 +159,7 @@ def no_show_risk(fact: DataFrame) -> DataFrame:
         (F.col("scheduled_for") >= F.lit(RISK_TRAIN_BEFORE).cast(T.TimestampNTZType()))
         & (F.col("scheduled_for") < F.lit(RISK_SCORE_UNTIL).cast(T.TimestampNTZType()))
     )
-    fitted = model.fit(train)
+    fitted = model.fit(_dealt_for_training(train))
     return fitted.transform(score).select(
         "appointment_id", vector_to_array("probability")[1].alias("no_show_probability")
     )

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from attendlens.operators.models import _dealt_for_training
 from attendlens.plans import jobs
 
 
@@ -57,3 +59,9 @@ def test_engagement_forecast_ranks_next_quarter(spark, sf001):
     labels = (rows.actual_no_shows > 0).astype(int).to_numpy()
     assert _auc(labels, rows.forecast_no_shows.to_numpy()) >= 0.6
     assert abs(rows.forecast_no_shows.sum() - rows.actual_no_shows.sum()) <= 0.25 * rows.actual_no_shows.sum()
+
+
+def test_training_parts_hold_a_bounded_number_of_slots(spark):
+    dealt = _dealt_for_training(spark.range(0, 5000, 1, 1), per_task=100)
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 5000 and max(sizes) <= 120
