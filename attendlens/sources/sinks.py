@@ -45,13 +45,13 @@ def write_mart(
     """Write one mart of a run in full (overwrite of this run's own folder).
 
     With ``partition_by`` the mart is laid out in one folder per value, so
-    readers prune by it; a ``rebalance`` hint lets adaptive execution cut
-    each value's rows into advisory-sized files, so a large month is spread
-    over many tasks and a small one does not leave many tiny files.
+    readers prune by it. Each task writes its own rows of every value: sending
+    whole rows to gather a value's rows first costs more than all else that a
+    build shuffles. Hashed keys take half the space as ``zstd``.
     """
     path = mart_path(root, run_id, mart)
     if partition_by:
-        df.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(path)
+        df.write.mode("overwrite").partitionBy(partition_by).parquet(path, compression="zstd")
     else:
         df.write.mode("overwrite").parquet(path)
     return path

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,3 +59,11 @@ def test_drawing_an_audit_sample_publishes_nothing(spark, sf0001):
     assert jobs.review_audit_sample(spark, sf0001).count() > 0
     assert sinks.current_run(spark, root) == current
     assert spark.conf.get("spark.checkpoint.dir") not in root
+
+
+def test_a_mart_by_month_is_written_without_gathering_its_months(spark, scratch_dir):
+    """Each of four tasks writes its own rows of both months, so no row is sent anywhere."""
+    rows = spark.range(0, 40, 1, 4).selectExpr("id", "id % 2 AS month")
+    path = sinks.write_mart(rows, scratch_dir, "run", "mart", "month")
+    assert [len(list(Path(path).glob(f"month={m}/*.parquet"))) for m in (0, 1)] == [4, 4]
+    assert {tuple(r) for r in spark.read.parquet(path).collect()} == {(i, i % 2) for i in range(40)}
