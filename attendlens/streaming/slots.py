@@ -1,26 +1,30 @@
 """Maintain the slot fact and the monthly mart incrementally from streams.
 
-Slots and billing lines arrive as streams. Every micro-batch stores its raw
-rows (``<store>/slots`` and ``<store>/billing``, one idempotent folder per
-batch) and then refreshes only the slots it affects:
+Slots and billing lines arrive as streams. Every micro-batch of slots stores
+its raw rows (``<store>/slots``, one idempotent folder per batch) and works out
+the fact rows of the slots it carries. Of the slots loaded before, only two
+kinds are done again:
 
-* the slots it carries;
-* origins whose forward link names one of them (a target arriving later can
-  validate an earlier origin);
-* slots whose billing lines it carries.
+* those that it carries once more;
+* origins whose forward link names one of its slots (a target arriving later can
+  validate an earlier origin).
 
-All tables are filed by ranges of slot ids, and a refresh reads only the ranges
+All tables are filed by ranges of slot ids, and a refresh reads only the folders
 that it needs. Ids are given out as slots are booked, so a day's load meets
-recent ranges and the rest of the history isn't touched.
+recent ranges and most of the history isn't touched.
 
-Refreshed fact rows go to an upsert log keyed by slot, so a slot's rows are
-replaced in place. The monthly counts are those of the version before, less the
-slots' former rows, plus their new ones. A refresh counts once its version is
-committed; what a stopped one left behind is overwritten by the next, so a
-batch that is run again ends with the same mart.
+Fact rows go to an upsert log keyed by slot, beside the ids of the slots done
+again, so a slot's rows are replaced in place. A slot's status doesn't depend on
+its bills, so billing lines are only stored as they arrive (``<store>/billing``);
+whoever reads the fact finds every slot with all its lines so far.
 
-Refreshes of one store take turns, each with the next version, so both streams
-must run in one application and share the ``SlotFactStore``.
+The monthly counts are those of the version before, less the slots' former rows,
+plus their new ones. A refresh counts once its version is committed; what a
+stopped one left behind is overwritten by the next, so a batch that is run again
+ends with the same mart.
+
+Refreshes of one store take turns, each with the next version, so only one
+application may write to a store at a time.
 """
 
 from __future__ import annotations
@@ -34,8 +38,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
+from attendlens.functions import rules as R
 from attendlens.operators import marts
-from attendlens.operators.facts import build_facts, fact_appointments
+from attendlens.operators.facts import SURROGATE_KEY, billing_signals, build_facts, fact_appointments
 from attendlens.operators.staging import stage_appointments, stage_billing
 from attendlens.sources.feeds import APPOINTMENTS, BILLING_LINES
 from attendlens.streaming import changelog
@@ -64,8 +69,14 @@ MONTH_COUNTS_SCHEMA = T.StructType(
 
 #: Slot ids in one range: about 200 MB of raw slots.
 IDS_PER_RANGE = 2_000_000
+#: Ranges are filed in this many folders in turn, so that a load of widely spread ids doesn't end in countless small files.
+RANGE_FOLDERS = 64
 RANGE = "id_range"
 COMMIT_SCHEMA = T.StructType([T.StructField("committed", T.LongType())])
+LINKS = T.StructType([APPOINTMENTS["appointment_id"], APPOINTMENTS["rescheduled_to_id"]])
+SLOT_IDS = T.StructType([APPOINTMENTS["appointment_id"]])
+#: Fact columns that follow from the slot id and the billing lines whenever the fact is read.
+ON_READING = {**R.billing_defaults(), "appointment_sk": SURROGATE_KEY}
 
 
 class SlotFactStore:
@@ -93,29 +104,29 @@ class SlotFactStore:
 
     # ------------------------------------------------------------ stores
     def _range_of(self, id_col: str) -> Column:
-        return F.expr(f"{id_col} div {self.ids_per_range}")
+        return F.expr(f"pmod({id_col} div {self.ids_per_range}, {RANGE_FOLDERS})")
+
+    def _ranges(self, ids: DataFrame) -> list[int]:
+        """The range folders of the ids in the only column."""
+        id_col = ids.columns[0]
+        return [r[0] for r in ids.filter(F.col(id_col).isNotNull()).select(self._range_of(id_col)).distinct().collect()]
 
-    def _stored(self, name: str, schema: T.StructType, ids: DataFrame, id_col: str = "appointment_id") -> DataFrame:
-        """The stored rows whose ``id_col`` is one of ``ids``, from the files of their ranges alone."""
+    def _stored(self, name: str, schema: T.StructType, ranges: list[int] | None = None) -> DataFrame:
+        """The stored rows with their ``batch``, from the files of these ranges alone."""
         full = T.StructType([*schema.fields, T.StructField("batch", T.StringType()), T.StructField(RANGE, T.LongType())])
-        wanted = ids.select(F.col(ids.columns[0]).alias(id_col))
-        # One number per range of ids, however many ids there are.
-        ranges = [r[0] for r in wanted.select(self._range_of(id_col)).distinct().collect()]
         try:
             rows = self.spark.read.schema(full).parquet(f"{self.root}/{name}")
         except AnalysisException:
-            return self.spark.createDataFrame([], schema)
-        return rows.filter(F.col(RANGE).isin(ranges)).join(wanted, id_col, "left_semi").select(*schema.fieldNames())
+            return self.spark.createDataFrame([], full)
+        return rows if ranges is None else rows.filter(F.col(RANGE).isin(ranges))
 
     def _store(self, name: str, rows: DataFrame, batch_id: int, id_col: str = "appointment_id") -> None:
         rows.withColumn(RANGE, self._range_of(id_col)).write.mode("overwrite").partitionBy(RANGE).parquet(
-            f"{self.root}/{name}/batch={batch_id:020d}"
+            f"{self.root}/{name}/batch={_batch_name(batch_id)}", compression="zstd"
         )
 
-    def _billing(self, ids: DataFrame) -> DataFrame:
-        if self.static_billing is not None:
-            return self.static_billing.join(ids, "appointment_id", "left_semi")
-        return self._stored("billing", BILLING_LINES, ids)
+    def _billing(self) -> DataFrame:
+        return self._stored("billing", BILLING_LINES) if self.static_billing is None else self.static_billing
 
     # -------------------------------------------------------------- logs
     @property
@@ -142,10 +153,26 @@ class SlotFactStore:
         commits = changelog.read_log(self.spark, f"{self.root}/commits", COMMIT_SCHEMA)
         return commits.agg(F.max("committed")).first()[0] or 0
 
+    @cached_property
+    def _log_schema(self) -> T.StructType:
+        kept = [field for field in self.fact_schema.fields if field.name not in ON_READING]
+        return T.StructType([*kept, T.StructField(RANGE, T.LongType())])
+
+    def _logged(self, version: int) -> DataFrame:
+        return changelog.read_log(self.spark, self.fact_log, self._log_schema).filter(F.col(changelog.VERSION) <= version)
+
     def current_fact(self) -> DataFrame:
         """The maintained fact."""
-        log = changelog.read_log(self.spark, self.fact_log, self.fact_schema).filter(F.col(changelog.VERSION) <= self._version())
-        return changelog.newest_rows(log, ["appointment_id"]).select(*self.fact_schema.fieldNames())
+        version = self._version()
+        redone = changelog.read_log(self.spark, f"{self.root}/redone", SLOT_IDS).filter(F.col(changelog.VERSION) <= version)
+        last = redone.groupBy("appointment_id").agg(F.max(changelog.VERSION).alias("last")).alias("redone")
+        log = self._logged(version).alias("log")
+        current = log.join(
+            last, F.expr(f"log.appointment_id = redone.appointment_id AND log.{changelog.VERSION} < redone.last"), "left_anti"
+        )
+        return current.join(billing_signals(stage_billing(self._billing())), "appointment_id", "left").selectExpr(
+            *[f"{ON_READING.get(c, c)} AS {c}" for c in self.fact_schema.fieldNames()]
+        )
 
     def current_month_counts(self) -> DataFrame:
         return self._month_counts_at(self._version()).filter(F.col("total_appointments") > 0)
@@ -156,34 +183,43 @@ class SlotFactStore:
         return self.spark.read.schema(MONTH_COUNTS_SCHEMA).parquet(changelog.version_folder(self.month_log, version))
 
     # ----------------------------------------------------------- refresh
-    def refresh(self, affected: DataFrame) -> None:
-        """Recompute the fact rows of the affected slot ids, and move their counts between months."""
+    def refresh(self, batch_id: int) -> None:
+        """Work out the fact rows that a stored batch of slots adds or changes, and move their counts between months."""
         with self._refreshing:
             known = self._version()
-            ids = affected.select("appointment_id").filter(F.col("appointment_id").isNotNull()).distinct()
-            ids = ids.checkpoint(eager=True)
-            raw = self._stored("slots", APPOINTMENTS, ids)
-            target_ids = raw.select("rescheduled_to_id").filter("rescheduled_to_id IS NOT NULL").distinct()
-            targets = self._stored("slots", APPOINTMENTS, target_ids)
-            new_rows = fact_appointments(
-                build_facts(
-                    stage_appointments(raw), stage_billing(self._billing(ids)), self.patients, self.doctors,
-                    stage_appointments(targets),
-                )
-            )
-            changelog.write_version(new_rows.withColumn(RANGE, self._range_of("appointment_id")), self.fact_log, known + 1, RANGE)
-            changelog.write_version(self._moved_counts(ids, known), self.month_log, known + 1)
+            folder = f"{self.root}/slots/batch={_batch_name(batch_id)}"
+            arrived = self.spark.read.schema(APPOINTMENTS).parquet(folder).select(*APPOINTMENTS.fieldNames())
+            arrived = arrived.filter("appointment_id IS NOT NULL")
+            redone = self._redone(arrived.select("appointment_id"), batch_id, known)
+            before = self._stored("slots", APPOINTMENTS, self._ranges(redone)).filter(F.col("batch") != _batch_name(batch_id))
+            raw = arrived.unionByName(before.select(*arrived.columns).join(redone, "appointment_id", "left_semi"))
+            targets = self._stored("slots", APPOINTMENTS, self._ranges(raw.select("rescheduled_to_id")))
+            new_rows = build_facts(
+                stage_appointments(raw), stage_billing(self.spark.createDataFrame([], BILLING_LINES)),
+                self.patients, self.doctors, stage_appointments(targets),
+            ).withColumn(RANGE, self._range_of("appointment_id")).select(*self._log_schema.fieldNames())
+            changelog.write_version(new_rows, self.fact_log, known + 1, RANGE)
+            changelog.write_version(self._moved_counts(redone, known), self.month_log, known + 1)
             commit = self.spark.createDataFrame([(known + 1,)], COMMIT_SCHEMA).coalesce(1)
             changelog.write_version(commit, f"{self.root}/commits", known + 1)
 
-    def _moved_counts(self, ids: DataFrame, known: int) -> DataFrame:
-        """The month counts of version ``known``, less the slots' rows in it, plus those just written."""
-        columns = T.StructType([*self.fact_schema.fields, T.StructField(RANGE, T.LongType())])
-        ranges = [r[0] for r in ids.select(self._range_of("appointment_id")).distinct().collect()]
-        log = changelog.read_log(self.spark, self.fact_log, columns).filter(F.col(RANGE).isin(ranges))
-        log = log.join(ids, "appointment_id", "left_semi")
-        former = changelog.newest_rows(log.filter(F.col(changelog.VERSION) <= known), ["appointment_id"])
-        new = log.filter(F.col(changelog.VERSION) == known + 1)
+    def _redone(self, arrived: DataFrame, batch_id: int, known: int) -> DataFrame:
+        """The slots with fact rows in version ``known`` that the arrived ones change, as written for the next version."""
+        ranges = self._ranges(arrived)
+        again = self._logged(known).filter(F.col(RANGE).isin(ranges)).select("appointment_id")
+        links = self._stored("links", LINKS, ranges).filter(F.col("batch") != _batch_name(batch_id))
+        named = arrived.withColumnRenamed("appointment_id", "rescheduled_to_id")
+        origins = links.join(named, "rescheduled_to_id", "left_semi").select("appointment_id")
+        ids = again.join(arrived, "appointment_id", "left_semi").unionByName(origins).distinct()
+        # Read back from its file, this short list has a known size: the joins with it needn't shuffle the history.
+        changelog.write_version(ids, f"{self.root}/redone", known + 1)
+        return self.spark.read.schema(SLOT_IDS).parquet(changelog.version_folder(f"{self.root}/redone", known + 1))
+
+    def _moved_counts(self, redone: DataFrame, known: int) -> DataFrame:
+        """The month counts of version ``known``, less the redone slots' rows in it, plus those just written."""
+        log = self._logged(known).filter(F.col(RANGE).isin(self._ranges(redone)))
+        former = changelog.newest_rows(log.join(redone, "appointment_id", "left_semi"), ["appointment_id"])
+        new = self.spark.read.schema(self._log_schema).parquet(changelog.version_folder(self.fact_log, known + 1))
         gone = _month_counts(former).select(*marts.MONTH_KEYS, *[(-F.col(c)).alias(c) for c in _COUNTS])
         return (
             self._month_counts_at(known).unionByName(_month_counts(new)).unionByName(gone)
@@ -194,16 +230,17 @@ class SlotFactStore:
     # ----------------------------------------------------- batch handlers
     def on_slots(self, batch: DataFrame, batch_id: int) -> None:
         self._store("slots", batch, batch_id)
-        links = batch.select("appointment_id", "rescheduled_to_id")
         # Forward links are filed by the slot that they name, which may arrive later.
-        self._store("links", links.filter("rescheduled_to_id IS NOT NULL"), batch_id, "rescheduled_to_id")
-        arrived = batch.select("appointment_id")
-        origins = self._stored("links", links.schema, arrived, "rescheduled_to_id").select("appointment_id")
-        self.refresh(arrived.unionByName(origins))
+        links = batch.select(*LINKS.fieldNames()).filter("appointment_id IS NOT NULL AND rescheduled_to_id IS NOT NULL")
+        self._store("links", links, batch_id, "rescheduled_to_id")
+        self.refresh(batch_id)
 
     def on_billing(self, batch: DataFrame, batch_id: int) -> None:
         self._store("billing", batch, batch_id)
-        self.refresh(batch.select("appointment_id"))
+
+
+def _batch_name(batch_id: int) -> str:
+    return f"{batch_id:020d}"
 
 
 def _month_counts(fact: DataFrame) -> DataFrame:

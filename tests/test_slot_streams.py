@@ -7,11 +7,13 @@ from pathlib import Path
 import pytest
 
 from attendlens.operators import marts
+from attendlens.operators.facts import build_facts, fact_appointments
+from attendlens.operators.staging import stage_appointments
 from attendlens.plans.feeds import StagedFeeds
 from attendlens.sources.feeds import read_feed
 from attendlens.streaming import changelog
 from attendlens.streaming.ledger import ledger_rows, start_ledger_stream
-from attendlens.streaming.slots import RANGE, SlotFactStore, monthly_rates
+from attendlens.streaming.slots import RANGE, RANGE_FOLDERS, SlotFactStore, monthly_rates
 
 
 def test_a_batch_repeated_after_a_stop_between_its_writes(spark, sf0001, scratch_dir, monkeypatch):
@@ -59,6 +61,25 @@ def test_a_batch_reads_nothing_of_other_ranges(spark, sf0001, scratch_dir):
     assert counted == slots.filter(f"appointment_id div 100 BETWEEN {first} AND {first + 3}").count()
 
 
+def test_spread_ids_late_bills_and_repeated_slots(spark, sf0001, scratch_dir):
+    feeds = StagedFeeds(spark, sf0001)
+    store = SlotFactStore(spark, scratch_dir, feeds.patients, feeds.doctors, ids_per_range=1)
+    slots, billing = (read_feed(spark, sf0001, name) for name in ("appointments", "billing_lines"))
+    slots = slots.filter("appointment_id % 8 < 4").unionByName(slots.filter("appointment_id % 8 = 0"))
+    store.on_slots(slots.filter("appointment_id % 8 < 2"), 0)
+    store.on_billing(billing.filter("billing_id % 2 = 0"), 0)
+    store.on_slots(slots.filter("appointment_id % 8 BETWEEN 2 AND 3 OR appointment_id % 40 = 0"), 1)
+    store.on_billing(billing.filter("billing_id % 2 = 1"), 1)
+    # Bills need no fact rows written again, and a load of many ranges makes few folders.
+    assert len(list(Path(store.fact_log).glob("version=*"))) == 2
+    assert len(list(Path(scratch_dir).glob(f"slots/*0/{RANGE}=*"))) <= RANGE_FOLDERS
+    seen = slots.unionByName(slots.filter("appointment_id % 40 = 0"))
+    expected = fact_appointments(build_facts(stage_appointments(seen), feeds.billing, feeds.patients, feeds.doctors))
+    found = store.current_fact()
+    assert found.columns == expected.columns
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
+
+
 def test_ledger_stream_starts_without_a_ledger(spark, sf0001, scratch_dir):
     decisions = read_feed(spark, sf0001, "review_decisions")
     decisions.write.parquet(f"{scratch_dir}/landing")
