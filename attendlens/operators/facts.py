@@ -61,6 +61,8 @@ FACT_COLUMNS = [
     "appointment_sk",
 ]
 
+SURROGATE_KEY = "md5(CAST(appointment_id AS STRING))"
+
 
 def billing_signals(billing: DataFrame) -> DataFrame:
     """One row per billed appointment id (NULL included): any-line flags, sums, line count.
@@ -157,7 +159,7 @@ def appointment_facts(
         f"{month_start('scheduled_for')} AS appointment_month",
         "CAST(dayofweek(scheduled_for) - 1 AS INT) AS day_of_week",
         "CAST(hour(scheduled_for) AS INT) AS hour_of_day",
-        "md5(CAST(appointment_id AS STRING)) AS appointment_sk",
+        f"{SURROGATE_KEY} AS appointment_sk",
     )
 
 

@@ -194,6 +194,16 @@ def corrected_fact(fact: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
+def corrected_stored_fact(fact: DataFrame, ledger: DataFrame) -> DataFrame:
+    """``corrected_fact`` of a fact that is stored, so that reading it twice is cheap.
+
+    Decisions change flagged slots only, so no other rows are shuffled to meet the ledger.
+    """
+    flagged = F.expr("final_status <=> 'flagged_dq'")
+    others = fact.filter(~flagged).withColumn("is_human_confirmed", F.lit(False))
+    return corrected_fact(fact.filter(flagged), ledger).unionByName(others)
+
+
 def apply_confirmations(fact: DataFrame, ledger: DataFrame) -> DataFrame:
     """Confirmed flagged slots take the reviewer's status and re-enter the rates."""
     return corrected_fact(fact, ledger).select(*CONFIRMATION_COLUMNS)

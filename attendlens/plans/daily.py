@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from attendlens.functions import policy as P
 from attendlens.operators import checks, quarantine, review, roster, staging
-from attendlens.operators.facts import fact_appointments
+from attendlens.operators.facts import SURROGATE_KEY, fact_appointments
 from attendlens.plans import ledger as ledger_writer
 from attendlens.plans import publish
 from attendlens.plans.feeds import DEFAULT_AS_OF, StagedFeeds
@@ -64,7 +64,7 @@ class TrustedFeeds(StagedFeeds):
 
 
 def _written(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -107,7 +107,9 @@ def daily_run(
     steps.append(("quarantine", "written", f"{quarantined.count()} rows of {apart.count()} slots"))
 
     feeds = TrustedFeeds(spark, feed_root, judged.filter("reason IS NULL").drop("reason"), policy)
-    facts = _written(feeds.facts, f"{folder}/facts")
+    # Hashed keys are nearly half of the stored fact, and quickly made again.
+    facts = _written(feeds.facts.drop("appointment_sk"), f"{folder}/facts")
+    facts = facts.withColumn("appointment_sk", F.expr(SURROGATE_KEY))
     queue = review.review_queue(facts, as_of)
     before = ledger_writer.read_ledger(spark, ledger_root).count()
     appended = ledger_writer.append_for_queue(queue, feeds.decisions, ledger_root, as_of).count()
@@ -119,7 +121,7 @@ def daily_run(
     previous_queue = sinks.read_mart(spark, publish_root, "review_queue") if previous_run else None
     run_id = sinks.new_run_id()
     fact, paths = publish.write_run(
-        review.corrected_fact(fact_appointments(facts), ledger), publish_root, run_id,
+        review.corrected_stored_fact(fact_appointments(facts), ledger), publish_root, run_id,
         lambda fact: {**publish.derived_marts(fact, as_of), "confirmed_reviews": resolved},
     )
     published, found = publish.commit_if_checks_pass(feeds, fact, paths, publish_root, run_id, warn_only, own_checks)

@@ -10,13 +10,15 @@ import pytest
 
 from attendlens.operators.checks import TableCheck
 from attendlens.operators.quarantine import latest_slots
-from attendlens.operators.review import CONFIRMATION_COLUMNS
+from attendlens.operators.review import CONFIRMATION_COLUMNS, corrected_fact, corrected_stored_fact
 from attendlens.plans import daily
 from attendlens.plans.expected_sql import statement
+from attendlens.plans.feeds import StagedFeeds
 from attendlens.plans.ledger import read_ledger, seed_ledger
 from attendlens.sources import sinks
 from attendlens.sources.feeds import read_feed
 from tests.compare import FEEDS, normalised
+from tests.test_plans import plan_text
 
 #: The slots that are left, one row each: later steps are then stated by the same SQL as their own jobs.
 TRUSTED_SLOTS = """
@@ -104,3 +106,14 @@ def test_untrusted_slots_carry_a_reason(spark):
         1: ("no_show", None), 3: ("attended", "no_patient"), 4: ("attended", "unknown_patient"),
         5: ("attended", None), 6: ("no_show", None),
     }
+
+
+def test_only_flagged_slots_are_shuffled_to_meet_the_ledger(spark, sf0001, scratch_dir):
+    feeds = StagedFeeds(spark, sf0001)
+    feeds.fact.write.parquet(f"{scratch_dir}/fact")
+    fact = spark.read.schema(feeds.fact.schema).parquet(f"{scratch_dir}/fact")
+    found, expected = corrected_stored_fact(fact, feeds.ledger), corrected_fact(fact, feeds.ledger)
+    assert found.filter("is_human_confirmed").count() > 0
+    assert found.columns == expected.columns
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
+    assert "EqualNullSafe(final_status,flagged_dq)" in plan_text(found)
