@@ -26,7 +26,9 @@ def version_folder(output_dir: str, version: int) -> str:
 def write_version(rows: DataFrame, output_dir: str, version: int, partition_by: str | None = None) -> None:
     """Write one version of changed rows (idempotent for the same version)."""
     writer = rows.write.mode("overwrite")
-    (writer.partitionBy(partition_by) if partition_by else writer).parquet(version_folder(output_dir, version))
+    (writer.partitionBy(partition_by) if partition_by else writer).parquet(
+        version_folder(output_dir, version), compression="zstd"
+    )
 
 
 def read_log(spark: SparkSession, output_dir: str, schema: T.StructType) -> DataFrame:

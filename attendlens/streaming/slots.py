@@ -9,9 +9,9 @@ kinds are done again:
 * origins whose forward link names one of its slots (a target arriving later can
   validate an earlier origin).
 
-All tables are filed by ranges of slot ids, and a refresh reads only the folders
-that it needs. Ids are given out as slots are booked, so a day's load meets
-recent ranges and most of the history isn't touched.
+Slots and their fact rows are filed by ranges of slot ids, and a refresh reads
+only the folders that it needs. Ids are given out as slots are booked, so a day's
+load meets recent ranges and most of the history isn't touched.
 
 Fact rows go to an upsert log keyed by slot, beside the ids of the slots done
 again, so a slot's rows are replaced in place. A slot's status doesn't depend on
@@ -69,8 +69,9 @@ MONTH_COUNTS_SCHEMA = T.StructType(
 
 #: Slot ids in one range: about 200 MB of raw slots.
 IDS_PER_RANGE = 2_000_000
-#: Ranges are filed in this many folders in turn, so that a load of widely spread ids doesn't end in countless small files.
-RANGE_FOLDERS = 64
+#: Ranges are filed in this many folders in turn. Every task writes a file for each folder it meets, so a load of
+#: widely spread ids would else spend most of its time on countless small files.
+RANGE_FOLDERS = 16
 RANGE = "id_range"
 COMMIT_SCHEMA = T.StructType([T.StructField("committed", T.LongType())])
 LINKS = T.StructType([APPOINTMENTS["appointment_id"], APPOINTMENTS["rescheduled_to_id"]])
@@ -111,22 +112,30 @@ class SlotFactStore:
         id_col = ids.columns[0]
         return [r[0] for r in ids.filter(F.col(id_col).isNotNull()).select(self._range_of(id_col)).distinct().collect()]
 
-    def _stored(self, name: str, schema: T.StructType, ranges: list[int] | None = None) -> DataFrame:
+    def _stored(self, name: str, schema: T.StructType, ranges: list[int]) -> DataFrame:
         """The stored rows with their ``batch``, from the files of these ranges alone."""
         full = T.StructType([*schema.fields, T.StructField("batch", T.StringType()), T.StructField(RANGE, T.LongType())])
         try:
             rows = self.spark.read.schema(full).parquet(f"{self.root}/{name}")
         except AnalysisException:
             return self.spark.createDataFrame([], full)
-        return rows if ranges is None else rows.filter(F.col(RANGE).isin(ranges))
+        return rows.filter(F.col(RANGE).isin(ranges))
 
     def _store(self, name: str, rows: DataFrame, batch_id: int, id_col: str = "appointment_id") -> None:
         rows.withColumn(RANGE, self._range_of(id_col)).write.mode("overwrite").partitionBy(RANGE).parquet(
-            f"{self.root}/{name}/batch={_batch_name(batch_id)}", compression="zstd"
+            self._batch_folder(name, batch_id), compression="zstd"
         )
 
+    def _batch_folder(self, name: str, batch_id: int) -> str:
+        return f"{self.root}/{name}/batch={_batch_name(batch_id)}"
+
     def _billing(self) -> DataFrame:
-        return self._stored("billing", BILLING_LINES) if self.static_billing is None else self.static_billing
+        if self.static_billing is not None:
+            return self.static_billing
+        try:
+            return self.spark.read.schema(BILLING_LINES).parquet(f"{self.root}/billing")
+        except AnalysisException:
+            return self.spark.createDataFrame([], BILLING_LINES)
 
     # -------------------------------------------------------------- logs
     @property
@@ -187,9 +196,8 @@ class SlotFactStore:
         """Work out the fact rows that a stored batch of slots adds or changes, and move their counts between months."""
         with self._refreshing:
             known = self._version()
-            folder = f"{self.root}/slots/batch={_batch_name(batch_id)}"
-            arrived = self.spark.read.schema(APPOINTMENTS).parquet(folder).select(*APPOINTMENTS.fieldNames())
-            arrived = arrived.filter("appointment_id IS NOT NULL")
+            arrived = self.spark.read.schema(APPOINTMENTS).parquet(self._batch_folder("slots", batch_id))
+            arrived = arrived.select(*APPOINTMENTS.fieldNames()).filter("appointment_id IS NOT NULL")
             redone = self._redone(arrived.select("appointment_id"), batch_id, known)
             before = self._stored("slots", APPOINTMENTS, self._ranges(redone)).filter(F.col("batch") != _batch_name(batch_id))
             raw = arrived.unionByName(before.select(*arrived.columns).join(redone, "appointment_id", "left_semi"))
@@ -236,7 +244,8 @@ class SlotFactStore:
         self.refresh(batch_id)
 
     def on_billing(self, batch: DataFrame, batch_id: int) -> None:
-        self._store("billing", batch, batch_id)
+        # Bills are always read as a whole, so they aren't filed by range.
+        batch.write.mode("overwrite").parquet(self._batch_folder("billing", batch_id), compression="zstd")
 
 
 def _batch_name(batch_id: int) -> str:
